@@ -27,24 +27,28 @@ def decode_sensor_records(log: DataFrame) -> DataFrame:
     with null fields.
     """
     text = F.col("value").cast("string")
-    decoded = (log
-               .withColumn("message_key", F.col("key").cast("string"))
-               .withColumn("value_text", text)
-               .withColumn("is_object", env.is_json_object(text))
-               .withColumn("_env", F.when(F.col("is_object"), env.decode_envelope(text))))
+    checked = log.select("*", F.col("key").cast("string").alias("message_key"),
+                         text.alias("value_text"), env.is_json_object(text).alias("is_object"))
+    decoded = checked.withColumn("_env", F.when(F.col("is_object"),
+                                                env.decode_envelope(F.col("value_text"))))
     return decode_envelope_fields(decoded, "_env")
 
 
 def decode_envelope_fields(df: DataFrame, envelope: str) -> DataFrame:
-    """Expand an envelope struct column and decode the payload text inside it."""
-    decoded = (df
-               .withColumn("payload", F.col(f"{envelope}.payload"))
-               .withColumn("payload_is_object", F.coalesce(env.is_json_object(F.col("payload")),
-                                                           F.lit(False)))
-               .withColumn("_reading", F.when(F.col("payload_is_object"),
-                                              env.decode_payload(F.col("payload")))))
-    return decoded.select(
-        "*",
+    """Expand an envelope struct column and decode the payload text inside it.
+
+    Each JSON parse sits in its own projection, and the decoded fields come
+    out of a one-row ``inline`` generator. Filters on decoded fields then stay
+    above the generator instead of being pushed below it, where the optimizer
+    would paste a copy of every parse into each predicate.
+    """
+    payload = F.col(f"{envelope}.payload")
+    checked = df.withColumn("_payload_is_object", F.coalesce(env.is_json_object(payload), F.lit(False)))
+    parsed = checked.withColumn("_reading", F.when(F.col("_payload_is_object"),
+                                                   env.decode_payload(payload)))
+    fields = F.struct(
+        payload.alias("payload"),
+        F.col("_payload_is_object").alias("payload_is_object"),
         F.col(f"{envelope}.correlation_id").alias("correlation_id"),
         F.col(f"{envelope}.created_at").alias("created_at"),
         F.col(f"{envelope}.schema_version").alias("schema_version"),
@@ -52,7 +56,9 @@ def decode_envelope_fields(df: DataFrame, envelope: str) -> DataFrame:
         F.col("_reading.modality").alias("modality"),
         F.col("_reading.unit").alias("unit"),
         F.col("_reading.temporal_aspect").alias("temporal_aspect"),
-    ).drop(envelope, "_reading")
+    )
+    keep = [c for c in df.columns if c != envelope]
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def sensor_records(log: DataFrame) -> DataFrame:
