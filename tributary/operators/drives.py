@@ -52,3 +52,20 @@ def fleet_leaders(drives: DataFrame, day: str = "2023-06-30") -> DataFrame:
             .unionByName(most_capacity.select(F.lit("most_capacity").alias("measure"),
                                               "best.model", "best.value"))
             .where(F.col("model").isNotNull()))
+
+
+def model_failure_rates(drives: DataFrame) -> DataFrame:
+    """Per model over all days: distinct drive-days, drives, failures and annualised failure rate.
+
+    A drive-day is one (date, serial number); rows repeated because a daily
+    file was loaded twice count once. The rate is failures per drive-year.
+    """
+    days = (drives.groupBy("date", "serial_number")
+            .agg(F.first("model", ignorenulls=True).alias("model"),
+                 F.max(F.col("failure") == F.lit("1")).alias("failed")))
+    return (days.groupBy("model")
+            .agg(F.count(F.lit(1)).alias("drive_days"),
+                 F.count_distinct("serial_number").alias("drives"),
+                 F.count_if("failed").alias("failures"))
+            .withColumn("annualized_failure_rate",
+                        F.col("failures") * F.lit(365.0) / F.col("drive_days")))

@@ -27,6 +27,10 @@ def fleet_leaders(spark: SparkSession, folder: str, day: str = "2023-06-30") ->
     return drives.fleet_leaders(read_table(spark, folder, "drive_days"), day)
 
 
+def model_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return drives.model_failure_rates(read_table(spark, folder, "drive_days"))
+
+
 def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """An unordered preview: ``limit`` stops reading once ``n`` rows are found."""
     return read_table(spark, folder, "drive_days").limit(n)
@@ -117,6 +121,23 @@ def diff_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return metadata.diff_snapshots(read_table(spark, folder, "assets"))
 
 
+def diff_with_state(spark: SparkSession, folder: str, state: str) -> DataFrame:
+    """One ingestion run: diff the newest snapshot against the dataset list the previous run
+    kept in ``state``, then keep this run's list there for the next run."""
+    current = metadata.current_snapshot(read_table(spark, folder, "assets")).select("dataset").distinct()
+    run = session.run_folder(spark, "catalog_state")
+    try:
+        previous = spark.read.parquet(state)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        previous = spark.createDataFrame([], "dataset string")
+    diff = metadata.diff_against(previous, current)
+    diff.write.parquet(f"{run}/diff")
+    current.write.mode("overwrite").parquet(state)
+    return spark.read.parquet(f"{run}/diff")
+
+
 def lineage_upstreams(spark: SparkSession, folder: str, max_depth: int = 10) -> DataFrame:
     session.checkpoint_root(spark)
     edges = metadata.dataset_edges(read_table(spark, folder, "assets"))

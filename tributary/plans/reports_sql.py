@@ -146,3 +146,13 @@ SELECT urn AS dataset, count(*) AS views, count(DISTINCT actor) AS viewers,
        urn IN (SELECT dataset FROM {_CURRENT}) AS known
 FROM {_VIEWS} GROUP BY urn
 """
+
+MODEL_FAILURE_RATES = """
+WITH d AS (SELECT date, serial_number, first(model ORDER BY model NULLS LAST) AS model,
+                  bool_or(failure = '1') AS failed
+           FROM drive_days GROUP BY date, serial_number)
+SELECT model, count(*) AS drive_days, count(DISTINCT serial_number) AS drives,
+       count(*) FILTER (WHERE failed) AS failures,
+       count(*) FILTER (WHERE failed) * 365.0 / count(*) AS annualized_failure_rate
+FROM d GROUP BY model
+"""

@@ -81,7 +81,7 @@ def lake_slice_average(spark: SparkSession, folder: str) -> DataFrame:
     return lake_slice(spark, lake)
 
 
-def sensor_averages_from_lake(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_lake_averages(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship averages read from the Avro lake instead of the JSON archive."""
     session.prepare(spark)
     lake = land_lake(spark, folder, session.run_folder(spark, "sensor_lake"))

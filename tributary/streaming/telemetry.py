@@ -87,18 +87,29 @@ def upsert_documents(collection: str, dead_letters: str):
     """``foreachBatch`` function: add documents whose ``_id`` the collection lacks yet.
 
     A replayed batch finds its ids present and adds nothing, so reruns and
-    restarts leave one document per record.
+    restarts leave one document per record. Only the batch's own offset range
+    of each topic partition is read back from the collection, which is laid
+    out by partition, so the check does not grow with the collection.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = telemetry.decode_sensor_records(batch).persist()
         docs = document_rows(decoded)
-        try:
-            existing = spark.read.parquet(collection).select("_id")
-            docs = docs.join(existing, "_id", "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
+        # One row per topic partition in the batch: bounded by the topic's partition count.
+        ranges = (decoded.groupBy("partition")
+                  .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
+        if ranges:
+            window = None
+            for r in ranges:
+                cond = ((F.col("partition") == F.lit(r["partition"]))
+                        & F.col("offset").between(F.lit(r["lo"]), F.lit(r["hi"])))
+                window = cond if window is None else window | cond
+            try:
+                existing = spark.read.parquet(collection).where(window).select("_id")
+                docs = docs.join(existing, "_id", "left_anti")
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                    raise
         docs.write.mode("append").partitionBy("partition").parquet(collection)
         (decoded.where(~F.col("is_object"))
          .select("partition", "offset", "message_key", F.col("value_text").alias("value"))
