@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 
@@ -45,3 +46,67 @@ def effective_lexicon(rows):
     for r in rows:
         lex[r["word"]] = max(lex.get(r["word"], -2), r["polarity"])
     return lex
+
+
+def _number(x):
+    return float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+
+
+def decode(value: bytes | None) -> dict:
+    """The sensor decoding rule in plain Python: envelope, then payload."""
+    out = {"is_object": False, "payload_is_object": False, "payload": None, "correlation_id": None,
+           "created_at": None, "schema_version": None, "sensor_id": None, "modality": None,
+           "unit": None, "temporal_aspect": None}
+    if value is None:
+        return out
+    try:
+        env = json.loads(value.decode("utf-8"))
+    except ValueError:
+        return out
+    if not isinstance(env, dict):
+        return out
+    out["is_object"] = True
+    cid = env.get("correlation_id")
+    out["correlation_id"] = cid if isinstance(cid, str) else None
+    out["created_at"] = _number(env.get("created_at"))
+    ver = env.get("schema_version")
+    out["schema_version"] = ver if isinstance(ver, int) and not isinstance(ver, bool) else None
+    raw = env.get("payload")
+    payload = None
+    if isinstance(raw, str):
+        out["payload"] = raw
+        try:
+            payload = json.loads(raw)
+        except ValueError:
+            payload = None
+    elif isinstance(raw, dict):
+        out["payload"] = json.dumps(raw)
+        payload = raw
+    if not isinstance(payload, dict):
+        return out
+    out["payload_is_object"] = True
+    sid = payload.get("sensor_id")
+    if isinstance(sid, str):
+        out["sensor_id"] = sid
+    elif isinstance(sid, int) and not isinstance(sid, bool):
+        out["sensor_id"] = str(sid)
+    out["modality"] = _number(payload.get("modality"))
+    for field in ("unit", "temporal_aspect"):
+        v = payload.get(field)
+        out[field] = v if isinstance(v, str) else None
+    return out
+
+
+def violations(d: dict) -> list[str]:
+    if not (d["is_object"] and d["payload_is_object"]):
+        return ["unparseable"]
+    codes = []
+    if d["sensor_id"] not in {"1", "2", "3", "4", "5", "6"}:
+        codes.append("sensor_id")
+    if d["modality"] is None or not -600 <= d["modality"] <= 600:
+        codes.append("modality")
+    if d["unit"] is None:
+        codes.append("unit")
+    if d["temporal_aspect"] not in {"real_time", "edge_prediction"}:
+        codes.append("temporal_aspect")
+    return codes
