@@ -111,3 +111,29 @@ def test_sentence_sentiment_stream(spark, folder):
         assert got[key][0] == score
         assert json.loads(got[key][1]) == {"value": sentence, "sentiment": score}
         assert got[key][1].startswith('{"value":')
+
+
+def test_lake_averages_equal_archive_averages_of_placed_records(spark, folder, sensor_log):
+    sums = {}
+    for r in sensor_log:
+        d = decode(r["value"])
+        if d["sensor_id"] is None or d["temporal_aspect"] is None or d["created_at"] is None:
+            continue
+        total, n = sums.get(d["sensor_id"], (0.0, 0))
+        if d["modality"] is not None:
+            sums[d["sensor_id"]] = (total + d["modality"], n + 1)
+        else:
+            sums.setdefault(d["sensor_id"], (total, n))
+    want = {k: (round(t / n, 6) if n else None) for k, (t, n) in sums.items()}
+    got = {r.sensor_id: (None if r.avg_modality is None else round(r.avg_modality, 6))
+           for r in streams.sensor_lake_averages(spark, folder).collect()}
+    assert got == want
+
+
+def test_catalog_diff_keeps_state_between_runs(spark, folder, tmp_path):
+    from tributary.plans import reports
+    state = str(tmp_path / "state")
+    first = {r.dataset: r.status for r in reports.diff_with_state(spark, folder, state).collect()}
+    assert set(first.values()) == {"added"}
+    second = {r.dataset: r.status for r in reports.diff_with_state(spark, folder, state).collect()}
+    assert second == {d: "kept" for d in first}
