@@ -94,29 +94,28 @@ def transitive_upstreams(edges: DataFrame, node: Sequence[str], upstream: Sequen
 
     Breadth-first: each round joins the newest frontier with the edges and
     keeps only pairs not reached before, so a cycle ends the search instead
-    of looping, and a node is never its own upstream. Each round's reached
-    set is checkpointed to keep the plan short.
+    of looping, and a node is never its own upstream. Each round's new pairs
+    are checkpointed once, so every round plans over stored inputs only.
     """
     node, upstream = list(node), list(upstream)
     key = node + upstream
-    reached = edges.select(*key).distinct()
-    reached = reached.where(~_same(node, upstream)).withColumn("depth", F.lit(1)).checkpoint()
-    frontier = reached
+    first = edges.select(*key).distinct().where(~_same(node, upstream)).withColumn("depth", F.lit(1))
+    rounds = [first.checkpoint()]
     renamed = edges.select(*[F.col(n).alias(f"_hop_{i}") for i, n in enumerate(node)],
-                           *[F.col(u).alias(f"_next_{i}") for i, u in enumerate(upstream)])
+                           *[F.col(u).alias(f"_next_{i}") for i, u in enumerate(upstream)]).distinct()
     for depth in range(2, max_depth + 1):
+        frontier = rounds[-1]
         step = frontier.join(renamed, [frontier[u] == renamed[f"_hop_{i}"]
                                        for i, u in enumerate(upstream)])
         step = step.select(*[F.col(n) for n in node],
                            *[F.col(f"_next_{i}").alias(u) for i, u in enumerate(upstream)])
-        step = step.where(~_same(node, upstream)).distinct()
-        fresh = step.join(reached.select(*key), key, "left_anti").withColumn("depth", F.lit(depth))
-        fresh = fresh.checkpoint()
+        seen = reduce(DataFrame.unionByName, [r.select(*key) for r in rounds])
+        fresh = (step.where(~_same(node, upstream)).distinct()
+                 .join(seen, key, "left_anti").withColumn("depth", F.lit(depth)).checkpoint())
         if fresh.isEmpty():
             break
-        reached = reached.unionByName(fresh).checkpoint()
-        frontier = fresh
-    return reached
+        rounds.append(fresh)
+    return reduce(DataFrame.unionByName, rounds)
 
 
 def _same(node: Sequence[str], upstream: Sequence[str]) -> F.Column:
