@@ -16,18 +16,22 @@ DEFAULT_KEYS = ("feature:flags", "session:00000000", "Session:00000005", "missin
 
 
 def fleet_capacity(spark: SparkSession, folder: str, day: str = "2023-06-30") -> DataFrame:
+    """Drive-fleet capacity report for one day, most drives first."""
     return drives.sorted_report(drives.fleet_capacity(read_table(spark, folder, "drive_days"), day))
 
 
 def model_totals(spark: SparkSession, folder: str, day: str = "2023-06-30") -> DataFrame:
+    """Drives and total terabytes per drive model on one day."""
     return drives.model_totals(read_table(spark, folder, "drive_days"), day)
 
 
 def fleet_leaders(spark: SparkSession, folder: str, day: str = "2023-06-30") -> DataFrame:
+    """The most-used model and the model with the largest capacity on one day."""
     return drives.fleet_leaders(read_table(spark, folder, "drive_days"), day)
 
 
 def model_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Drive-days, drives, failures and annualised failure rate per model."""
     return drives.model_failure_rates(read_table(spark, folder, "drive_days"))
 
 
@@ -76,32 +80,39 @@ def table_import(spark: SparkSession, folder: str, splits: int = 4) -> DataFrame
 
 
 def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Current value of every key after all SET changes, last write winning."""
     return keyvalue.latest_by_key(read_table(spark, folder, "kv_changes"))
 
 
 def key_lookup(spark: SparkSession, folder: str, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Current values of a list of keys, with a flag for keys never set."""
     return keyvalue.key_lookup(spark, read_table(spark, folder, "kv_changes"), keys)
 
 
 def group_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide group sign-up form as one row per group and member."""
     return rosters.group_members(read_table(spark, folder, "group_forms"))
 
 
 def enrolled_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct members of the enrolment export."""
     return rosters.enrolled_members(read_table(spark, folder, "enrolments"))
 
 
 def enrolled_without_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrolled members without an account configuration file."""
     return rosters.enrolled_without_account(read_table(spark, folder, "enrolments"),
                                             read_table(spark, folder, "account_files"))
 
 
 def accounts_without_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Account holders who appear in no group."""
     return rosters.accounts_without_group(read_table(spark, folder, "account_files"),
                                           read_table(spark, folder, "group_forms"))
 
 
 def group_mail_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Mails to send: each group configuration file with every member of the group."""
     return rosters.group_mail_assignment(read_table(spark, folder, "account_files"),
                                          read_table(spark, folder, "group_forms"))
 
@@ -113,11 +124,13 @@ def register_tables(spark: SparkSession, folder: str, tables: Sequence[str] = TA
 
 
 def profile_tables(spark: SparkSession, folder: str, tables: Sequence[str] = TABLES) -> DataFrame:
+    """Rows and columns of each catalogued table in ``tables``."""
     register_tables(spark, folder)
     return metadata.profile_tables(spark, tables)
 
 
 def diff_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets added, removed or kept between consecutive catalog snapshots."""
     return metadata.diff_snapshots(read_table(spark, folder, "assets"))
 
 
@@ -139,12 +152,14 @@ def diff_with_state(spark: SparkSession, folder: str, state: str) -> DataFrame:
 
 
 def lineage_upstreams(spark: SparkSession, folder: str, max_depth: int = 10) -> DataFrame:
+    """Every upstream dataset of each dataset, through any number of hops, with distance."""
     session.checkpoint_root(spark)
     edges = metadata.dataset_edges(read_table(spark, folder, "assets"))
     return metadata.transitive_upstreams(edges, ["dataset"], ["upstream"], max_depth)
 
 
 def column_upstreams(spark: SparkSession, folder: str, max_depth: int = 10) -> DataFrame:
+    """Every upstream column of each dataset column, with distance."""
     session.checkpoint_root(spark)
     edges = metadata.column_edges(read_table(spark, folder, "assets"))
     return metadata.transitive_upstreams(edges, ["dataset", "column"],
@@ -152,20 +167,24 @@ def column_upstreams(spark: SparkSession, folder: str, max_depth: int = 10) -> D
 
 
 def usage_by_domain(spark: SparkSession, folder: str, domain: str = "Telemetry") -> DataFrame:
+    """Page views per section and entity type for datasets labelled with ``domain``."""
     views = metadata.view_events(read_table(spark, folder, "topic_log"))
     return metadata.usage_by_domain(views, read_table(spark, folder, "assets"), domain)
 
 
 def dataset_view_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, viewers and first and last view per viewed dataset; unknown datasets flagged."""
     session.prepare(spark)
     views = metadata.view_events(read_table(spark, folder, "topic_log"))
     return metadata.dataset_view_counts(views, read_table(spark, folder, "assets"))
 
 
 def log_end_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and offset range of every topic partition."""
     return topics.log_end_offsets(read_table(spark, folder, "topic_log"))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Records each consumer group still has to read, per topic."""
     return topics.consumer_lag(read_table(spark, folder, "topic_log"),
                                read_table(spark, folder, "group_offsets"))

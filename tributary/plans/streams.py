@@ -37,6 +37,8 @@ def _twice(make_writer) -> None:
 
 
 def sensor_topic_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the sensor topic as JSON lines per topic partition, with dead letters;
+    restarted once to show nothing is lost or landed twice."""
     session.prepare(spark)
     run = session.run_folder(spark, "topic_archive")
     _twice(lambda: stream_telemetry.topic_archive(_sensor_stream(spark, folder), f"{run}/archive",
@@ -56,6 +58,7 @@ def land_lake(spark: SparkSession, folder: str, run: str) -> str:
 
 
 def sensor_lake_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Land sensor records in the Avro lake; unplaceable records go to a quarantine."""
     session.prepare(spark)
     lake = land_lake(spark, folder, session.run_folder(spark, "sensor_lake"))
     return stream_telemetry.read_lake(spark, lake).select(
@@ -76,6 +79,7 @@ def lake_slice(spark: SparkSession, lake: str, aspect: str = "real_time",
 
 
 def lake_slice_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean reading per sensor for one aspect and day range, read from the lake."""
     session.prepare(spark)
     lake = land_lake(spark, folder, session.run_folder(spark, "sensor_lake"))
     return lake_slice(spark, lake)
@@ -113,6 +117,7 @@ def _documents(spark: SparkSession, folder: str, run: str) -> DataFrame:
 
 
 def sensor_documents_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor record as a document with a stable id; a rerun adds nothing."""
     session.prepare(spark)
     docs = _documents(spark, folder, session.run_folder(spark, "documents"))
     return docs.select("_id", F.col("partition").cast("int"), "offset", "payload", "correlation_id",
@@ -131,6 +136,7 @@ def sink_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_windowed_means(spark: SparkSession, folder: str, size: str = "10 seconds") -> DataFrame:
+    """Mean reading per sensor in tumbling event-time windows; late records still count."""
     session.prepare(spark)
     run = session.run_folder(spark, "windowed_means")
     _twice(lambda: aggregates.complete_table(
@@ -160,6 +166,7 @@ def sensor_windowed_means_watermarked(spark: SparkSession, folder: str, size: st
 
 
 def sensor_running_means(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time mean per sensor maintained over the stream."""
     session.prepare(spark)
     run = session.run_folder(spark, "running_means")
     _twice(lambda: aggregates.complete_table(
@@ -169,6 +176,7 @@ def sensor_running_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_stream_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """One output per sensor (``SENSOR_ID_1`` to ``SENSOR_ID_6``) in one pass."""
     session.prepare(spark)
     run = session.run_folder(spark, "routes")
     run_available(stream_telemetry.route_stream(_sensor_stream(spark, folder), f"{run}/routes",
@@ -221,6 +229,7 @@ def sentence_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running word counts over the sentence stream, republished whole each batch."""
     session.prepare(spark)
     run = session.run_folder(spark, "streaming_word_counts")
     _publish_sentences(spark, folder, f"{run}/sentences")
@@ -230,6 +239,7 @@ def streaming_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_sentiment_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each streamed sentence published with its lexicon score."""
     session.prepare(spark)
     run = session.run_folder(spark, "sentence_sentiment")
     _publish_sentences(spark, folder, f"{run}/sentences")
@@ -240,6 +250,7 @@ def sentence_sentiment_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_event_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Batched text events unpacked one row per event; bodies landed as rolled text files."""
     session.prepare(spark)
     run = session.run_folder(spark, "text_events")
     for _ in range(2):
@@ -253,6 +264,7 @@ def text_event_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_by_key_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest value per key maintained as the change log streams in."""
     session.prepare(spark)
     run = session.run_folder(spark, "keyed_state")
     changes = read_table(spark, folder, "kv_changes")

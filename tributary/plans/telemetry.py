@@ -13,10 +13,12 @@ from tributary.sources.topics import topic_batch
 
 
 def sensor_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of the sensor topic."""
     return topic_batch(spark, table_path(folder, "topic_log"), env.SENSOR_TOPIC)
 
 
 def decoded_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor messages with envelope and payload decoded."""
     return telemetry.decode_sensor_records(sensor_log(spark, folder))
 
 
@@ -58,30 +60,40 @@ def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def violation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per validation outcome, to watch the quality of the telemetry feed."""
     return telemetry.violation_counts(telemetry.validate_readings(decoded_records(spark, folder)))
 
 
 def sensor_aspect_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, minimum and maximum of valid readings per sensor and temporal aspect,
+    comparing real-time readings with edge predictions."""
     return telemetry.aspect_means(decoded_records(spark, folder))
 
 
 def sensor_daily_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily count and mean of valid readings per sensor and aspect (UTC days, as in the lake)."""
     session.prepare(spark)
     return telemetry.daily_means(decoded_records(spark, folder))
 
 
 def late_record_counts(spark: SparkSession, folder: str, delay_seconds: float = 60.0) -> DataFrame:
+    """Per sensor: records, records that reached the log more than ``delay_seconds`` after
+    they were created, and the largest delay."""
     return telemetry.late_record_counts(decoded_records(spark, folder), delay_seconds)
 
 
 def filter_sensor_field(spark: SparkSession, folder: str, sensor: str = "6") -> DataFrame:
+    """Records whose payload names ``sensor``, comparing the JSON field as text."""
     return (telemetry.filter_sensor(decoded_records(spark, folder), sensor)
             .select("partition", "offset", "sensor_id"))
 
 
 def filter_payload_regex(spark: SparkSession, folder: str, sensor: str = "6") -> DataFrame:
+    """Records whose raw payload text starts like ``sensor``'s, as a regular-expression
+    query over stored documents would select them."""
     return telemetry.filter_payload_prefix(sensor_log(spark, folder), sensor).select("partition", "offset")
 
 
 def encode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings encoded back into keyed envelope messages."""
     return telemetry.encode_envelopes(decoded_records(spark, folder))

@@ -18,10 +18,12 @@ DEFAULT_WIDE_WORDS = ("the", "The", "and", "good", "worthless", "café")
 
 
 def book_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus: one row per line with its source file and line number."""
     return read_table(spark, folder, "book_lines")
 
 
 def lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentiment word list: word and polarity."""
     return read_table(spark, folder, "lexicon")
 
 
@@ -41,6 +43,7 @@ def word_count_job(spark: SparkSession, folder: str, mode: str = "space") -> Dat
 
 
 def top_words(spark: SparkSession, folder: str, mode: str = "space", k: int = 10) -> DataFrame:
+    """The ``k`` most frequent tokens under ``mode``."""
     return ops.top_words(ops.word_counts(book_lines(spark, folder), mode), k)
 
 
@@ -54,6 +57,7 @@ def frequent_words(spark: SparkSession, folder: str, threshold: int = 400) -> Da
 
 
 def total_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals per mode, counted without listing the tokens."""
     return ops.total_words(book_lines(spark, folder))
 
 
@@ -77,10 +81,12 @@ def counts_wide(spark: SparkSession, folder: str,
 
 
 def assemble_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's whole text rebuilt from its lines, one row per file."""
     return ops.assemble_files(book_lines(spark, folder)).select("source", "line_count", "text")
 
 
 def sentence_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-stop-delimited sentences of each file, numbered in text order."""
     return ops.sentence_pieces(book_lines(spark, folder)).select("source", "piece_no", "sentence")
 
 
@@ -92,14 +98,17 @@ def reassemble_sentences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """One lexicon score for the whole corpus."""
     return sentiment.corpus_sentiment(book_lines(spark, folder), lexicon(spark, folder))
 
 
 def lexicon_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each lexicon word occurs and what it adds to the corpus score."""
     return sentiment.lexicon_hits(book_lines(spark, folder), lexicon(spark, folder))
 
 
 def line_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Lexicon score of every line."""
     return sentiment.score_texts(book_lines(spark, folder), ["source", "line_no"],
                                  lexicon(spark, folder), "line", "space")
 
