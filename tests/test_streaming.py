@@ -150,3 +150,20 @@ def test_keyed_state_takes_largest_sequence(spark, work):
         run_available(aggregates.keyed_state(stream, f"{work}/table", f"{work}/ck"))
     got = sorted(tuple(r) for r in aggregates.latest_table(spark, f"{work}/table").collect())
     assert got == [("A", "other", 1), ("a", "new", 5), ("b", "y", 2)]
+
+
+def test_watermark_drops_records_later_than_the_delay(spark, work):
+    inbox, out, ck = f"{work}/in", f"{work}/out", f"{work}/ck"
+    os.makedirs(inbox)
+    batches = [[(0, 0, "1", envelope(1, 100, 0.0)), (0, 1, "1", envelope(1, 50, 7200.0))],
+               [(0, 2, "1", envelope(1, 300, 5.0)), (0, 3, "1", envelope(1, 70, 7205.0))]]
+    for n, batch in enumerate(batches, start=1):
+        write_batch(inbox, n, batch)
+        means = aggregates.windowed_means(telemetry.decode_sensor_records(_stream(spark, inbox)),
+                                          "10 seconds", "1 hour")
+        run_available(aggregates.update_table(means, out, ck))
+    got = {(r.window_start.timestamp() - T0, r.sensor_id): r.mean_modality
+           for r in aggregates.latest_updates(spark, out, ["window_start", "window_end", "sensor_id"])
+           .collect()}
+    # The record 5 s after the start arrives when the watermark is already 3600 s: it is dropped.
+    assert got == {(0.0, "1"): 100.0, (7200.0, "1"): 60.0}

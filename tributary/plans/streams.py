@@ -156,13 +156,8 @@ def sensor_windowed_means_watermarked(spark: SparkSession, folder: str, size: st
     run = session.run_folder(spark, "windowed_means_watermarked")
     means = aggregates.windowed_means(telemetry.decode_sensor_records(_sensor_stream(spark, folder)),
                                       size, watermark)
-    run_available(means.writeStream.outputMode("update")
-                  .foreachBatch(aggregates.overwrite_result(f"{run}/updates"))
-                  .option("checkpointLocation", f"{run}/checkpoint"))
-    updates = spark.read.parquet(f"{run}/updates")
-    latest = updates.groupBy("window_start", "window_end", "sensor_id").agg(
-        F.max_by("mean_modality", "batch").alias("mean_modality"))
-    return latest
+    _twice(lambda: aggregates.update_table(means, f"{run}/updates", f"{run}/checkpoint"))
+    return aggregates.latest_updates(spark, f"{run}/updates", ["window_start", "window_end", "sensor_id"])
 
 
 def sensor_running_means(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,20 @@ def complete_table(result: DataFrame, root: str, checkpoint: str) -> DataStreamW
             .option("checkpointLocation", checkpoint))
 
 
+def update_table(result: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
+    """Store the rows each micro-batch changes (update mode) under the batch id."""
+    return (result.writeStream.outputMode("update").foreachBatch(overwrite_result(root))
+            .option("checkpointLocation", checkpoint))
+
+
+def latest_updates(spark, root: str, keys: list[str]) -> DataFrame:
+    """Per key, the row from the newest batch that emitted it."""
+    updates = spark.read.parquet(root)
+    values = [c for c in updates.columns if c not in keys and c != "batch"]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def latest_result(spark, root: str) -> DataFrame:
     """The result table written by the newest batch."""
     batches = sorted(p for p in _list(spark, root) if p.startswith("batch="))
