@@ -7,8 +7,10 @@ import re
 from collections import Counter
 
 _CONTROL = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
-_BREAKING = "  " + "".join(chr(c) for c in range(0x2000, 0x200B) if c != 0x2007) + " 　"
-_EXTRA = "   \u0085"
+# Unicode space separators except the no-break ones.
+_BREAKING = " \u1680" + "".join(chr(c) for c in range(0x2000, 0x200B) if c != 0x2007) + "\u205f\u3000"
+# No-break spaces and NEXT LINE.
+_EXTRA = "\u00a0\u2007\u202f\u0085"
 _TRAIL = re.compile(f"[{re.escape(_CONTROL + _BREAKING)}]+\\Z")
 _RUN = re.compile(f"[{re.escape(_CONTROL + _BREAKING + _EXTRA)}]+")
 
