@@ -22,9 +22,8 @@ def decode_sensor_records(log: DataFrame) -> DataFrame:
     """Decode each message value: envelope, then the payload inside it.
 
     Adds ``message_key``, ``value_text``, ``is_object`` (the value is a JSON
-    object), ``payload`` (payload JSON text), ``payload_is_object``, the
-    envelope fields and the reading fields. Undecodable values keep their row
-    with null fields.
+    object), ``payload`` (payload JSON text), the envelope fields and the
+    reading fields. Undecodable values keep their row with null fields.
     """
     text = F.col("value").cast("string")
     checked = log.select("*", F.col("key").cast("string").alias("message_key"),
@@ -37,18 +36,17 @@ def decode_sensor_records(log: DataFrame) -> DataFrame:
 def decode_envelope_fields(df: DataFrame, envelope: str) -> DataFrame:
     """Expand an envelope struct column and decode the payload text inside it.
 
-    Each JSON parse sits in its own projection, and the decoded fields come
-    out of a one-row ``inline`` generator. Filters on decoded fields then stay
-    above the generator instead of being pushed below it, where the optimizer
-    would paste a copy of every parse into each predicate.
+    A payload that is not a JSON object decodes to null reading fields; only
+    validation needs to tell it apart (:func:`validate_readings`). Each JSON
+    parse sits in its own projection, and the decoded fields come out of a
+    one-row ``inline`` generator. Filters on decoded fields then stay above
+    the generator instead of being pushed below it, where the optimizer would
+    paste a copy of every parse into each predicate.
     """
     payload = F.col(f"{envelope}.payload")
-    checked = df.withColumn("_payload_is_object", F.coalesce(env.is_json_object(payload), F.lit(False)))
-    parsed = checked.withColumn("_reading", F.when(F.col("_payload_is_object"),
-                                                   env.decode_payload(payload)))
+    parsed = df.withColumn("_reading", env.decode_payload(payload))
     fields = F.struct(
         payload.alias("payload"),
-        F.col("_payload_is_object").alias("payload_is_object"),
         F.col(f"{envelope}.correlation_id").alias("correlation_id"),
         F.col(f"{envelope}.created_at").alias("created_at"),
         F.col(f"{envelope}.schema_version").alias("schema_version"),
@@ -87,9 +85,13 @@ def sensor_averages(readings: DataFrame) -> DataFrame:
 
 
 def validate_readings(decoded: DataFrame) -> DataFrame:
-    """Each record with the list of rules it breaks, empty when valid."""
+    """Each record with the list of rules it breaks, empty when valid.
+
+    A record is unparseable when its value or its payload is not a JSON object.
+    """
+    payload_is_object = F.coalesce(env.is_json_object(F.col("payload")), F.lit(False))
     violations = env.violation_codes(
-        F.col("is_object") & F.col("payload_is_object"),
+        F.col("is_object") & payload_is_object,
         F.col("sensor_id"), F.col("modality"), F.col("unit"), F.col("temporal_aspect"))
     return decoded.withColumn("violations", violations)
 
