@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.joins import broadcast_if_small
@@ -37,15 +37,15 @@ def snapshot_datasets(assets: DataFrame) -> DataFrame:
 def diff_snapshots(assets: DataFrame) -> DataFrame:
     """For each snapshot after the first: datasets added, removed or kept since the previous one.
 
-    The snapshot numbers form a tiny table, so the previous number of each is
-    found there and broadcast; the dataset lists are compared with one full
-    outer join keyed on (snapshot, dataset).
+    The previous number of each snapshot comes from ``lag`` over the distinct
+    snapshot numbers -- one row per ingestion run, not per dataset -- and is
+    broadcast; the dataset lists are compared with one full outer join keyed
+    on (snapshot, dataset).
     """
     sets = snapshot_datasets(assets)
     numbers = sets.select("snapshot").distinct()
-    pairs = (numbers.alias("s").join(numbers.alias("p"), F.col("p.snapshot") < F.col("s.snapshot"))
-             .groupBy(F.col("s.snapshot").alias("snapshot"))
-             .agg(F.max(F.col("p.snapshot")).alias("previous")))
+    pairs = (numbers.withColumn("previous", F.lag("snapshot").over(Window.orderBy("snapshot")))
+             .where(F.col("previous").isNotNull()))
     pairs = broadcast_if_small(pairs)
     current = sets.join(pairs, "snapshot").select("snapshot", "dataset", F.lit(True).alias("now"))
     before = (sets.withColumnRenamed("snapshot", "previous").join(pairs, "previous")

@@ -169,3 +169,12 @@ def encode_envelopes(decoded: DataFrame) -> DataFrame:
         "partition", "offset",
         F.col("sensor_id").alias("key"),
         env.encode_envelope(payload, F.col("correlation_id"), F.col("created_at")).alias("value"))
+
+
+def reconcile_counts(records: DataFrame, documents: DataFrame) -> DataFrame:
+    """One row: rows on each side and whether they agree (repeated rows count each time)."""
+    tagged = (records.select(F.lit(True).alias("_is_log"))
+              .unionByName(documents.select(F.lit(False).alias("_is_log"))))
+    return (tagged.agg(F.count_if("_is_log").alias("log_records"),
+                       F.count_if(~F.col("_is_log")).alias("documents"))
+            .withColumn("matched", F.col("log_records") == F.col("documents")))

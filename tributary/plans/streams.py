@@ -129,10 +129,8 @@ def sink_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     docs = _documents(spark, folder, session.run_folder(spark, "documents"))
     log = read_table(spark, folder, "topic_log").where(F.col("topic") == env.SENSOR_TOPIC)
-    records = log.agg(F.count_if(env.is_json_object(F.col("value").cast("string"))).alias("log_records"))
-    documents = docs.agg(F.count(F.lit(1)).alias("documents"))
-    return (records.crossJoin(documents)
-            .withColumn("matched", F.col("log_records") == F.col("documents")))
+    return telemetry.reconcile_counts(
+        log.where(env.is_json_object(F.col("value").cast("string"))), docs)
 
 
 def sensor_windowed_means(spark: SparkSession, folder: str, size: str = "10 seconds") -> DataFrame:
