@@ -56,3 +56,24 @@ def test_weighted_offsets(spark):
         want[k] = running
         running += k % 3
     assert got == want
+
+
+def test_chunked_assembly_keeps_order(spark, monkeypatch):
+    from tributary.operators import text as ops
+    monkeypatch.setattr(ops, "CHUNK_ROWS", 2)
+    lines = ([("a", n, f"w{n} " + ("end." if n % 7 == 0 else "more")) for n in range(1, 30)]
+             + [("b", n, f"no stop {n}") for n in range(1, 12)] + [("c", 1, "")])
+    df = spark.createDataFrame(lines, "source string, line_no int, line string")
+    texts = {}
+    for s, _, line in sorted(lines, key=lambda r: (r[0], r[1])):
+        texts[s] = texts.get(s, "") + line + "\n"
+    files = {r.source: (r.line_count, r.text) for r in ops.assemble_files(df).collect()}
+    assert files == {s: (t.count("\n"), t) for s, t in texts.items()}
+    pieces = ops.sentence_pieces(df)
+    got = {}
+    for r in pieces.collect():
+        got.setdefault(r.source, {})[r.piece_no] = r.sentence
+    assert {s: [p[i] for i in sorted(p)] for s, p in got.items()} == \
+        {s: t.split(".") for s, t in texts.items()}
+    rebuilt = {r.source: r.text for r in ops.reassemble(pieces).collect()}
+    assert rebuilt == texts

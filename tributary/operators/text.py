@@ -149,9 +149,14 @@ def sentence_pieces(lines: DataFrame, source: str = "source", order: str = "line
     counted = running_within(lines.withColumn("_seg", seg), source, [source, order], stops)
     parts = counted.select(source, order, "before",
                            F.posexplode(F.split(F.col("_seg"), r"\.", -1)).alias("_pos", "_part"))
-    parts = parts.withColumn("piece_no", (F.col("before") + F.col("_pos") + 1).cast("int"))
-    return (parts.groupBy(source, "piece_no")
-            .agg(_ordered_concat(F.struct(F.col(order), F.col("_part").alias("text")))
+    parts = (parts.withColumn("piece_no", (F.col("before") + F.col("_pos") + 1).cast("int"))
+             .withColumn("_chunk", F.floor(F.col(order) / CHUNK_ROWS)))
+    # A piece spanning many lines is joined in chunks of lines first, spread over tasks.
+    chunks = (parts.groupBy(source, "piece_no", "_chunk")
+              .agg(_ordered_concat(F.struct(F.col(order), F.col("_part").alias("text")))
+                   .alias("_text")))
+    return (chunks.groupBy(source, "piece_no")
+            .agg(_ordered_concat(F.struct(F.col("_chunk"), F.col("_text").alias("text")))
                  .alias("sentence")))
 
 
