@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Spark's bundled Avro file format class, used when the short name "avro" is not registered.
@@ -10,14 +12,19 @@ _cache: dict[int, str] = {}
 
 
 def avro_format(spark: SparkSession) -> str:
-    """``"avro"`` when the Avro module is registered, else the file format class name."""
+    """``"avro"`` when that short name is registered, else the Avro file format class name.
+
+    Reading a path that does not exist fails with "path not found" when the
+    format is known and with "data source not found" when it is not; nothing
+    is read or written.
+    """
     key = id(spark.sparkContext)
     if key not in _cache:
-        jvm = spark.sparkContext._jvm
         try:
-            lookup = jvm.org.apache.spark.sql.execution.datasources.DataSource
-            lookup.lookupDataSource("avro", spark._jsparkSession.sessionState().conf())
+            spark.read.format("avro").load(f"/nonexistent-{uuid.uuid4().hex}")
             _cache[key] = "avro"
-        except Exception:
-            _cache[key] = _AVRO_CLASS
+        except Exception as err:
+            text = str(err)
+            missing = "DATA_SOURCE_NOT_FOUND" in text or "Failed to find data source" in text
+            _cache[key] = _AVRO_CLASS if missing else "avro"
     return _cache[key]

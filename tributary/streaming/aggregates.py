@@ -61,15 +61,22 @@ def latest_updates(spark, root: str, keys: list[str]) -> DataFrame:
 
 def latest_result(spark, root: str) -> DataFrame:
     """The result table written by the newest batch."""
-    batches = sorted(p for p in _list(spark, root) if p.startswith("batch="))
-    return spark.read.parquet(f"{root}/{batches[-1]}")
+    return spark.read.parquet(f"{root}/batch={_numbers(spark, root, 'batch')[-1]:012d}")
 
 
-def _list(spark, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+def _numbers(spark, root: str, key: str) -> list[int]:
+    """Sorted values of the ``key=<n>`` folders under ``root``; an absent root has none.
+
+    Only the file listing is used: the partition column is the sole column
+    selected, so no file content is read.
+    """
+    try:
+        listed = spark.read.format("binaryFile").load(root).select(key).distinct().collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return []
+        raise
+    return sorted(int(r[0]) for r in listed)
 
 
 def upsert_latest(root: str, key: str = "key", value: str = "value", order: str = "seq"):
@@ -80,19 +87,18 @@ def upsert_latest(root: str, key: str = "key", value: str = "value", order: str
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = sorted(p for p in _list(spark, root) if p.startswith("version=")
-                          and int(p.split("=")[1]) < batch_id)
+        versions = [v for v in _numbers(spark, root, "version") if v < batch_id]
         merged = batch.select(key, value, order)
         if versions:
-            merged = merged.unionByName(spark.read.parquet(f"{root}/{versions[-1]}"))
+            merged = merged.unionByName(spark.read.parquet(f"{root}/version={versions[-1]:012d}"))
         (keyvalue.latest_by_key(merged, key, value, order)
          .write.mode("overwrite").parquet(f"{root}/version={batch_id:012d}"))
     return write
 
 
 def latest_table(spark, root: str) -> DataFrame:
-    versions = sorted(p for p in _list(spark, root) if p.startswith("version="))
-    return spark.read.parquet(f"{root}/{versions[-1]}")
+    """The newest version of the keyed state table."""
+    return spark.read.parquet(f"{root}/version={_numbers(spark, root, 'version')[-1]:012d}")
 
 
 def keyed_state(changes: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
