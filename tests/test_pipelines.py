@@ -137,3 +137,11 @@ def test_catalog_diff_keeps_state_between_runs(spark, folder, tmp_path):
     assert set(first.values()) == {"added"}
     second = {r.dataset: r.status for r in reports.diff_with_state(spark, folder, state).collect()}
     assert second == {d: "kept" for d in first}
+
+
+def test_preview_shows_the_first_non_empty_batch(spark, folder):
+    first = streams.preview_first_batch(spark, folder)
+    full = streams.sensor_windowed_means(spark, folder)
+    assert first.columns == full.columns
+    # The landed log is one file, so the first non-empty batch already holds every window.
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, full.collect()))
