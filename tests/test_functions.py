@@ -77,3 +77,20 @@ def test_chunked_assembly_keeps_order(spark, monkeypatch):
         {s: t.split(".") for s, t in texts.items()}
     rebuilt = {r.source: r.text for r in ops.reassemble(pieces).collect()}
     assert rebuilt == texts
+
+
+def test_max_gaps_bridge_range_boundaries(spark):
+    from tributary.operators.ordering import max_gaps
+    hot = [("hot", float(v)) for v in [0, 1, 1, 3, 10, 11, 30, 31, 32, 60] * 20]
+    rows = hot + [("solo", 5.0), ("pair", 2.0), ("pair", 9.5), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    got = {r.g: (r.readings, r.first_value, r.last_value, r.max_gap)
+           for r in max_gaps(df, "g", "v", partitions=6).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        if not vals:
+            continue
+        gaps = [b - a for a, b in zip(vals, vals[1:])]
+        want[g] = (len(vals), vals[0], vals[-1], max(gaps) if gaps else None)
+    assert got == want

@@ -61,3 +61,30 @@ def top_rows(df: DataFrame, k: int, order: Sequence[Column], out: str = "rank")
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def max_gaps(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Per ``group``: rows, smallest and largest ``value`` and the largest gap between
+    consecutive values (null for a single value).
+
+    A window per group would put a group holding a third of all rows in one
+    task. Instead rows are range-partitioned on (group, value), gaps are taken
+    inside each range, and the gap across each range boundary comes from a
+    table with one row per (range, group) present in it.
+    """
+    n = _partitions(df, partitions)
+    ranged = (df.select(group, value).where(F.col(value).isNotNull())
+              .repartitionByRange(n, F.col(group), F.col(value))
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint())
+    inside = Window.partitionBy("_range", group).orderBy(value)
+    gaps = (ranged.withColumn("_gap", F.col(value) - F.lag(value).over(inside))
+            .groupBy("_range", group)
+            .agg(F.count(F.lit(1)).alias("_rows"), F.min(value).alias("_first"),
+                 F.max(value).alias("_last"), F.max("_gap").alias("_inside_gap")))
+    before = Window.partitionBy(group).orderBy("_range")
+    bridged = gaps.withColumn("_bridge", F.col("_first") - F.lag("_last").over(before))
+    return (bridged.groupBy(group)
+            .agg(F.sum("_rows").alias("readings"), F.min("_first").alias("first_value"),
+                 F.max("_last").alias("last_value"),
+                 F.greatest(F.max("_inside_gap"), F.max("_bridge")).alias("max_gap")))

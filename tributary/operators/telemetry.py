@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions import envelope as env
+from tributary.operators.ordering import max_gaps
 
 DECODED_COLUMNS = ("partition", "offset", "message_key", "correlation_id", "created_at",
                    "schema_version", "sensor_id", "modality", "unit", "temporal_aspect")
@@ -178,3 +179,17 @@ def reconcile_counts(records: DataFrame, documents: DataFrame) -> DataFrame:
     return (tagged.agg(F.count_if("_is_log").alias("log_records"),
                        F.count_if(~F.col("_is_log")).alias("documents"))
             .withColumn("matched", F.col("log_records") == F.col("documents")))
+
+
+def reading_gaps(decoded: DataFrame) -> DataFrame:
+    """Per sensor: readings with a creation time, first and last creation time, and the
+    longest silence between consecutive readings in seconds, to spot sensors that stopped."""
+    gaps = max_gaps(decoded.where(F.col("is_object")), "sensor_id", "created_at")
+    return gaps.select("sensor_id", "readings",
+                       telemetry_time("first_value").alias("first_created"),
+                       telemetry_time("last_value").alias("last_created"),
+                       F.col("max_gap").alias("max_gap_seconds"))
+
+
+def telemetry_time(seconds: str):
+    return F.timestamp_micros((F.col(seconds) * 1_000_000).cast("long"))

@@ -97,3 +97,11 @@ def filter_payload_regex(spark: SparkSession, folder: str, sensor: str = "6") ->
 def encode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Valid readings encoded back into keyed envelope messages."""
     return telemetry.encode_envelopes(decoded_records(spark, folder))
+
+
+def sensor_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest silence between consecutive readings of each sensor, with its first and last
+    reading time; duplicates count as readings with no gap."""
+    session.prepare(spark)
+    session.checkpoint_root(spark)
+    return telemetry.reading_gaps(decoded_records(spark, folder))

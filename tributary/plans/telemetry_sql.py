@@ -113,3 +113,15 @@ LEFT JOIN group_offsets o ON o.consumer_group = g.consumer_group AND o.topic = e
      AND o."partition" = e."partition"
 GROUP BY ALL
 """
+
+SENSOR_GAP_REPORT = f"""
+WITH r AS ({SENSOR_RECORDS}), t AS (
+  SELECT sensor_id, created_at,
+         created_at - lag(created_at) OVER (PARTITION BY sensor_id ORDER BY created_at) AS gap
+  FROM r WHERE is_object AND created_at IS NOT NULL)
+SELECT sensor_id, count(*) AS readings,
+       make_timestamp(CAST(min(created_at) * 1000000 AS BIGINT)) AS first_created,
+       make_timestamp(CAST(max(created_at) * 1000000 AS BIGINT)) AS last_created,
+       max(gap) AS max_gap_seconds
+FROM t GROUP BY sensor_id
+"""
