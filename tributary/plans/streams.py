@@ -248,12 +248,13 @@ def text_event_landing(spark: SparkSession, folder: str) -> DataFrame:
     run = session.run_folder(spark, "text_events")
     for _ in range(2):
         stream = topic_stream(spark, folder, "topic_log.parquet", stream_text.TEXT_TOPIC)
-        for writer in stream_text.event_landing(stream, f"{run}/events", f"{run}/quarantine",
-                                                f"{run}/bodies", f"{run}/checkpoints"):
+        for writer in stream_text.event_landing(stream, f"{run}/landed", f"{run}/bodies",
+                                                f"{run}/checkpoints"):
             run_available(writer)
-    return (spark.read.schema("partition int, offset bigint, event_no int, "
-                              "headers map<string,string>, body string")
-            .json(f"{run}/events"))
+    landed = (spark.read.schema("partition int, offset bigint, event_no int, "
+                                "headers map<string,string>, body string")
+              .json(f"{run}/landed"))
+    return landed.where(F.col("kind") == "event").drop("kind")
 
 
 def latest_by_key_stream(spark: SparkSession, folder: str) -> DataFrame:
