@@ -103,6 +103,8 @@ def transitive_upstreams(edges: DataFrame, node: Sequence[str], upstream: Sequen
     rounds = [first.checkpoint()]
     renamed = edges.select(*[F.col(n).alias(f"_hop_{i}") for i, n in enumerate(node)],
                            *[F.col(u).alias(f"_next_{i}") for i, u in enumerate(upstream)]).distinct()
+    # Declared lineage grows with the catalog, not with the data: broadcast it when small.
+    renamed = broadcast_if_small(renamed.checkpoint())
     for depth in range(2, max_depth + 1):
         frontier = rounds[-1]
         step = frontier.join(renamed, [frontier[u] == renamed[f"_hop_{i}"]
