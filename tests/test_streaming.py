@@ -167,3 +167,17 @@ def test_watermark_drops_records_later_than_the_delay(spark, work):
            .collect()}
     # The record 5 s after the start arrives when the watermark is already 3600 s: it is dropped.
     assert got == {(0.0, "1"): 100.0, (7200.0, "1"): 60.0}
+
+
+def test_preview_returns_empty_for_a_topic_without_sensor_records(spark, work):
+    import time as clock
+    from tributary.plans import streams
+    now = datetime.now(timezone.utc)
+    pq.write_table(pa.table({
+        "key": pa.array([None], pa.binary()), "value": pa.array([b"[]"], pa.binary()),
+        "topic": pa.array(["text_events"]), "partition": pa.array([0], pa.int32()),
+        "offset": pa.array([0], pa.int64()), "timestamp": pa.array([now], pa.timestamp("us", tz="UTC")),
+    }), os.path.join(work, "topic_log.parquet"))
+    start = clock.monotonic()
+    assert streams.preview_first_batch(spark, work, timeout_seconds=60).count() == 0
+    assert clock.monotonic() - start < 45

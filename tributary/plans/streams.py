@@ -202,6 +202,10 @@ def preview_first_batch(spark: SparkSession, folder: str, size: str = "10 second
     deadline = time.monotonic() + timeout_seconds
     while not seen.is_set() and time.monotonic() < deadline and query.isActive:
         seen.wait(0.5)
+        progress = query.lastProgress
+        if progress is not None and not query.status["isDataAvailable"] and \
+                not query.status["isTriggerActive"] and progress["numInputRows"] == 0:
+            break  # the input is drained and no batch had rows
     query.stop()
     if not seen.is_set():
         return spark.createDataFrame([], means.schema)
