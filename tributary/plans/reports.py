@@ -48,10 +48,16 @@ def experiment_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("analysis")
 
 
-def load_results(spark: SparkSession, results: DataFrame, table: str, location: str) -> None:
-    """Create the target table if absent and append only ids it does not hold yet."""
+def load_results(spark: SparkSession, results: DataFrame, table: str, location: str,
+                 buckets: int | None = None) -> None:
+    """Create the target table if absent and append only ids it does not hold yet.
+
+    The table is bucketed by ``id``, so checking which ids are already loaded
+    reads it without shuffling it; only the incoming rows are shuffled.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id BIGINT, experiment_id BIGINT, value DOUBLE, "
-              f"valid BOOLEAN) USING parquet LOCATION '{location}'")
+              f"valid BOOLEAN) USING parquet CLUSTERED BY (id) INTO {n} BUCKETS LOCATION '{location}'")
     fresh = results.select("id", "experiment_id", "value", "valid").join(
         spark.table(table).select("id"), "id", "left_anti")
     fresh.write.insertInto(table)
