@@ -49,14 +49,21 @@ def sensor_averages_direct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations per record; records with violations are also written to a quarantine."""
+    """Violations per record; records with violations are also written to a quarantine.
+
+    One decoding pass writes every record's violations, partitioned by
+    whether it is quarantined (raw message kept only for those); the result
+    and the quarantine (``quarantined=true``) are both read from that table.
+    """
     session.prepare(spark)
     validated = telemetry.validate_readings(decoded_records(spark, folder))
-    quarantine = session.run_folder(spark, "quarantine")
-    (validated.where(F.size("violations") > 0)
-     .select("partition", "offset", "message_key", F.col("value_text").alias("value"), "violations")
-     .write.mode("overwrite").parquet(quarantine))
-    return validated.select("partition", "offset", "violations")
+    bad = F.size("violations") > 0
+    target = session.run_folder(spark, "validated")
+    (validated.select("partition", "offset", "violations", bad.alias("quarantined"),
+                      F.when(bad, F.col("message_key")).alias("message_key"),
+                      F.when(bad, F.col("value_text")).alias("value"))
+     .write.mode("overwrite").partitionBy("quarantined").parquet(target))
+    return spark.read.parquet(target).select("partition", "offset", "violations")
 
 
 def violation_counts(spark: SparkSession, folder: str) -> DataFrame:
