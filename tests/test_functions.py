@@ -94,3 +94,15 @@ def test_max_gaps_bridge_range_boundaries(spark):
         gaps = [b - a for a, b in zip(vals, vals[1:])]
         want[g] = (len(vals), vals[0], vals[-1], max(gaps) if gaps else None)
     assert got == want
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from tributary.functions.envelope import utc_date
+    df = spark.createDataFrame([(1709596799.9,), (1709596800.0,), (-0.5,)], "s double")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [str(r.d) for r in df.select(utc_date(F.col("s")).alias("d")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2024-03-04", "2024-03-05", "1969-12-31"]

@@ -80,3 +80,9 @@ def encode_envelope(payload_text: Column, correlation_id: Column, created_at: Co
     version = F.lit(1) if schema_version is None else schema_version
     return F.to_json(F.struct(payload_text.alias("payload"), correlation_id.alias("correlation_id"),
                               created_at.alias("created_at"), version.alias("schema_version")))
+
+
+def utc_date(epoch_seconds: Column) -> Column:
+    """The UTC calendar date of epoch seconds, whatever the session time zone."""
+    days = F.floor(epoch_seconds / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)

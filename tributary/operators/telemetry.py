@@ -122,7 +122,7 @@ def event_time(created_at: str = "created_at"):
 def daily_means(decoded: DataFrame) -> DataFrame:
     """Count and mean of valid readings per UTC day, sensor and aspect."""
     return (valid_readings(decoded).where(F.col("created_at").isNotNull())
-            .withColumn("day", F.to_date(event_time()))
+            .withColumn("day", env.utc_date(F.col("created_at")))
             .groupBy("day", "sensor_id", "temporal_aspect")
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("modality").alias("avg_modality")))
 

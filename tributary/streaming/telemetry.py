@@ -33,12 +33,13 @@ def lake_rows(decoded: DataFrame) -> DataFrame:
     """Placeable records with their lake folder keys (UTC date of ``created_at``)."""
     placed = decoded.where(F.col("sensor_id").isNotNull() & F.col("temporal_aspect").isNotNull()
                            & F.col("created_at").isNotNull())
-    ts = telemetry.event_time()
+    day = env.utc_date(F.col("created_at"))
     return placed.select(
         "partition", "offset", "payload", "correlation_id", "created_at", "schema_version",
         "sensor_id", "temporal_aspect",
-        F.date_format(ts, "yyyy").alias("year"), F.date_format(ts, "MM").alias("month"),
-        F.date_format(ts, "dd").alias("day"))
+        F.lpad(F.year(day).cast("string"), 4, "0").alias("year"),
+        F.lpad(F.month(day).cast("string"), 2, "0").alias("month"),
+        F.lpad(F.dayofmonth(day).cast("string"), 2, "0").alias("day"))
 
 
 def quarantine_rows(decoded: DataFrame) -> DataFrame:
