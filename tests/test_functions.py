@@ -106,3 +106,16 @@ def test_utc_date_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == ["2024-03-04", "2024-03-05", "1969-12-31"]
+
+
+def test_utc_text_ignores_session_time_zone(spark):
+    from datetime import datetime, timezone
+    from tributary.functions.envelope import utc_text
+    df = spark.createDataFrame([(datetime(2024, 1, 8, 23, 30, 5, tzinfo=timezone.utc),)], "t timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = df.select(utc_text(F.col("t")).alias("s")).first().s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == "2024-01-08 23:30:05"

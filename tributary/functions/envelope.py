@@ -86,3 +86,8 @@ def utc_date(epoch_seconds: Column) -> Column:
     """The UTC calendar date of epoch seconds, whatever the session time zone."""
     days = F.floor(epoch_seconds / F.lit(86400)).cast("int")
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """A timestamp rendered as UTC wall-clock text, whatever the session time zone."""
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz")), pattern)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary import session
+from tributary.functions.envelope import utc_text
 from tributary.operators import drives, keyvalue, metadata, relational, rosters, topics
 from tributary.sources.jdbc import key_ranges
 from tributary.sources.tables import TABLES, read_table
@@ -80,7 +81,7 @@ def table_import(spark: SparkSession, folder: str, splits: int = 4) -> DataFrame
     target = session.run_folder(spark, "table_import")
     experiments = read_table(spark, folder, "experiments")
     rows = key_ranges(experiments, "id", splits).select(
-        "id", F.date_format("created_date", "yyyy-MM-dd HH:mm:ss").alias("created_date"))
+        "id", utc_text(F.col("created_date")).alias("created_date"))
     rows.write.mode("overwrite").option("header", False).csv(target)
     return spark.read.schema("id bigint, created_date string").csv(target)
 
