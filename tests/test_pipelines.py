@@ -145,3 +145,25 @@ def test_preview_shows_the_first_non_empty_batch(spark, folder):
     assert first.columns == full.columns
     # The landed log is one file, so the first non-empty batch already holds every window.
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_preview_rows_are_table_rows(spark, folder):
+    from tributary.plans import reports
+    table = Counter(tuple(r.values()) for r in table_rows(folder, "drive_days"))
+    for n in (0, 5, 20):
+        got = Counter(tuple(r) for r in reports.preview_rows(spark, folder, n).collect())
+        assert sum(got.values()) == min(n, sum(table.values()))
+        assert all(table[row] >= k for row, k in got.items())
+
+
+def test_published_sentences_equal_the_split(spark, folder):
+    got = {(r.source, r.piece_no): r.sentence for r in streams.sentence_split(spark, folder).collect()}
+    assert got == _sentences(folder)
+
+
+def test_watermarked_means_keep_every_record_of_a_single_batch(spark, folder):
+    # The landed log arrives as one micro-batch, so no record is behind the watermark.
+    plain = sorted(map(tuple, streams.sensor_windowed_means(spark, folder).collect()))
+    marked = streams.sensor_windowed_means_watermarked(spark, folder)
+    assert sorted(map(tuple, marked.select("window_start", "window_end", "sensor_id",
+                                           "mean_modality").collect())) == plain
