@@ -23,8 +23,12 @@ def decoded_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_archive(spark: SparkSession, folder: str, target: str) -> None:
-    """Land the sensor topic as JSON lines (records and dead letters) in one pass."""
-    lines = archive.archive_lines(sensor_log(spark, folder))
+    """Land the sensor topic as JSON lines (records and dead letters) in one pass.
+
+    Rows are rebalanced on the folder keys first, so each topic partition's
+    folder gets a few large files; adaptive execution splits a hot partition.
+    """
+    lines = archive.archive_lines(sensor_log(spark, folder)).hint("rebalance", "kind", "partition")
     lines.write.mode("overwrite").partitionBy("kind", "partition").option("lineSep", "\n").text(target)
 
 
