@@ -18,7 +18,7 @@ from tributary import session
 from tributary.functions import envelope as env
 from tributary.operators import archive, telemetry
 from tributary.operators import text as text_ops
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, table_glob
 from tributary.sources.topics import topic_stream
 from tributary.streaming import aggregates
 from tributary.streaming import telemetry as stream_telemetry
@@ -268,8 +268,7 @@ def latest_by_key_stream(spark: SparkSession, folder: str) -> DataFrame:
     changes = read_table(spark, folder, "kv_changes")
 
     def writer():
-        stream = (spark.readStream.schema(changes.schema).option("pathGlobFilter", "kv_changes.parquet")
-                  .parquet(folder))
+        stream = spark.readStream.schema(changes.schema).parquet(table_glob(folder, "kv_changes.parquet"))
         return aggregates.keyed_state(stream, f"{run}/table", f"{run}/checkpoint")
     _twice(writer)
     return aggregates.latest_table(spark, f"{run}/table")

@@ -18,3 +18,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes its columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def table_glob(root: str, pattern: str) -> str:
+    """A path pattern matching table files or folders named by ``pattern`` under ``root``.
+
+    Used by stream readers: the braces make it a glob, so a table stored as one
+    file and a table stored as a folder of part files are both listed, and
+    files that appear later are picked up as new input.
+    """
+    return f"{root.rstrip('/')}/{{{pattern}}}"

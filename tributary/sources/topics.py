@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from tributary.sources.tables import table_glob
+
 TOPIC_SCHEMA = StructType([
     StructField("key", BinaryType()),
     StructField("value", BinaryType()),
@@ -32,11 +34,12 @@ def topic_batch(spark: SparkSession, path: str, topic: str | None = None) -> Dat
 
 def topic_stream(spark: SparkSession, folder: str, file_name: str = "topic_log.parquet",
                  topic: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed log as a stream: each new Parquet file in ``folder`` is new input."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", file_name)
+    """The landed log as a stream: each new Parquet file matching ``file_name`` in ``folder``
+    (a file, or a folder of part files) is new input."""
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(folder)
+    df = reader.parquet(table_glob(folder, file_name))
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
