@@ -181,3 +181,16 @@ def test_preview_returns_empty_for_a_topic_without_sensor_records(spark, work):
     start = clock.monotonic()
     assert streams.preview_first_batch(spark, work, timeout_seconds=60).count() == 0
     assert clock.monotonic() - start < 45
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, work):
+    table = os.path.join(work, "topic_log.parquet")
+    os.makedirs(table)
+    write_batch(table, 1, FIRST)
+    write_batch(table, 2, SECOND)
+    out, ck = f"{work}/out", f"{work}/ck"
+    run_available(aggregates.complete_table(
+        aggregates.running_means(telemetry.decode_sensor_records(
+            topic_stream(spark, work, topic="sensor_ingestion"))), out, ck))
+    got = {r.sensor_id: r.avg_modality for r in aggregates.latest_result(spark, out).collect()}
+    assert got == {"1": 300.0, "6": -600.0, "5": 7.0}
