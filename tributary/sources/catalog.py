@@ -38,9 +38,17 @@ def drive_csv_table(spark: SparkSession, location: str, database: str = "drive_s
 
 
 def text_table(spark: SparkSession, location: str, database: str = "corpus",
-               name: str = "lines") -> DataFrame:
-    """A folder of text files as a table of LF-terminated lines with each line's file path."""
-    register_table(spark, database, name, "text", location, None,
-                   {"lineSep": "\n", "recursiveFileLookup": "true"})
-    return spark.table(f"{database}.{name}").selectExpr("value AS line",
-                                                        "_metadata.file_path AS path")
+               name: str = "lines", partition: str = "file") -> DataFrame:
+    """A folder of text files laid out as ``<partition>=<value>/`` subfolders, as a table of
+    LF-terminated lines with their file path and folder value.
+
+    The folder value is a partition column, so a filter on it lists and reads
+    only the matching folder.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} (value STRING, {partition} STRING) "
+              f"USING text OPTIONS ('lineSep' '\\n') PARTITIONED BY ({partition}) "
+              f"LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
+    return spark.table(f"{database}.{name}").selectExpr(
+        "value AS line", "_metadata.file_path AS path", partition)
