@@ -18,6 +18,7 @@ CASES = [
     (telemetry.filter_sensor_field, telemetry_sql.FILTER_SENSOR_FIELD),
     (telemetry.sensor_gap_report, telemetry_sql.SENSOR_GAP_REPORT),
     (reports.model_failure_rates, reports_sql.MODEL_FAILURE_RATES),
+    (reports.drive_daily_failures, reports_sql.DRIVE_DAILY_FAILURES),
     (reports.log_end_offsets, telemetry_sql.LOG_END_OFFSETS),
     (reports.consumer_lag, telemetry_sql.CONSUMER_LAG),
     (reports.fleet_capacity, reports_sql.FLEET_CAPACITY),

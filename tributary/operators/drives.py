@@ -69,3 +69,18 @@ def model_failure_rates(drives: DataFrame) -> DataFrame:
                  F.count_if("failed").alias("failures"))
             .withColumn("annualized_failure_rate",
                         F.col("failures") * F.lit(365.0) / F.col("drive_days")))
+
+
+def daily_failures(drives: DataFrame) -> DataFrame:
+    """Per day and data center: drives reporting and drives failing, each drive-day once.
+
+    Rows repeated because a daily file was loaded twice collapse on
+    (date, serial number) before counting; a null data center is its own group.
+    """
+    days = (drives.groupBy("date", "serial_number")
+            .agg(F.first("datacenter", ignorenulls=True).alias("datacenter"),
+                 F.max(F.col("failure") == F.lit("1")).alias("failed")))
+    return (days.groupBy("date", "datacenter")
+            .agg(F.count(F.lit(1)).alias("drives"),
+                 F.count_if("failed").alias("failures"))
+            .withColumn("failure_rate", F.col("failures") / F.col("drives")))

@@ -36,6 +36,11 @@ def model_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return drives.model_failure_rates(read_table(spark, folder, "drive_days"))
 
 
+def drive_daily_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Drives reporting and failing per day and data center, to watch failure trends."""
+    return drives.daily_failures(read_table(spark, folder, "drive_days"))
+
+
 def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """An unordered preview: ``limit`` stops reading once ``n`` rows are found."""
     return read_table(spark, folder, "drive_days").limit(n)

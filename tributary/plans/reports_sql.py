@@ -156,3 +156,12 @@ SELECT model, count(*) AS drive_days, count(DISTINCT serial_number) AS drives,
        count(*) FILTER (WHERE failed) * 365.0 / count(*) AS annualized_failure_rate
 FROM d GROUP BY model
 """
+
+DRIVE_DAILY_FAILURES = """
+WITH d AS (SELECT date, serial_number, first(datacenter ORDER BY datacenter NULLS LAST) AS datacenter,
+                  bool_or(failure = '1') AS failed
+           FROM drive_days GROUP BY date, serial_number)
+SELECT date, datacenter, count(*) AS drives, count(*) FILTER (WHERE failed) AS failures,
+       count(*) FILTER (WHERE failed) / count(*) AS failure_rate
+FROM d GROUP BY date, datacenter
+"""
