@@ -17,6 +17,7 @@ CASES = [
     (telemetry.late_record_counts, telemetry_sql.LATE_RECORD_COUNTS),
     (telemetry.filter_sensor_field, telemetry_sql.FILTER_SENSOR_FIELD),
     (telemetry.sensor_gap_report, telemetry_sql.SENSOR_GAP_REPORT),
+    (telemetry.sensor_unit_report, telemetry_sql.SENSOR_UNIT_REPORT),
     (reports.model_failure_rates, reports_sql.MODEL_FAILURE_RATES),
     (reports.drive_daily_failures, reports_sql.DRIVE_DAILY_FAILURES),
     (reports.log_end_offsets, telemetry_sql.LOG_END_OFFSETS),

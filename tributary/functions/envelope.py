@@ -91,3 +91,15 @@ def utc_date(epoch_seconds: Column) -> Column:
 def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """A timestamp rendered as UTC wall-clock text, whatever the session time zone."""
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz")), pattern)
+
+
+# Power units a reading may carry and their factor to megawatts.
+UNIT_TO_MW = {"W": 1e-6, "kW": 1e-3, "MW": 1.0, "GW": 1e3}
+
+
+def in_megawatts(modality: Column, unit: Column) -> Column:
+    """The reading converted to MW for a known power unit (exact text), else null."""
+    factor = F.lit(None).cast("double")
+    for name, scale in UNIT_TO_MW.items():
+        factor = F.when(unit == F.lit(name), F.lit(scale)).otherwise(factor)
+    return modality * factor

@@ -193,3 +193,17 @@ def reading_gaps(decoded: DataFrame) -> DataFrame:
 
 def telemetry_time(seconds: str):
     return F.timestamp_micros((F.col(seconds) * 1_000_000).cast("long"))
+
+
+def unit_report(decoded: DataFrame) -> DataFrame:
+    """Per sensor and unit: readings, mean reading as given and mean converted to MW.
+
+    Shows how much readings in other units would shift a sensor's mean if they
+    were taken as MW; a unit that is not a known power unit converts to null.
+    """
+    rows = decoded.where(F.col("is_object") & F.col("sensor_id").isNotNull()
+                         & F.col("unit").isNotNull())
+    return (rows.groupBy("sensor_id", "unit")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.avg("modality").alias("avg_modality"),
+                 F.avg(env.in_megawatts(F.col("modality"), F.col("unit"))).alias("avg_megawatts")))

@@ -116,3 +116,8 @@ def sensor_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     session.checkpoint_root(spark)
     return telemetry.reading_gaps(decoded_records(spark, folder))
+
+
+def sensor_unit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per sensor and unit, with means as given and converted to MW."""
+    return telemetry.unit_report(decoded_records(spark, folder))

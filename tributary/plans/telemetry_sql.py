@@ -125,3 +125,11 @@ SELECT sensor_id, count(*) AS readings,
        max(gap) AS max_gap_seconds
 FROM t GROUP BY sensor_id
 """
+
+SENSOR_UNIT_REPORT = f"""
+WITH r AS ({SENSOR_RECORDS})
+SELECT sensor_id, unit, count(*) AS readings, avg(modality) AS avg_modality,
+       avg(modality * CASE unit WHEN 'W' THEN 1e-6 WHEN 'kW' THEN 1e-3 WHEN 'MW' THEN 1.0
+                                WHEN 'GW' THEN 1e3 END) AS avg_megawatts
+FROM r WHERE is_object AND sensor_id IS NOT NULL AND unit IS NOT NULL GROUP BY ALL
+"""
