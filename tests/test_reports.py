@@ -22,6 +22,7 @@ CASES = [
     (reports.drive_daily_failures, reports_sql.DRIVE_DAILY_FAILURES),
     (reports.log_end_offsets, telemetry_sql.LOG_END_OFFSETS),
     (reports.consumer_lag, telemetry_sql.CONSUMER_LAG),
+    (reports.redelivery_report, telemetry_sql.REDELIVERY_REPORT),
     (reports.fleet_capacity, reports_sql.FLEET_CAPACITY),
     (reports.model_totals, reports_sql.MODEL_TOTALS),
     (reports.experiment_analysis, reports_sql.EXPERIMENT_ANALYSIS),

@@ -32,3 +32,20 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     behind = F.greatest(F.col("end_offset") - F.coalesce(F.col("next_offset"), F.lit(0)), F.lit(0))
     return (per_partition.groupBy("consumer_group", "topic")
             .agg(F.coalesce(F.sum(behind), F.lit(0)).cast("long").alias("lag")))
+
+
+def redelivery_report(log: DataFrame) -> DataFrame:
+    """Per topic partition: messages with a value, distinct (key, value) messages, and
+    redeliveries -- copies of an earlier message at a later offset.
+
+    Grouping on the full (key, value) pair spreads a hot key over its many
+    distinct values, and a map-side partial count keeps copies from being
+    shuffled one by one.
+    """
+    copies = (log.where(F.col("value").isNotNull())
+              .groupBy("topic", "partition", "key", "value")
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    return (copies.groupBy("topic", "partition")
+            .agg(F.sum("_copies").alias("records"),
+                 F.count(F.lit(1)).alias("distinct_messages"),
+                 F.sum(F.col("_copies") - 1).alias("redelivered")))

@@ -196,6 +196,11 @@ def log_end_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return topics.log_end_offsets(read_table(spark, folder, "topic_log"))
 
 
+def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages delivered again with the same key and value, per topic partition."""
+    return topics.redelivery_report(read_table(spark, folder, "topic_log"))
+
+
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Records each consumer group still has to read, per topic."""
     return topics.consumer_lag(read_table(spark, folder, "topic_log"),

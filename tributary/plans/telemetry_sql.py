@@ -133,3 +133,11 @@ SELECT sensor_id, unit, count(*) AS readings, avg(modality) AS avg_modality,
                                 WHEN 'GW' THEN 1e3 END) AS avg_megawatts
 FROM r WHERE is_object AND sensor_id IS NOT NULL AND unit IS NOT NULL GROUP BY ALL
 """
+
+REDELIVERY_REPORT = """
+WITH c AS (SELECT topic, "partition", key, value, count(*) AS copies FROM topic_log
+           WHERE value IS NOT NULL GROUP BY ALL)
+SELECT topic, "partition", CAST(sum(copies) AS BIGINT) AS records, count(*) AS distinct_messages,
+       CAST(sum(copies - 1) AS BIGINT) AS redelivered
+FROM c GROUP BY ALL
+"""
