@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.joins import broadcast_if_small
+from tributary.session import checkpoint_root
 
 VIEW_SCHEMA = "type string, entityUrn string, section string, actorUrn string, timestamp long"
 USAGE_TOPIC = "usage_events"
@@ -97,6 +98,7 @@ def transitive_upstreams(edges: DataFrame, node: Sequence[str], upstream: Sequen
     of looping, and a node is never its own upstream. Each round's new pairs
     are checkpointed once, so every round plans over stored inputs only.
     """
+    checkpoint_root(edges.sparkSession)
     node, upstream = list(node), list(upstream)
     key = node + upstream
     first = edges.select(*key).distinct().where(~_same(node, upstream)).withColumn("depth", F.lit(1))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.session import checkpoint_root
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -30,6 +32,7 @@ def prefix_offsets(df: DataFrame, order: Sequence[str | Column], weight: Column
     partition ids stay fixed even when a lost executor forces recomputation.
     """
     n = _partitions(df, partitions)
+    checkpoint_root(df.sparkSession)
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     ranged = (df.withColumn("_w", w)
               .repartitionByRange(n, *order)
@@ -73,6 +76,7 @@ def max_gaps(df: DataFrame, group: str, value: str, partitions: int | None = Non
     table with one row per (range, group) present in it.
     """
     n = _partitions(df, partitions)
+    checkpoint_root(df.sparkSession)
     ranged = (df.select(group, value).where(F.col(value).isNotNull())
               .repartitionByRange(n, F.col(group), F.col(value))
               .withColumn("_range", F.spark_partition_id())
