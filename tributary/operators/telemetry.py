@@ -115,7 +115,7 @@ def aspect_means(decoded: DataFrame) -> DataFrame:
 
 
 def event_time(created_at: str = "created_at"):
-    """Epoch seconds as a UTC timestamp, keeping microseconds."""
+    """Epoch seconds (a column name) as a timestamp, keeping microseconds."""
     return F.timestamp_micros((F.col(created_at) * 1_000_000).cast("long"))
 
 
@@ -186,15 +186,11 @@ def reading_gaps(decoded: DataFrame) -> DataFrame:
     longest silence between consecutive readings in seconds, to spot sensors that stopped."""
     gaps = max_gaps(decoded.where(F.col("is_object")), "sensor_id", "created_at")
     return gaps.select("sensor_id", "readings",
-                       telemetry_time("first_value").alias("first_created"),
-                       telemetry_time("last_value").alias("last_created"),
+                       event_time("first_value").alias("first_created"),
+                       event_time("last_value").alias("last_created"),
                        F.col("max_gap").alias("max_gap_seconds"))
 
 
-def telemetry_time(seconds: str):
-    return F.timestamp_micros((F.col(seconds) * 1_000_000).cast("long"))
-
-
 def unit_report(decoded: DataFrame) -> DataFrame:
     """Per sensor and unit: readings, mean reading as given and mean converted to MW.
 
