@@ -78,3 +78,30 @@ def test_register_external_table(spark, tmp_path):
     listed = catalog.register_table(spark, "scratch_db", "texts", "text", root)
     assert "texts" in [r.tableName for r in listed.collect()]
     assert sorted(r.value for r in spark.table("scratch_db.texts").collect()) == ["one", "two"]
+
+
+def test_topic_message_shape(spark):
+    from tributary.sinks.topics import as_messages
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    out = as_messages(df, F.col("v"), F.col("k"))
+    assert out.columns == ["key", "value"] and tuple(out.first()) == ("1", "a")
+
+
+def test_reconcile_counts(spark):
+    from tributary.operators.telemetry import reconcile_counts
+    a = spark.createDataFrame([(1,), (1,), (2,)], "x int")
+    b = spark.createDataFrame([(9,), (9,), (9,)], "y int")
+    row = reconcile_counts(a, b).first()
+    assert (row.log_records, row.documents, row.matched) == (3, 3, True)
+    row = reconcile_counts(a, b.limit(1)).first()
+    assert (row.log_records, row.documents, row.matched) == (3, 1, False)
+
+
+def test_key_ranges_cover_every_key_once(spark):
+    from tributary.sources.jdbc import key_ranges
+    df = spark.range(1000).withColumnRenamed("id", "k")
+    split = key_ranges(df, "k", 4)
+    parts = split.withColumn("p", F.spark_partition_id()).groupBy("p").agg(
+        F.min("k").alias("lo"), F.max("k").alias("hi"), F.count(F.lit(1)).alias("n")).orderBy("p").collect()
+    assert sum(r.n for r in parts) == 1000
+    assert all(a.hi < b.lo for a, b in zip(parts, parts[1:]))
