@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -55,8 +57,10 @@ def test_partitioned_layout_reads_back(spark, tmp_path):
     assert sorted(map(tuple, back.select("sensor", "month", "v").collect())) == \
         [("1", "09", 5), ("1", "10", 6), ("2", "09", 7)]
     pruned = back.where(F.col("month") == "09")
-    assert "PartitionFilters: [isnotnull(month" in pruned._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        pruned.explain("formatted")
+    assert "PartitionFilters: [isnotnull(month" in plan.getvalue()
 
 
 def test_csv_binds_leading_columns(spark, tmp_path):
