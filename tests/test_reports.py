@@ -26,6 +26,7 @@ CASES = [
     (reports.fleet_capacity, reports_sql.FLEET_CAPACITY),
     (reports.model_totals, reports_sql.MODEL_TOTALS),
     (reports.experiment_analysis, reports_sql.EXPERIMENT_ANALYSIS),
+    (reports.experiment_result_spread, reports_sql.EXPERIMENT_RESULT_SPREAD),
     (reports.latest_by_key, reports_sql.LATEST_BY_KEY),
     (reports.key_lookup, reports_sql.KEY_LOOKUP),
     (reports.group_members, reports_sql.GROUP_MEMBERS),

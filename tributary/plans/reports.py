@@ -54,6 +54,12 @@ def experiment_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("analysis")
 
 
+def experiment_result_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, range, mean and spread of result values per experiment and validity flag."""
+    return relational.experiment_spread(read_table(spark, folder, "results"),
+                                        read_table(spark, folder, "experiments"))
+
+
 def load_results(spark: SparkSession, results: DataFrame, table: str, location: str,
                  buckets: int | None = None) -> None:
     """Create the target table if absent and append only ids it does not hold yet.

@@ -165,3 +165,9 @@ SELECT date, datacenter, count(*) AS drives, count(*) FILTER (WHERE failed) AS f
        count(*) FILTER (WHERE failed) / count(*) AS failure_rate
 FROM d GROUP BY date, datacenter
 """
+
+EXPERIMENT_RESULT_SPREAD = """
+SELECT experiment_id, valid, count(*) AS results, min(value) AS min_value, max(value) AS max_value,
+       avg(value) AS avg_value, stddev_samp(value) AS stddev_value
+FROM results WHERE experiment_id IN (SELECT id FROM experiments) GROUP BY ALL
+"""
