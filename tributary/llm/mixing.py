@@ -22,17 +22,27 @@ PARTS = 4096
 #: Primes just above 2^32.
 PRIMES = (4294967311, 4294967357, 4294967371, 4294967377, 4294967387, 4294967389, 4294967459, 4294967477)
 _SLOTS_AT_ONCE = 4096
+NO_SOURCE = ""
+
+
+def _key(source: Column) -> Column:
+    """A source's name behind a sign, so that rows without one have a key too and joins needn't compare nulls."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(NO_SOURCE))
+
+
+def _name(key: Column) -> Column:
+    return F.when(key != NO_SOURCE, F.substr(key, F.lit(2)))
 
 
 def placed(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> tuple[DataFrame, DataFrame]:
     """Documents with their place in their source, and the words of each part of each source.
 
-    A document's key is (``source``, ``part``, ``ordinal``), which also tells
+    Sources are keyed by ``_key``. A document's key is (``source``, ``part``, ``ordinal``), which also tells
     repeated rows apart; ``first`` counts the words before it in its source.
     """
     checkpoint_root(docs.sparkSession)
     text = F.col(text_column).cast("string")
-    sized = (docs.select(F.col(id_column).alias("id"), text.alias("text"), F.col(source_column).cast("string").alias("source"))
+    sized = (docs.select(F.col(id_column).alias("id"), text.alias("text"), _key(F.col(source_column)).alias("source"))
              .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
              .withColumn("order", F.xxhash64("text", "id")).withColumn("part", F.pmod("order", F.lit(PARTS)).cast("int")))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("words")).checkpoint()
@@ -40,9 +50,8 @@ def placed(docs: DataFrame, id_column: str, text_column: str, source_column: str
     inside = Window.partitionBy("source", "part").orderBy("order", "id", "size")
     rows = (sized.withColumn("ordinal", F.row_number().over(inside))
             .withColumn("inside", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")))
-    same = rows["source"].eqNullSafe(before["source"]) & (rows["part"] == before["part"])
-    return rows.join(before, same).select(rows["source"], rows["part"], "ordinal", "id", "text", "size",
-                                          (F.col("before") + F.col("inside")).alias("first")), parts
+    return rows.join(before.hint("merge"), ["source", "part"]).select("source", "part", "ordinal", "id", "text", "size",
+                                                                     (F.col("before") + F.col("inside")).alias("first")), parts
 
 
 def source_targets(parts: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, repeats: float = 2) -> DataFrame:
@@ -58,9 +67,9 @@ def source_targets(parts: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     what those before it have left, or its limit if that is less.
     """
     sources = parts.groupBy("source").agg(F.sum("words").alias("source_size"))
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    turn = F.row_number().over(Window.orderBy(F.col("source") == NO_SOURCE, "source")) - 1
     weight = F.element_at(F.array(*map(F.lit, map(float, weights))), (turn % len(weights) + 1).cast("int"))
-    need = Window.orderBy(F.col("source_size") / F.col("weight"), F.col("source").asc_nulls_last())
+    need = Window.orderBy(F.col("source_size") / F.col("weight"), "source")
     onwards = need.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     earlier = need.rowsBetween(Window.unboundedPreceding, -1)
     limit = F.col("source_size") * F.lit(float(repeats))
@@ -112,15 +121,15 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     """
     rows, parts = placed(docs, id_column, text_column, source_column)
     slots = (drawn_slots(source_targets(parts, weights, share, repeats), block_words, shard_slots, seed)
-             .withColumnRenamed("source", "slot_source"))
+             .withColumnRenamed("block", "slot_block"))
     words = F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     cut = F.transform(words, lambda all_words: F.transform("blocks", lambda block: F.struct(
         block.alias("block"), F.array_join(F.slice(all_words, _start(block, block_words) + 1, _length(block, block_words)), " ").alias("text"))))
     pieces = (rows.where("size > 0").withColumn("blocks", _blocks(block_words))
               .select("source", "id", "first", F.explode(cut[0]).alias("piece")))
-    return (pieces.join(slots.alias("slots"), F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("piece.block") == F.col("slots.block")))
-            .select("shard", "position", "slots.block", F.greatest("first", F.col("slots.block") * block_words).alias("first_word"),
-                    "source", F.col("id").alias(id_column), "piece.text"))
+    return (pieces.withColumn("slot_block", F.col("piece.block")).join(slots.hint("merge"), ["source", "slot_block"])
+            .select("shard", "position", F.col("slot_block").alias("block"), F.greatest("first", F.col("slot_block") * block_words).alias("first_word"),
+                    _name(F.col("source")).alias("source"), F.col("id").alias(id_column), "piece.text"))
 
 
 def mix_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
@@ -136,10 +145,10 @@ def mix_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     times = drawn_slots(targets, block_words, shard_slots, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
     pieces = (rows.withColumn("block", F.explode(F.when(F.col("size") > 0, _blocks(block_words)).otherwise(F.array(F.lit(-1).cast("long")))))
               .withColumn("words", F.when(F.col("size") > 0, _length(F.col("block"), block_words)).otherwise(0)))
-    drawn = pieces.join(times, pieces["source"].eqNullSafe(times["source"]) & (pieces["block"] == times["block"]), "left")
-    taken = (drawn.groupBy(pieces["source"], "part", "ordinal", "id", "size")
+    drawn = pieces.join(times.hint("merge"), ["source", "block"], "left")
+    taken = (drawn.groupBy("source", "part", "ordinal", "id", "size")
              .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).cast("long").alias("taken")))
-    return (taken.join(targets, taken["source"].eqNullSafe(targets["source"]), "left")
+    return (taken.join(targets, "source", "left")
             .select(F.col("id").alias(id_column), "size", F.coalesce("source_size", F.lit(0)).alias("source_size"), "target", "taken"))
 
 
