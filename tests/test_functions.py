@@ -119,3 +119,15 @@ def test_utc_text_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == "2024-01-08 23:30:05"
+
+
+def test_decoding_takes_only_json_numbers_and_whole_objects(spark):
+    from tributary.functions import envelope
+    from tributary.operators.telemetry import event_time
+    # Made-up messages: a number given as text, text after an object, and a time beyond all calendars.
+    rows = spark.createDataFrame([('{"created_at": "NaN"}', 1e300), ('{"created_at": 5} junk', 1.7e18), ('{"created_at": 5}', 86400.0)],
+                                 "value string, created_at double")
+    got = rows.select(envelope.decode_envelope(rows.value)["created_at"].alias("number"), envelope.is_json_object(rows.value).alias("whole"),
+                      envelope.utc_date(rows.created_at).cast("string").alias("day"), event_time().isNull().alias("no_time")).collect()
+    assert got[0].number is None and [r.whole for r in got] == [True, False, True]
+    assert [(r.day, r.no_time) for r in got] == [(None, True), (None, True), ("1970-01-02", False)]

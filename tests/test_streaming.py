@@ -179,7 +179,7 @@ def test_preview_returns_empty_for_a_topic_without_sensor_records(spark, work):
         "offset": pa.array([0], pa.int64()), "timestamp": pa.array([now], pa.timestamp("us", tz="UTC")),
     }), os.path.join(work, "topic_log.parquet"))
     start = clock.monotonic()
-    assert streams.preview_first_batch(spark, work, timeout_seconds=60).count() == 0
+    assert streams.preview_first_batch(spark, work).count() == 0
     assert clock.monotonic() - start < 45
 
 

@@ -25,9 +25,14 @@ from pyspark.sql import functions as F
 
 ENVELOPE_SCHEMA = "payload string, correlation_id string, created_at double, schema_version int"
 PAYLOAD_SCHEMA = "sensor_id string, modality double, unit string, temporal_aspect string"
+# Text such as "NaN" is no number.
+STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
 
 SENSOR_TOPIC = "sensor_ingestion"
 
+# Times from here on, in the year 10000 and later, are taken for errors.
+MAX_SECONDS = 253402300800.0
+
 # The validation limits of a reading.
 SENSOR_IDS = ["1", "2", "3", "4", "5", "6"]
 ASPECTS = ["real_time", "edge_prediction"]
@@ -36,18 +41,19 @@ MODALITY_MAX = 600.0
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object; false for arrays, scalars and junk."""
-    return F.json_object_keys(text).isNotNull()
+    """True when ``text`` is one JSON object; false for arrays, scalars, junk, and objects with text after them."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def decode_envelope(text: Column) -> Column:
     """Struct of the envelope fields; all null when ``text`` is not a JSON object."""
-    return F.from_json(text, ENVELOPE_SCHEMA)
+    return F.from_json(text, ENVELOPE_SCHEMA, STRICT_NUMBERS)
 
 
 def decode_payload(payload_text: Column) -> Column:
     """Struct of the reading fields from the payload's JSON text."""
-    return F.from_json(payload_text, PAYLOAD_SCHEMA)
+    return F.from_json(payload_text, PAYLOAD_SCHEMA, STRICT_NUMBERS)
 
 
 def is_valid_reading(sensor_id: Column, modality: Column, unit: Column, aspect: Column) -> Column:
@@ -83,8 +89,8 @@ def encode_envelope(payload_text: Column, correlation_id: Column, created_at: Co
 
 
 def utc_date(epoch_seconds: Column) -> Column:
-    """The UTC calendar date of epoch seconds, whatever the session time zone."""
-    days = F.floor(epoch_seconds / F.lit(86400)).cast("int")
+    """The UTC calendar date of epoch seconds, whatever the session time zone; null beyond the range of dates."""
+    days = F.floor(F.when(F.abs(epoch_seconds) < MAX_SECONDS, epoch_seconds) / F.lit(86400)).cast("int")
     return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 

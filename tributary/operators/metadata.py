@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.joins import broadcast_if_small
 from tributary.session import checkpoint_root
 
 VIEW_SCHEMA = "type string, entityUrn string, section string, actorUrn string, timestamp long"
@@ -47,7 +46,6 @@ def diff_snapshots(assets: DataFrame) -> DataFrame:
     numbers = sets.select("snapshot").distinct()
     pairs = (numbers.withColumn("previous", F.lag("snapshot").over(Window.orderBy("snapshot")))
              .where(F.col("previous").isNotNull()))
-    pairs = broadcast_if_small(pairs)
     current = sets.join(pairs, "snapshot").select("snapshot", "dataset", F.lit(True).alias("now"))
     before = (sets.withColumnRenamed("snapshot", "previous").join(pairs, "previous")
               .select("snapshot", "dataset", F.lit(True).alias("then")))
@@ -106,7 +104,7 @@ def transitive_upstreams(edges: DataFrame, node: Sequence[str], upstream: Sequen
     renamed = edges.select(*[F.col(n).alias(f"_hop_{i}") for i, n in enumerate(node)],
                            *[F.col(u).alias(f"_next_{i}") for i, u in enumerate(upstream)]).distinct()
     # Declared lineage grows with the catalog, not with the data: broadcast it when small.
-    renamed = broadcast_if_small(renamed.checkpoint())
+    renamed = renamed.checkpoint()
     for depth in range(2, max_depth + 1):
         frontier = rounds[-1]
         step = frontier.join(renamed, [frontier[u] == renamed[f"_hop_{i}"]
@@ -145,7 +143,7 @@ def usage_by_domain(views: DataFrame, assets: DataFrame, domain: str = "Telemetr
     per_dataset = views.groupBy("entityUrn", "section").agg(F.count(F.lit(1)).alias("views"))
     labelled = (current_snapshot(assets).where(F.col("domain") == F.lit(domain))
                 .select(F.col("dataset").alias("entityUrn"), "entity_type"))
-    return (per_dataset.join(broadcast_if_small(labelled), "entityUrn")
+    return (per_dataset.join(labelled, "entityUrn")
             .groupBy("section", "entity_type").agg(F.sum("views").cast("long").alias("views")))
 
 
@@ -157,7 +155,7 @@ def dataset_view_counts(views: DataFrame, assets: DataFrame) -> DataFrame:
                   F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")))
     known = current_snapshot(assets).select(F.col("dataset").alias("entityUrn"),
                                             F.lit(True).alias("_known")).distinct()
-    return (stats.join(broadcast_if_small(known), "entityUrn", "left")
+    return (stats.join(known, "entityUrn", "left")
             .select(F.col("entityUrn").alias("dataset"), "views", "viewers",
                     F.timestamp_millis("_first").alias("first_view"),
                     F.timestamp_millis("_last").alias("last_view"),

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import tokens
-from tributary.operators.joins import broadcast_if_small
 from tributary.operators.text import explode_tokens
 
 
@@ -30,7 +29,7 @@ def lexicon_hits(lines: DataFrame, lexicon: DataFrame, mode: str = "whitespace",
     the count, so only lexicon words are shuffled.
     """
     lex = effective_lexicon(lexicon)
-    small = broadcast_if_small(lex)
+    small = lex
     hits = (explode_tokens(lines, mode, text).join(small, "word", "left_semi")
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
     return (lex.join(hits, "word", "left")
@@ -53,7 +52,7 @@ def score_texts(df: DataFrame, keys: Sequence[str], lexicon: DataFrame, text: st
     Only tokens that hit the lexicon survive the broadcast join, so the
     regrouping by row key shuffles few rows; rows with no hit score 0.
     """
-    lex = broadcast_if_small(effective_lexicon(lexicon))
+    lex = effective_lexicon(lexicon)
     hit_scores = (df.select(*keys, F.explode(tokens(F.col(text), mode)).alias("word"))
                   .join(lex, "word")
                   .groupBy(*keys).agg(F.sum("polarity").alias("_score")))

@@ -115,8 +115,9 @@ def aspect_means(decoded: DataFrame) -> DataFrame:
 
 
 def event_time(created_at: str = "created_at"):
-    """Epoch seconds (a column name) as a timestamp, keeping microseconds."""
-    return F.timestamp_micros((F.col(created_at) * 1_000_000).cast("long"))
+    """Epoch seconds (a column name) as a timestamp, keeping microseconds; null beyond the range of times."""
+    seconds = F.when(F.abs(F.col(created_at)) < env.MAX_SECONDS, F.col(created_at))
+    return F.timestamp_micros((seconds * 1_000_000).cast("long"))
 
 
 def daily_means(decoded: DataFrame) -> DataFrame:

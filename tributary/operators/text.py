@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import MODES, json_pair, token_count, tokens
-from tributary.operators.joins import broadcast_if_small
 from tributary.operators.ordering import dense_positions, prefix_offsets, top_rows
 
 #: Lines or pieces concatenated per task before whole texts are joined, so a
@@ -131,7 +130,7 @@ def running_within(df: DataFrame, group: str, order: Sequence[str], weight: F.Co
     """
     offsets = prefix_offsets(df, [F.col(c) for c in order], weight=weight, out="_global")
     firsts = offsets.groupBy(group).agg(F.min("_global").alias("_first"))
-    return (offsets.join(broadcast_if_small(firsts), group)
+    return (offsets.join(firsts, group)
             .withColumn(out, F.col("_global") - F.col("_first"))
             .drop("_global", "_first"))
 

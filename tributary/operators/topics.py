@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.operators.joins import broadcast_if_small
 
 
 def log_end_offsets(log: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     """
     ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     groups = commits.select("consumer_group", "topic").distinct()
-    per_partition = (groups.join(broadcast_if_small(ends), "topic", "left")
+    per_partition = (groups.join(ends, "topic", "left")
                      .join(commits, ["consumer_group", "topic", "partition"], "left"))
     behind = F.greatest(F.col("end_offset") - F.coalesce(F.col("next_offset"), F.lit(0)), F.lit(0))
     return (per_partition.groupBy("consumer_group", "topic")

@@ -9,7 +9,6 @@ the restart finds nothing new and the output stays exactly as it was.
 from __future__ import annotations
 
 import threading
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,8 +178,7 @@ def sensor_stream_routing(spark: SparkSession, folder: str) -> DataFrame:
             .select("route", "partition", "offset", "message_key", "value"))
 
 
-def preview_first_batch(spark: SparkSession, folder: str, size: str = "10 seconds",
-                        timeout_seconds: float = 120.0) -> DataFrame:
+def preview_first_batch(spark: SparkSession, folder: str, size: str = "10 seconds") -> DataFrame:
     """Show each micro-batch of the windowed means; stop after the first non-empty one."""
     session.prepare(spark)
     run = session.run_folder(spark, "preview")
@@ -197,15 +195,12 @@ def preview_first_batch(spark: SparkSession, folder: str, size: str = "10 second
     means = aggregates.windowed_means(telemetry.decode_sensor_records(_sensor_stream(spark, folder)),
                                       size)
     query = (means.writeStream.outputMode("complete").foreachBatch(show)
-             .option("checkpointLocation", f"{run}/checkpoint").trigger(processingTime="1 second")
+             .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True)
              .start())
-    deadline = time.monotonic() + timeout_seconds
-    while not seen.is_set() and time.monotonic() < deadline and query.isActive:
-        seen.wait(0.5)
-        progress = query.lastProgress
-        if progress is not None and not query.status["isDataAvailable"] and \
-                not query.status["isTriggerActive"] and progress["numInputRows"] == 0:
-            break  # the input is drained and no batch had rows
+    while query.isActive and not seen.wait(0.5):
+        pass  # however long the first batch takes; the query ends with its input
+    if not seen.is_set() and query.exception() is not None:
+        raise query.exception()
     query.stop()
     if not seen.is_set():
         return spark.createDataFrame([], means.schema)
