@@ -130,13 +130,13 @@ def test_lake_averages_equal_archive_averages_of_placed_records(spark, folder, s
     assert got == want
 
 
-def test_catalog_diff_keeps_state_between_runs(spark, folder, tmp_path):
+def test_catalog_diff_keeps_state_between_runs(spark, tmp_path):
     from tributary.plans import reports
-    state = str(tmp_path / "state")
-    first = {r.dataset: r.status for r in reports.diff_with_state(spark, folder, state).collect()}
-    assert set(first.values()) == {"added"}
-    second = {r.dataset: r.status for r in reports.diff_with_state(spark, folder, state).collect()}
-    assert second == {d: "kept" for d in first}
+    runs = [["a", "b"], ["b", "c", "c"], ["b", "c"]]
+    got = [{r.dataset: r.status for r in
+            reports.diff_with_state(spark.createDataFrame([(d,) for d in run], "dataset string"), str(tmp_path / "state")).collect()}
+           for run in runs]
+    assert got == [{"a": "added", "b": "added"}, {"a": "removed", "b": "kept", "c": "added"}, {"b": "kept", "c": "kept"}]
 
 
 def test_preview_shows_the_first_non_empty_batch(spark, folder):

@@ -100,18 +100,19 @@ def test_encode_envelopes_round_trip(spark, folder):
 
 def test_table_import_every_id_once(spark, folder):
     rows = reports.table_import(spark, folder, splits=3).collect()
-    ids = [r.id for r in rows]
-    assert sorted(ids) == sorted(r["id"] for r in table_rows(folder, "experiments"))
-    assert all(len(r.created_date) == 19 for r in rows)
+    assert sorted((r.id, r.created_date) for r in rows) == sorted(
+        (r["id"], r["created_date"].strftime("%Y-%m-%d %H:%M:%S")) for r in table_rows(folder, "experiments"))
 
 
 def test_results_table_load_is_rerunnable(spark, folder):
     rows = reports.results_table_load(spark, folder).collect()
-    assert sorted(r.id for r in rows) == sorted(r["id"] for r in table_rows(folder, "results"))
+    key = lambda r: r["id"]
+    assert sorted((r.asDict() for r in rows), key=key) == sorted(table_rows(folder, "results"), key=key)
 
 
 def test_profile_tables(spark, folder):
     got = {r.dataset: (r.row_count, r.column_count) for r in reports.profile_tables(spark, folder).collect()}
+    assert {"topic_log", "drive_days", "results"} <= got.keys()
     for name, (rows, cols) in got.items():
         table = table_rows(folder, name)
         assert rows == len(table)

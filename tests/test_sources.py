@@ -101,6 +101,13 @@ def test_reconcile_counts(spark):
     assert (row.log_records, row.documents, row.matched) == (3, 1, False)
 
 
+def test_gigabytes_round_down_exactly(spark):
+    from tributary.functions.units import capacity_gigabytes
+    given = [9007199999999999999, -1, -10 ** 9, 0, -2 ** 63, None]
+    got = spark.createDataFrame([(b,) for b in given], "b bigint").select(capacity_gigabytes(F.col("b")).alias("gb")).collect()
+    assert [r.gb for r in got] == [None if b is None else b // 10 ** 9 for b in given]
+
+
 def test_key_ranges_cover_every_key_once(spark):
     from tributary.sources.jdbc import key_ranges
     df = spark.range(1000).withColumnRenamed("id", "k")

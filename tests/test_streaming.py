@@ -113,19 +113,57 @@ def test_lake_quarantines_unplaceable_records(spark, work):
     os.makedirs(inbox)
     for n, batch in enumerate([FIRST, SECOND], start=1):
         write_batch(inbox, n, batch)
-        run_available(stream_telemetry.lake_archive(_stream(spark, inbox), f"{work}/lake",
-                                                    f"{work}/ck/lake"))
-        run_available(stream_telemetry.lake_quarantine(_stream(spark, inbox), f"{work}/q",
-                                                       f"{work}/ck/q"))
+        run_available(stream_telemetry.lake_archive(_stream(spark, inbox), f"{work}/lake", f"{work}/ck"))
     lake = stream_telemetry.read_lake(spark, f"{work}/lake").collect()
     assert sorted((r.partition, r.offset, r.sensor_id, r.year, r.month, r.day) for r in lake) == [
         (0, 0, "1", "2024", "01", "01"), (0, 1, "1", "2024", "01", "01"),
         (0, 2, "1", "2024", "01", "01"), (1, 0, "6", "2024", "01", "01"),
         (1, 3, "5", "2024", "01", "01")]
-    quarantined = spark.read.parquet(f"{work}/q").collect()
+    quarantined = stream_telemetry.read_lake_quarantine(spark, f"{work}/lake").collect()
     assert sorted((r.partition, r.offset) for r in quarantined) == [(1, 1), (1, 2)]
 
 
+def test_lake_keeps_empty_keys_and_groups_files(spark, work):
+    inbox = f"{work}/in"
+    os.makedirs(inbox)
+    payload = json.dumps({"sensor_id": 1, "modality": 5, "unit": "MW", "temporal_aspect": ""})
+    far = json.dumps({"payload": payload, "created_at": 1e300})
+    near = json.dumps({"payload": payload, "created_at": T0})
+    write_batch(inbox, 1, [(0, n, "1", near) for n in range(40)] + [(0, 40, "1", far)])
+    stream = _stream(spark, inbox).repartition(8)
+    run_available(stream_telemetry.lake_archive(stream, f"{work}/lake", f"{work}/ck"))
+    lake = stream_telemetry.read_lake(spark, f"{work}/lake")
+    assert {(r.sensor_id, r.temporal_aspect) for r in lake.collect()} == {("1", "")} and lake.count() == 40
+    assert len(lake.inputFiles()) == 2  # one for the readings, one for the quarantine
+    assert [r.offset for r in stream_telemetry.read_lake_quarantine(spark, f"{work}/lake").collect()] == [40]
+
+
+def test_jobs_over_a_topic_without_sensor_records(spark, work):
+    from tributary.plans import streams
+    from tributary.plans import telemetry as plans
+    now = datetime.now(timezone.utc)
+    pq.write_table(pa.table({"key": pa.array([b"k"]), "value": pa.array([b"{}"]), "topic": ["other"],
+                             "partition": pa.array([0], pa.int32()), "offset": pa.array([0], pa.int64()),
+                             "timestamp": pa.array([now], pa.timestamp("us", "UTC"))}), f"{work}/topic_log.parquet")
+    for job in (plans.sensor_averages, plans.validate_readings, streams.sensor_topic_archive, streams.sensor_documents_sink,
+                streams.sensor_stream_routing, streams.text_event_landing, streams.sensor_lake_archive):
+        assert job(spark, work).collect() == [], job.__name__
+    row = streams.sink_count_reconciliation(spark, work).first()
+    assert (row.log_records, row.documents, row.matched) == (0, 0, True)
+
+
+def test_events_need_headers_and_a_text_body(spark):
+    from tributary.streaming.text import event_rows, unpack_events
+    good = '[{"headers": {"n": 1, "s": "x"}, "body": ""}, {"headers": {}, "body": "b"}]'
+    bad = ['[{"body": "b"}]', '[{"headers": {}}]', '[{"headers": "h", "body": "b"}]', '[{"headers": {}, "body": 5}]',
+           good + " more", '{"headers": {}, "body": "b"}', "", None, '[{"headers": {}, "body": "b"}, 3]']
+    rows = spark.createDataFrame([(0, n, v) for n, v in enumerate([good, *bad])], "partition int, offset bigint, value string")
+    unpacked = unpack_events(rows)
+    assert [r.offset for r in unpacked.where("kind = 'event'").collect()] == [0]
+    assert [(r.event_no, r.headers, r.body) for r in event_rows(unpacked).orderBy("event_no").collect()] == [
+        (1, {"n": "1", "s": "x"}, ""), (2, {}, "b")]
+
+
 def test_document_sink_rerun_adds_nothing(spark, work):
     inbox = f"{work}/in"
     os.makedirs(inbox)

@@ -40,10 +40,14 @@ MODALITY_MIN = -600.0
 MODALITY_MAX = 600.0
 
 
+def is_one_value(text: Column) -> Column:
+    """True when nothing follows the first JSON value in ``text``; JSON functions ignore what does."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object; false for arrays, scalars, junk, and objects with text after them."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
+    return F.json_object_keys(text).isNotNull() & is_one_value(text)
 
 
 def decode_envelope(text: Column) -> Column:

@@ -13,4 +13,5 @@ def capacity_bytes(text: Column) -> Column:
 
 def capacity_gigabytes(bytes_: Column) -> Column:
     """Whole decimal gigabytes, rounded down (so -1 byte gives -1)."""
-    return F.floor(bytes_ / F.lit(10 ** 9)).cast("long")
+    below_zero = (bytes_ < 0) & (bytes_ % F.lit(10 ** 9) != 0)
+    return F.call_function("div", bytes_, F.lit(10 ** 9)) - F.when(below_zero, 1).otherwise(0)

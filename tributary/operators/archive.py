@@ -41,17 +41,17 @@ def archive_lines(log: DataFrame) -> DataFrame:
 def read_archive(spark: SparkSession, root: str, value_as_text: bool = False) -> DataFrame:
     """Landed records with a declared schema: envelope struct, or the value as JSON text."""
     value_type = "string" if value_as_text else _ENVELOPE_STRUCT
-    df = (spark.read.schema(f"offset long, message_key string, value {value_type}")
+    df = (spark.read.schema(f"offset long, message_key string, value {value_type}, kind string, partition int")
           .json(root)
           .where(F.col("kind") == RECORD))
-    return df.select(F.col("partition").cast("int").alias("partition"), "offset", "message_key",
+    return df.select("partition", "offset", "message_key",
                      "value")
 
 
 def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Landed messages whose value was not a JSON object."""
-    df = (spark.read.schema("offset long, message_key string, raw_value string")
+    df = (spark.read.schema("offset long, message_key string, raw_value string, kind string, partition int")
           .json(root)
           .where(F.col("kind") == DEAD_LETTER))
-    return df.select(F.col("partition").cast("int").alias("partition"), "offset", "message_key",
+    return df.select("partition", "offset", "message_key",
                      "raw_value")

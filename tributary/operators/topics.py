@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def log_end_offsets(log: DataFrame) -> DataFrame:
     """Rows, first offset, end offset (last + 1) and time range of every topic partition."""
     return (log.groupBy("topic", "partition")
@@ -37,12 +36,12 @@ def redelivery_report(log: DataFrame) -> DataFrame:
     """Per topic partition: messages with a value, distinct (key, value) messages, and
     redeliveries -- copies of an earlier message at a later offset.
 
-    Grouping on the full (key, value) pair spreads a hot key over its many
-    distinct values, and a map-side partial count keeps copies from being
-    shuffled one by one.
+    Grouping on key and value spreads a hot key over its many distinct values,
+    and a map-side partial count keeps copies from being shuffled one by one.
+    Only a digest of each value is shuffled.
     """
     copies = (log.where(F.col("value").isNotNull())
-              .groupBy("topic", "partition", "key", "value")
+              .groupBy("topic", "partition", "key", F.sha2("value", 256).alias("_value"))
               .agg(F.count(F.lit(1)).alias("_copies")))
     return (copies.groupBy("topic", "partition")
             .agg(F.sum("_copies").alias("records"),

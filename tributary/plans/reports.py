@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def load_results(spark: SparkSession, results: DataFrame, table: str, location:
               f"valid BOOLEAN) USING parquet CLUSTERED BY (id) INTO {n} BUCKETS LOCATION '{location}'")
     fresh = results.select("id", "experiment_id", "value", "valid").join(
         spark.table(table).select("id"), "id", "left_anti")
-    fresh.write.insertInto(table)
+    fresh.repartition(n, "id").write.insertInto(table)
 
 
 def results_table_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,25 +149,38 @@ def profile_tables(spark: SparkSession, folder: str, tables: Sequence[str] = TAB
 
 
 def diff_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Datasets added, removed or kept between consecutive catalog snapshots."""
-    return metadata.diff_snapshots(read_table(spark, folder, "assets"))
+    """Datasets added, removed or kept between consecutive catalog snapshots.
+
+    Takes the snapshots in turn as ingestion runs, each compared with the state that the run before it kept.
+    """
+    state = f"{session.run_folder(spark, 'catalog')}/state"
+    assets = read_table(spark, folder, "assets")
+    # One number per ingestion run, however many datasets there are.
+    numbers = [row.snapshot for row in assets.where("snapshot IS NOT NULL").select("snapshot").distinct().orderBy("snapshot").collect()]
+    diffs = [diff_with_state(assets.where(F.col("snapshot") == n), state).select(F.lit(n).cast("long").alias("snapshot"), "dataset", "status")
+             for n in numbers]
+    return reduce(DataFrame.union, diffs[1:]) if diffs[1:] else spark.createDataFrame([], "snapshot bigint, dataset string, status string")
 
 
-def diff_with_state(spark: SparkSession, folder: str, state: str) -> DataFrame:
-    """One ingestion run: diff the newest snapshot against the dataset list the previous run
-    kept in ``state``, then keep this run's list there for the next run."""
-    current = metadata.current_snapshot(read_table(spark, folder, "assets")).select("dataset").distinct()
-    run = session.run_folder(spark, "catalog_state")
+def diff_with_state(snapshot: DataFrame, state: str) -> DataFrame:
+    """One ingestion run: compare a snapshot's datasets with the list that the previous run
+    kept in ``state``, then keep this run's list there for the next one.
+
+    Each run's list has its own folder, so a run that stops halfway leaves the last state as it was.
+    """
+    spark = snapshot.sparkSession
+    current = snapshot.select("dataset").distinct()
     try:
-        previous = spark.read.parquet(state)
+        kept = spark.read.schema("dataset string, run int").parquet(state)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        previous = spark.createDataFrame([], "dataset string")
-    diff = metadata.diff_against(previous, current)
-    diff.write.parquet(f"{run}/diff")
-    current.write.mode("overwrite").parquet(state)
-    return spark.read.parquet(f"{run}/diff")
+        kept = spark.createDataFrame([], "dataset string, run int")
+    last = kept.agg(F.max("run")).first()[0] or 0
+    target = f"{session.run_folder(spark, 'catalog_diff')}/diff"
+    metadata.diff_against(kept.where(F.col("run") == last), current).write.parquet(target)
+    current.write.parquet(f"{state}/run={last + 1}")
+    return spark.read.parquet(target)
 
 
 def lineage_upstreams(spark: SparkSession, folder: str, max_depth: int = 10) -> DataFrame:

@@ -47,12 +47,7 @@ def sensor_topic_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_lake(spark: SparkSession, folder: str, run: str) -> str:
     """Land the sensor topic in the Avro lake (and its quarantine); returns the lake folder."""
-    for _ in range(2):
-        run_available(stream_telemetry.lake_archive(_sensor_stream(spark, folder), f"{run}/lake",
-                                                    f"{run}/checkpoints/lake"))
-        run_available(stream_telemetry.lake_quarantine(_sensor_stream(spark, folder),
-                                                       f"{run}/quarantine",
-                                                       f"{run}/checkpoints/quarantine"))
+    _twice(lambda: stream_telemetry.lake_archive(_sensor_stream(spark, folder), f"{run}/lake", f"{run}/checkpoint"))
     return f"{run}/lake"
 
 
@@ -69,9 +64,8 @@ def lake_slice(spark: SparkSession, lake: str, aspect: str = "real_time",
                first_day: str = "2024-03-05", last_day: str = "2024-03-06") -> DataFrame:
     """Mean reading per sensor for one aspect and day range, scanning only matching folders."""
     day = F.concat_ws("-", "year", "month", "day")
-    rows = (stream_telemetry.read_lake(spark, lake)
-            .where((F.col("temporal_aspect") == F.lit(aspect))
-                   & day.between(F.lit(first_day), F.lit(last_day))))
+    rows = stream_telemetry.read_lake(spark, lake, (F.col("temporal_aspect") == F.lit(aspect))
+                                      & day.between(F.lit(first_day), F.lit(last_day)))
     readings = _lake_readings(rows)
     return (readings.groupBy("sensor_id")
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("modality").alias("avg_modality")))
@@ -112,14 +106,14 @@ def sensor_stream_decode(spark: SparkSession, folder: str) -> DataFrame:
 def _documents(spark: SparkSession, folder: str, run: str) -> DataFrame:
     _twice(lambda: stream_telemetry.documents_sink(_sensor_stream(spark, folder), f"{run}/collection",
                                                    f"{run}/dead_letters", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/collection")
+    return spark.read.schema(stream_telemetry.DOCUMENT_SCHEMA).parquet(f"{run}/collection")
 
 
 def sensor_documents_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor record as a document with a stable id; a rerun adds nothing."""
     session.prepare(spark)
     docs = _documents(spark, folder, session.run_folder(spark, "documents"))
-    return docs.select("_id", F.col("partition").cast("int"), "offset", "payload", "correlation_id",
+    return docs.select("_id", "partition", "offset", "payload", "correlation_id",
                        "created_at", "schema_version")
 
 
@@ -173,7 +167,7 @@ def sensor_stream_routing(spark: SparkSession, folder: str) -> DataFrame:
     run = session.run_folder(spark, "routes")
     run_available(stream_telemetry.route_stream(_sensor_stream(spark, folder), f"{run}/routes",
                                                 f"{run}/checkpoint"))
-    return (spark.read.schema("partition int, offset bigint, message_key string, value string")
+    return (spark.read.schema("partition int, offset bigint, message_key string, value string, route string")
             .json(f"{run}/routes")
             .select("route", "partition", "offset", "message_key", "value"))
 
@@ -251,7 +245,7 @@ def text_event_landing(spark: SparkSession, folder: str) -> DataFrame:
                                                 f"{run}/checkpoints"):
             run_available(writer)
     landed = (spark.read.schema("partition int, offset bigint, event_no int, "
-                                "headers map<string,string>, body string")
+                                "headers map<string,string>, body string, kind string")
               .json(f"{run}/landed"))
     return landed.where(F.col("kind") == "event").drop("kind")
 

@@ -67,7 +67,7 @@ def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
                       F.when(bad, F.col("message_key")).alias("message_key"),
                       F.when(bad, F.col("value_text")).alias("value"))
      .write.mode("overwrite").partitionBy("quarantined").parquet(target))
-    return spark.read.parquet(target).select("partition", "offset", "violations")
+    return spark.read.schema("partition int, offset bigint, violations array<string>").parquet(target).select("partition", "offset", "violations")
 
 
 def violation_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,5 +27,15 @@ def read_table_ranges(spark: SparkSession, url: str, table: str, column: str, sp
 
 
 def key_ranges(df: DataFrame, column: str, splits: int) -> DataFrame:
-    """The same split for a table already readable by Spark: ``splits`` sorted key ranges."""
-    return df.repartitionByRange(splits, F.col(column))
+    """The same split for a table already readable by Spark: one filtered read per range of an integer key.
+
+    Each filter reaches the scan, and nothing is shuffled. Null keys come with the first range.
+    """
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return df
+    bounds = sorted({low + (high - low + 1) * k // splits for k in range(1, splits)} - {low})
+    key = F.col(column)
+    conditions = [key >= a if b is None else (key >= a) & (key < b) for a, b in zip(bounds, [*bounds[1:], None])]
+    first = key.isNull() | (key < bounds[0]) if bounds else F.lit(True)
+    return reduce(DataFrame.union, [df.where(condition) for condition in [first, *conditions]])

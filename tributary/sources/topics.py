@@ -9,7 +9,7 @@ read from files (:func:`topic_stream`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -26,6 +26,19 @@ TOPIC_SCHEMA = StructType([
 ])
 
 
+#: Offsets of a topic partition that file sinks write together.
+OFFSETS_PER_FILE = 1_000_000
+
+
+def offset_block() -> Column:
+    """The run of offsets a record lies in.
+
+    Rows shuffled by it and their folder before a file sink make files by the
+    amount of data, not by the number of tasks, and no folder is one task's work.
+    """
+    return F.floor(F.col("offset") / F.lit(OFFSETS_PER_FILE))
+
+
 def topic_batch(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
     """The landed log as a batch DataFrame, optionally one topic only."""
     df = spark.read.parquet(path)

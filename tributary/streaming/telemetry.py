@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tributary.functions import envelope as env
 from tributary.operators import archive, telemetry
 from tributary.sources.formats import avro_format
+from tributary.sources.topics import offset_block
 
 LAKE_KEYS = ["sensor_id", "temporal_aspect", "year", "month", "day"]
-LAKE_COLUMNS = ["partition", "offset", "payload", "correlation_id", "created_at", "schema_version",
-                *LAKE_KEYS]
-LAKE_SCHEMA = ("partition int, offset bigint, payload string, correlation_id string, "
-               "created_at double, schema_version int, sensor_id string, temporal_aspect string, "
-               "year string, month string, day string")
+LAKE_SCHEMA = ("partition int, offset bigint, payload string, correlation_id string, created_at double, "
+               "schema_version int, sensor string, aspect string, message_key string, value string, kind string, "
+               "sensor_id string, temporal_aspect string, year string, month string, day string")
+DOCUMENT_SCHEMA = ("_id string, offset bigint, payload string, correlation_id string, created_at double, "
+                   "schema_version int, partition int")
 
 
 def topic_archive(stream: DataFrame, root: str, checkpoint: str,
                   max_records_per_file: int | None = None) -> DataStreamWriter:
     """Land every message as a JSON line per topic partition, dead letters beside them."""
-    writer = (archive.archive_lines(stream).writeStream.format("text")
+    grouped = stream.repartition("partition", offset_block())
+    writer = (archive.archive_lines(grouped).writeStream.format("text")
               .partitionBy("kind", "partition").option("lineSep", "\n")
               .option("path", root).option("checkpointLocation", checkpoint))
     if max_records_per_file:
@@ -30,42 +32,54 @@ def topic_archive(stream: DataFrame, root: str, checkpoint: str,
 
 
 def lake_rows(decoded: DataFrame) -> DataFrame:
-    """Placeable records with their lake folder keys (UTC date of ``created_at``)."""
-    placed = decoded.where(F.col("sensor_id").isNotNull() & F.col("temporal_aspect").isNotNull()
-                           & F.col("created_at").isNotNull())
-    day = env.utc_date(F.col("created_at"))
-    return placed.select(
-        "partition", "offset", "payload", "correlation_id", "created_at", "schema_version",
-        "sensor_id", "temporal_aspect",
-        F.lpad(F.year(day).cast("string"), 4, "0").alias("year"),
-        F.lpad(F.month(day).cast("string"), 2, "0").alias("month"),
-        F.lpad(F.dayofmonth(day).cast("string"), 2, "0").alias("day"))
-
+    """Records with their lake folders: sensor, aspect and UTC date of ``created_at``.
 
-def quarantine_rows(decoded: DataFrame) -> DataFrame:
-    """Records the lake cannot place, with their raw value."""
-    placed = (F.col("sensor_id").isNotNull() & F.col("temporal_aspect").isNotNull()
-              & F.col("created_at").isNotNull())
-    return decoded.where(~placed).select("partition", "offset", "message_key",
-                                         F.col("value_text").alias("value"))
+    Records that lack one of these are of kind 'quarantine' and keep their raw
+    value. Folder names can't tell empty text from null, so the exact sensor and
+    aspect are stored in the files too.
+    """
+    day = env.utc_date(F.col("created_at"))
+    placed = F.col("sensor_id").isNotNull() & F.col("temporal_aspect").isNotNull() & day.isNotNull()
+    folders = {"sensor_id": F.col("sensor_id"), "temporal_aspect": F.col("temporal_aspect"),
+               "year": F.lpad(F.year(day).cast("string"), 4, "0"), "month": F.lpad(F.month(day).cast("string"), 2, "0"),
+               "day": F.lpad(F.dayofmonth(day).cast("string"), 2, "0")}
+    return decoded.select(
+        "partition", "offset", F.when(placed, F.col("payload")).alias("payload"), "correlation_id", "created_at",
+        "schema_version", F.col("sensor_id").alias("sensor"), F.col("temporal_aspect").alias("aspect"), "message_key",
+        F.when(~placed, F.col("value_text")).alias("value"),
+        F.when(placed, F.lit("reading")).otherwise(F.lit("quarantine")).alias("kind"),
+        *(F.when(placed, key).alias(name) for name, key in folders.items()))
 
 
 def lake_archive(stream: DataFrame, lake: str, checkpoint: str) -> DataStreamWriter:
-    """Avro lake laid out by sensor, aspect, year, month and day."""
-    rows = lake_rows(telemetry.decode_sensor_records(stream))
-    return (rows.writeStream.format(avro_format(stream.sparkSession)).partitionBy(*LAKE_KEYS)
+    """Avro lake laid out by sensor, aspect, year, month and day, with the quarantine beside it.
+
+    Both come from one pass over the topic and share one commit log.
+    """
+    rows = lake_rows(telemetry.decode_sensor_records(stream)).repartition("kind", *LAKE_KEYS, offset_block())
+    return (rows.writeStream.format(avro_format(stream.sparkSession)).partitionBy("kind", *LAKE_KEYS)
             .option("path", lake).option("checkpointLocation", checkpoint))
 
 
-def lake_quarantine(stream: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
-    rows = quarantine_rows(telemetry.decode_sensor_records(stream))
-    return rows.writeStream.format("parquet").option("path", root).option("checkpointLocation",
-                                                                          checkpoint)
+def read_lake(spark: SparkSession, lake: str, folders: Column | None = None) -> DataFrame:
+    """The lake's readings with their keys as text ('03' stays '03').
+
+    ``folders`` is a condition on the folder keys; only folders that meet it
+    are read. An empty key has a null folder.
+    """
+    rows = _lake_kind(spark, lake, "reading")
+    return (rows if folders is None else rows.where(folders)).select(
+        "partition", "offset", "payload", "correlation_id", "created_at", "schema_version",
+        F.col("sensor").alias("sensor_id"), F.col("aspect").alias("temporal_aspect"), "year", "month", "day")
+
+
+def read_lake_quarantine(spark: SparkSession, lake: str) -> DataFrame:
+    """Records the lake couldn't place, with their raw value."""
+    return _lake_kind(spark, lake, "quarantine").select("partition", "offset", "message_key", "value")
 
 
-def read_lake(spark, lake: str) -> DataFrame:
-    """The lake with its folder keys as text columns ('03' stays '03')."""
-    return spark.read.schema(LAKE_SCHEMA).format(avro_format(spark)).load(lake)
+def _lake_kind(spark: SparkSession, lake: str, kind: str) -> DataFrame:
+    return spark.read.schema(LAKE_SCHEMA).format(avro_format(spark)).load(lake).where(F.col("kind") == kind)
 
 
 def typed_stream(stream: DataFrame, name: str = "sensor_readings") -> DataFrame:
@@ -106,12 +120,12 @@ def upsert_documents(collection: str, dead_letters: str):
                         & F.col("offset").between(F.lit(r["lo"]), F.lit(r["hi"])))
                 window = cond if window is None else window | cond
             try:
-                existing = spark.read.parquet(collection).where(window).select("_id")
+                existing = spark.read.schema(DOCUMENT_SCHEMA).parquet(collection).where(window).select("_id")
                 docs = docs.join(existing, "_id", "left_anti")
             except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                if "PATH_NOT_FOUND" not in str(err):
                     raise
-        docs.write.mode("append").partitionBy("partition").parquet(collection)
+        docs.repartition("partition", offset_block()).write.mode("append").partitionBy("partition").parquet(collection)
         (decoded.where(~F.col("is_object"))
          .select("partition", "offset", "message_key", F.col("value_text").alias("value"))
          .write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}"))
@@ -135,7 +149,7 @@ def route_rows(decoded: DataFrame) -> DataFrame:
 def route_stream(stream: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
     """One pass over the input; each route is its own folder (or topic, for a Kafka sink)."""
     rows = route_rows(telemetry.decode_sensor_records(stream))
-    return (rows.writeStream.format("json").partitionBy("route")
+    return (rows.repartition("route", offset_block()).writeStream.format("json").partitionBy("route")
             .option("path", root).option("checkpointLocation", checkpoint))
 
 
