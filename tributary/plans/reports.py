@@ -88,7 +88,7 @@ def results_table_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_import(spark: SparkSession, folder: str, splits: int = 4) -> DataFrame:
-    """Copy experiments to header-less CSV files, one task per id range, and read them back."""
+    """Copy experiments to header-less CSV files, read in parallel id ranges, and read them back."""
     session.prepare(spark)
     target = session.run_folder(spark, "table_import")
     experiments = read_table(spark, folder, "experiments")
