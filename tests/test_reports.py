@@ -39,6 +39,11 @@ CASES = [
     (reports.column_upstreams, reports_sql.COLUMN_UPSTREAMS),
     (reports.usage_by_domain, reports_sql.USAGE_BY_DOMAIN),
     (reports.dataset_view_counts, reports_sql.DATASET_VIEW_COUNTS),
+    (reports.lag_history, telemetry_sql.LAG_HISTORY),
+    (telemetry.prediction_errors, telemetry_sql.PREDICTION_ERRORS),
+    (reports.failure_signals, reports_sql.FAILURE_SIGNALS),
+    (reports.key_history, reports_sql.KEY_HISTORY),
+    (reports.tag_exposure, reports_sql.TAG_EXPOSURE),
 ]
 
 
@@ -117,3 +122,10 @@ def test_profile_tables(spark, folder):
         table = table_rows(folder, name)
         assert rows == len(table)
         assert cols == (len(table[0]) if table else cols)
+
+
+def test_clean_topic_matches_reference_sql(spark, folder):
+    rows = telemetry.clean_sensor_topic(spark, folder)
+    assert_same_rows(rows.drop("correlation_id", "created_at"), folder, telemetry_sql.CLEAN_SENSOR_TOPIC)
+    stored = rows.select("correlation_id", "created_at").collect()
+    assert all(r.correlation_id is not None and r.created_at is not None for r in stored)

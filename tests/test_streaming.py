@@ -190,6 +190,19 @@ def test_keyed_state_takes_largest_sequence(spark, work):
     assert got == [("A", "other", 1), ("a", "new", 5), ("b", "y", 2)]
 
 
+def test_keyed_state_survives_a_replayed_batch_and_rewrites_only_its_parts(spark, work):
+    write = aggregates.upsert_latest(f"{work}/table", parts=4)
+    rows = lambda *changes: spark.createDataFrame(list(changes), "key string, value string, seq bigint")
+    write(rows(*((f"k{n}", "first", n) for n in range(20))), 0)
+    before = set(spark.read.parquet(f"{work}/table").inputFiles())
+    for batch_id in (1, 1, 2, 3):
+        write(rows(("k3", f"batch {batch_id}", 100 + batch_id)), batch_id)
+    files = set(spark.read.parquet(f"{work}/table").inputFiles())
+    assert len(before & files) == 3 and len(files) == 5
+    got = {r.key: r.value for r in aggregates.latest_table(spark, f"{work}/table").collect()}
+    assert got == {f"k{n}": "first" for n in range(20)} | {"k3": "batch 3"}
+
+
 def test_watermark_drops_records_later_than_the_delay(spark, work):
     inbox, out, ck = f"{work}/in", f"{work}/out", f"{work}/ck"
     os.makedirs(inbox)

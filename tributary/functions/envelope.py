@@ -84,10 +84,16 @@ def encode_payload(sensor_id: Column, modality: Column, unit: Column, aspect: Co
                               unit.alias("unit"), aspect.alias("temporal_aspect")))
 
 
-def encode_envelope(payload_text: Column, correlation_id: Column, created_at: Column,
+def encode_envelope(payload_text: Column, correlation_id: Column | None = None, created_at: Column | None = None,
                     schema_version: Column | None = None) -> Column:
-    """Envelope JSON text around an already encoded payload string."""
+    """Envelope JSON text around an already encoded payload string.
+
+    Where the id or the time is missing or null, a new id and the current time take its place.
+    """
     version = F.lit(1) if schema_version is None else schema_version
+    now = F.unix_micros(F.current_timestamp()) / F.lit(1_000_000.0)
+    correlation_id = F.uuid() if correlation_id is None else F.coalesce(correlation_id, F.uuid())
+    created_at = now if created_at is None else F.coalesce(created_at, now)
     return F.to_json(F.struct(payload_text.alias("payload"), correlation_id.alias("correlation_id"),
                               created_at.alias("created_at"), version.alias("schema_version")))
 
@@ -103,13 +109,13 @@ def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz")), pattern)
 
 
-# Power units a reading may carry and their factor to megawatts.
-UNIT_TO_MW = {"W": 1e-6, "kW": 1e-3, "MW": 1.0, "GW": 1e3}
+# Power units a reading may carry: what to multiply and then divide by for megawatts.
+UNIT_TO_MW = {"W": (1.0, 1e6), "kW": (1.0, 1e3), "MW": (1.0, 1.0), "GW": (1e3, 1.0)}
 
 
 def in_megawatts(modality: Column, unit: Column) -> Column:
     """The reading converted to MW for a known power unit (exact text), else null."""
-    factor = F.lit(None).cast("double")
-    for name, scale in UNIT_TO_MW.items():
-        factor = F.when(unit == F.lit(name), F.lit(scale)).otherwise(factor)
-    return modality * factor
+    converted = F.lit(None).cast("double")
+    for name, (times, over) in UNIT_TO_MW.items():
+        converted = F.when(unit == F.lit(name), modality * F.lit(times) / F.lit(over)).otherwise(converted)
+    return converted

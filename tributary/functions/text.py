@@ -31,6 +31,8 @@ _EXTRA_SPACE = r"\u00A0\u2007\u202F\u0085"
 
 TRAILING_SPACE = f"[{_CONTROL_SPACE}{_BREAKING_SPACE}]+\\z"
 SPACE_RUN = f"[{_CONTROL_SPACE}{_BREAKING_SPACE}{_EXTRA_SPACE}]+"
+# Between words, line and paragraph separators count as well.
+WORD_BREAK = f"[{_CONTROL_SPACE}{_BREAKING_SPACE}{_EXTRA_SPACE}\\u2028\\u2029]+"
 
 
 def rtrim_space(text: Column) -> Column:
@@ -49,6 +51,11 @@ def tokens(text: Column, mode: str) -> Column:
     raise ValueError(f"unknown token mode {mode!r}; expected one of {MODES}")
 
 
+def words(text: Column) -> Column:
+    """Array of the non-empty pieces of ``text`` between runs of any Unicode white space."""
+    return F.array_remove(F.split(text, WORD_BREAK, -1), "")
+
+
 def token_count(text: Column, mode: str) -> Column:
     """Number of tokens of ``text`` under ``mode``, without materialising rows per token."""
     return F.size(tokens(text, mode)).cast("long")

@@ -71,6 +71,26 @@ def model_failure_rates(drives: DataFrame) -> DataFrame:
                         F.col("failures") * F.lit(365.0) / F.col("drive_days")))
 
 
+SMART_COLUMNS = ("smart_5_raw", "smart_9_raw", "smart_194_raw", "smart_197_raw")
+
+
+def failure_signals(drives: DataFrame) -> DataFrame:
+    """The last SMART values of failed drives beside those of other drives.
+
+    One row per attribute and outcome: the drives whose last report has a
+    value, its mean, and the share of values above zero. Text that is no
+    64-bit integer counts as no value.
+    """
+    whole = lambda name: F.when(F.col(name).rlike(r"\A-?[0-9]+\z"), F.col(name)).try_cast("long").alias(name)
+    last = (drives.groupBy("serial_number")
+            .agg(F.coalesce(F.max(F.col("failure") == "1"), F.lit(False)).alias("failed"),
+                 F.max(F.struct("date", *map(whole, SMART_COLUMNS))).alias("last")))
+    values = F.array(*(F.struct(F.lit(name).alias("attribute"), F.col(f"last.{name}").alias("value")) for name in SMART_COLUMNS))
+    return (last.select("failed", F.inline(values)).groupBy("attribute", "failed")
+            .agg(F.count("value").alias("drives"), F.avg("value").alias("mean_value"),
+                 F.avg((F.col("value") > 0).cast("double")).alias("above_zero")))
+
+
 def daily_failures(drives: DataFrame) -> DataFrame:
     """Per day and data center: drives reporting and drives failing, each drive-day once.
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.ordering import running_before
+
 
 def latest_by_key(changes: DataFrame, key: str = "key", value: str = "value",
                   order: str = "seq") -> DataFrame:
@@ -32,3 +34,17 @@ def key_lookup(spark: SparkSession, changes: DataFrame, keys: Sequence[str]) ->
     current = latest_by_key(changes.where(F.col("key").isin(wanted_keys)))
     return (wanted.join(current.select("key", "value", F.lit(True).alias("found")), "key", "left")
             .select("key", "value", F.coalesce(F.col("found"), F.lit(False)).alias("found")))
+
+
+def key_history(changes: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """Every value each key has held: from the change that set it to the next different one.
+
+    A change that sets the value a key already holds starts nothing new, and so
+    neither does a change delivered twice. Changes are compared in blocks of
+    ``block`` sequence numbers, so a busy key is spread over many tasks.
+    """
+    rows = changes.select("key", "value", "seq")
+    held = running_before(rows, ["key"], F.expr(f"seq div {block}"), ["seq"], F.struct("seq", "value"), "max", "held")
+    starts = held.where(F.col("held").isNull() | ~F.col("held.value").eqNullSafe(F.col("value"))).drop("held")
+    return (running_before(starts, ["key"], -F.expr(f"seq div {block}"), [F.col("seq").desc()], F.col("seq"), "min", "to_seq")
+            .select("key", "value", F.col("seq").alias("from_seq"), "to_seq"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.envelope import is_json_object
 from tributary.session import checkpoint_root
 
 VIEW_SCHEMA = "type string, entityUrn string, section string, actorUrn string, timestamp long"
@@ -63,8 +65,10 @@ def column_edges(assets: DataFrame) -> DataFrame:
 
 
 def transitive_upstreams(edges: DataFrame, node: Sequence[str], upstream: Sequence[str],
-                         max_depth: int = 10) -> DataFrame:
-    """Every node reachable upstream in 1 to ``max_depth`` hops, with the fewest hops.
+                         max_depth: int | None = 10, first: DataFrame | None = None) -> DataFrame:
+    """Every node reachable upstream in 1 to ``max_depth`` hops (None: any number), with the fewest hops.
+
+    ``first`` may hold the edges that the search starts with, instead of all.
 
     Breadth-first: each round joins the newest frontier with the edges and
     keeps only pairs not reached before, so a cycle ends the search instead
@@ -74,13 +78,12 @@ def transitive_upstreams(edges: DataFrame, node: Sequence[str], upstream: Sequen
     checkpoint_root(edges.sparkSession)
     node, upstream = list(node), list(upstream)
     key = node + upstream
-    first = edges.select(*key).distinct().where(~_same(node, upstream)).withColumn("depth", F.lit(1))
+    first = (edges if first is None else first).select(*key).distinct().where(~_same(node, upstream)).withColumn("depth", F.lit(1))
     rounds = [first.checkpoint()]
     renamed = edges.select(*[F.col(n).alias(f"_hop_{i}") for i, n in enumerate(node)],
                            *[F.col(u).alias(f"_next_{i}") for i, u in enumerate(upstream)]).distinct()
-    # Declared lineage grows with the catalog, not with the data: broadcast it when small.
     renamed = renamed.checkpoint()
-    for depth in range(2, max_depth + 1):
+    for depth in count(2) if max_depth is None else range(2, max_depth + 1):
         frontier = rounds[-1]
         step = frontier.join(renamed, [frontier[u] == renamed[f"_hop_{i}"]
                                        for i, u in enumerate(upstream)])
@@ -99,13 +102,29 @@ def _same(node: Sequence[str], upstream: Sequence[str]) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(n) == F.col(u) for n, u in zip(node, upstream)])
 
 
+def tag_exposure(assets: DataFrame, tag: str = "pii") -> DataFrame:
+    """Datasets of the current snapshot without ``tag`` that draw on datasets with it, however indirectly.
+
+    Searches from the tagged datasets along the lineage, so only datasets that
+    depend on them are visited.
+    """
+    snapshot = current_snapshot(assets)
+    tagged = snapshot.where(F.array_contains("tags", tag)).select(F.col("dataset").alias("tagged")).distinct()
+    uses = dataset_edges(assets).select(F.col("upstream").alias("tagged"), "dataset")
+    reached = transitive_upstreams(uses, ["tagged"], ["dataset"], None, uses.join(tagged, "tagged", "left_semi"))
+    return (reached.join(tagged.select(F.col("tagged").alias("dataset")), "dataset", "left_anti")
+            .groupBy("dataset").agg(F.count("*").alias("tagged_upstreams"), F.min("depth").alias("nearest")))
+
+
 def view_events(log: DataFrame) -> DataFrame:
-    """Usage events from the topic whose value is a JSON object with an entity URN."""
+    """Usage events from the topic whose value is a JSON object with an entity URN.
+
+    The fields leave through ``inline``, so filters on them don't repeat the parse.
+    """
     text = F.col("value").cast("string")
     parsed = (log.where(F.col("topic") == USAGE_TOPIC)
-              .select(F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, VIEW_SCHEMA))
-                      .alias("e"))
-              .select("e.*"))
+              .select(F.when(is_json_object(text), F.from_json(text, VIEW_SCHEMA)).alias("e"))
+              .select(F.inline(F.array("e"))))
     return parsed.where(F.col("entityUrn").isNotNull())
 
 

@@ -49,6 +49,34 @@ def prefix_offsets(df: DataFrame, order: Sequence[str | Column], weight: Column
             .drop("_w", "_range", "_inside", "_base"))
 
 
+#: How to sum up a block of rows, and how to add the blocks before it.
+_RUNNING = {
+    "sum": (F.sum, lambda inside, before: F.coalesce(inside, F.lit(0)) + F.coalesce(before, F.lit(0))),
+    "max": (F.max, F.greatest),
+    "min": (F.min, F.least),
+}
+
+
+def running_before(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str | Column],
+                   value: Column, how: str = "sum", out: str = "before") -> DataFrame:
+    """Add ``out``: the sum, max or min of ``value`` over the earlier rows with the same ``keys``.
+
+    ``block`` is a number that never falls along ``order``. Rows are aggregated
+    inside their block and take the rest from a table with one row per block,
+    so a key that holds much of the table is spread over many tasks. Without an
+    earlier value the result is null, or 0 for sums.
+    """
+    aggregate, add = _RUNNING[how]
+    rows = df.withColumn("_block", block).withColumn("_value", value)
+    blocks = rows.groupBy(*keys, "_block").agg(aggregate("_value").alias("_all"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*keys, "_block", aggregate("_all").over(earlier).alias("_blocks_before"))
+    inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("_inside", aggregate("_value").over(inside)).join(blocks, [*keys, "_block"], "left")
+            .withColumn(out, add(F.col("_inside"), F.col("_blocks_before")))
+            .drop("_block", "_value", "_inside", "_blocks_before"))
+
+
 def dense_positions(df: DataFrame, order: Sequence[str | Column], out: str = "rank",
                     partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, 3 ... in ``order`` (a total order), distributed."""

@@ -25,12 +25,11 @@ def lexicon_hits(lines: DataFrame, lexicon: DataFrame, mode: str = "whitespace",
                  text: str = "line") -> DataFrame:
     """Occurrences and score contribution of every lexicon word, 0 when absent.
 
-    Tokens are semi-joined with the (size-checked, broadcast) lexicon before
-    the count, so only lexicon words are shuffled.
+    Tokens are semi-joined with the lexicon before the count, so only lexicon
+    words are shuffled.
     """
     lex = effective_lexicon(lexicon)
-    small = lex
-    hits = (explode_tokens(lines, mode, text).join(small, "word", "left_semi")
+    hits = (explode_tokens(lines, mode, text).join(lex, "word", "left_semi")
             .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
     return (lex.join(hits, "word", "left")
             .select("word", "polarity",
@@ -49,15 +48,12 @@ def score_texts(df: DataFrame, keys: Sequence[str], lexicon: DataFrame, text: st
                 mode: str = "space") -> DataFrame:
     """``keys`` plus ``sentiment`` for each row of ``df``: positive minus negative tokens.
 
-    Only tokens that hit the lexicon survive the broadcast join, so the
-    regrouping by row key shuffles few rows; rows with no hit score 0.
+    ``keys`` must tell the rows apart. Scores are summed per row before the
+    shuffle, so each row costs one small record however long its text.
     """
-    lex = effective_lexicon(lexicon)
-    hit_scores = (df.select(*keys, F.explode(tokens(F.col(text), mode)).alias("word"))
-                  .join(lex, "word")
-                  .groupBy(*keys).agg(F.sum("polarity").alias("_score")))
-    return (df.select(*keys).join(hit_scores, list(keys), "left")
-            .select(*keys, F.coalesce(F.col("_score"), F.lit(0)).cast("int").alias("sentiment")))
+    words = df.select(*keys, F.explode_outer(tokens(F.col(text), mode)).alias("word"))
+    return (words.join(effective_lexicon(lexicon), "word", "left").groupBy(*keys)
+            .agg(F.coalesce(F.sum("polarity"), F.lit(0)).cast("int").alias("sentiment")))
 
 
 def sentiment_message(sentence: str = "sentence", score: str = "sentiment") -> F.Column:

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions import envelope as env
-from tributary.operators.ordering import max_gaps
+from tributary.operators.ordering import max_gaps, running_before
+from tributary.session import checkpoint_root
 
 DECODED_COLUMNS = ("partition", "offset", "message_key", "correlation_id", "created_at",
                    "schema_version", "sensor_id", "modality", "unit", "temporal_aspect")
 
+#: Text that holds a decimal number.
+_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 
 def decode_sensor_records(log: DataFrame) -> DataFrame:
     """Decode each message value: envelope, then the payload inside it.
@@ -192,6 +196,54 @@ def reading_gaps(decoded: DataFrame) -> DataFrame:
                        F.col("max_gap").alias("max_gap_seconds"))
 
 
+def prediction_errors(decoded: DataFrame) -> DataFrame:
+    """Per sensor, how far its edge predictions are from the real reading that follows them.
+
+    A prediction's reading is the sensor's first real-time one from its own
+    creation time on. Readings are searched by minute, so a busy sensor is
+    spread over many tasks; the decoded readings are stored once for that.
+    """
+    checkpoint_root(decoded.sparkSession)
+    real = F.col("temporal_aspect") == "real_time"
+    rows = (valid_readings(decoded).where((F.col("unit") == "MW") & F.col("created_at").isNotNull())
+            .select("sensor_id", "created_at", "modality", (~real).alias("predicts"),
+                    F.when(real, F.struct("created_at", "partition", "offset", "modality")).alias("reading")).checkpoint())
+    matched = running_before(rows, ["sensor_id"], -F.floor(F.col("created_at") / 60), [F.col("created_at").desc(), "predicts"],
+                             F.col("reading"), "min", "next").where("predicts")
+    error = F.col("modality") - F.col("next.modality")
+    return (matched.groupBy("sensor_id")
+            .agg(F.count("*").alias("predictions"), F.count("next").alias("matched"),
+                 F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_absolute_error")))
+
+
+def first_deliveries(log: DataFrame) -> DataFrame:
+    """Messages without their redeliveries: of equal keys and values in a partition, the smallest offset stays."""
+    return log.groupBy("partition", "key", "value").agg(F.min("offset").alias("offset"))
+
+
+def clean_messages(log: DataFrame) -> DataFrame:
+    """The sensor topic cleaned: one message per delivery, as published or set aside.
+
+    ``kind`` is 'published' for readings of a known sensor, unit and aspect
+    within limits. Their ``value`` is a new envelope with the reading in MW,
+    keyed by sensor; a missing id or time is filled in. All others are
+    'quarantine' and keep their key and value.
+    """
+    text = F.col("value").cast("string")
+    envelope = F.from_json(text, "payload string, correlation_id variant, created_at string", env.STRICT_NUMBERS)
+    rows = (first_deliveries(log).withColumn("_env", F.when(env.is_json_object(text), envelope))
+            .withColumn("_reading", F.when(env.is_json_object(F.col("_env.payload")), env.decode_payload(F.col("_env.payload")))))
+    sensor, unit, aspect = (F.col(f"_reading.{name}") for name in ("sensor_id", "unit", "temporal_aspect"))
+    reading = env.in_megawatts(F.col("_reading.modality"), unit)
+    good = F.coalesce(env.is_valid_reading(sensor, reading, unit, aspect), F.lit(False))
+    given_id = F.when(F.schema_of_variant("_env.correlation_id") == "STRING", F.try_variant_get("_env.correlation_id", "$", "string"))
+    given_time = F.when(F.col("_env.created_at").rlike(_NUMBER), F.col("_env.created_at")).try_cast("double")
+    message = env.encode_envelope(env.encode_payload(sensor, reading, F.lit("MW"), aspect), given_id, given_time)
+    return rows.select("partition", "offset", F.when(good, F.lit("published")).otherwise(F.lit("quarantine")).alias("kind"),
+                       F.when(good, F.encode(sensor, "UTF-8")).otherwise(F.col("key")).alias("key"),
+                       F.when(good, F.encode(message, "UTF-8")).otherwise(F.col("value")).alias("value"))
+
+
 def unit_report(decoded: DataFrame) -> DataFrame:
     """Per sensor and unit: readings, mean reading as given and mean converted to MW.
 

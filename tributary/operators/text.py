@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.text import MODES, json_pair, token_count, tokens
-from tributary.operators.ordering import dense_positions, prefix_offsets, top_rows
+from tributary.functions.text import MODES, json_pair, token_count, tokens, words
+from tributary.operators.ordering import dense_positions, running_before, top_rows
 
 #: Lines or pieces concatenated per task before whole texts are joined, so a
 #: very large file is assembled by many tasks in parallel.
@@ -21,6 +21,10 @@ CHUNK_ROWS = 4096
 
 
 
+def _chunk(order: str) -> F.Column:
+    return F.floor(F.col(order) / CHUNK_ROWS)
+
+
 def by_count(descending: bool = True) -> tuple[F.Column, F.Column]:
     """Order by count, then by token in code-point order (Spark compares UTF-8 bytes)."""
     count = F.col("count").desc() if descending else F.col("count").asc()
@@ -109,7 +113,7 @@ def assemble_files(lines: DataFrame, source: str = "source", order: str = "line_
     spread over many tasks, and only the chunk texts of a file are joined last.
     """
     chunks = (lines
-              .withColumn("_chunk", F.floor(F.col(order) / CHUNK_ROWS))
+              .withColumn("_chunk", _chunk(order))
               .groupBy(source, "_chunk")
               .agg(F.count(F.lit(1)).alias("_lines"),
                    _ordered_concat(F.struct(F.col(order), F.concat(F.col(text), F.lit("\n"))
@@ -120,21 +124,6 @@ def assemble_files(lines: DataFrame, source: str = "source", order: str = "line_
                  .alias("text")))
 
 
-def running_within(df: DataFrame, group: str, order: Sequence[str], weight: F.Column,
-                   out: str = "before") -> DataFrame:
-    """Sum of ``weight`` over the earlier rows of the same ``group`` (``order`` starts with it).
-
-    Computed as a global prefix sum over a range-partitioned table minus the
-    prefix at the group's first row, so one large group is spread over many
-    tasks instead of one window partition.
-    """
-    offsets = prefix_offsets(df, [F.col(c) for c in order], weight=weight, out="_global")
-    firsts = offsets.groupBy(group).agg(F.min("_global").alias("_first"))
-    return (offsets.join(firsts, group)
-            .withColumn(out, F.col("_global") - F.col("_first"))
-            .drop("_global", "_first"))
-
-
 def sentence_pieces(lines: DataFrame, source: str = "source", order: str = "line_no",
                     text: str = "line") -> DataFrame:
     """Cut each file's text (lines joined with LF endings) at every full stop.
@@ -145,11 +134,11 @@ def sentence_pieces(lines: DataFrame, source: str = "source", order: str = "line
     """
     seg = F.concat(F.col(text), F.lit("\n"))
     stops = (F.size(F.split(seg, r"\.", -1)) - 1).cast("long")
-    counted = running_within(lines.withColumn("_seg", seg), source, [source, order], stops)
+    counted = running_before(lines.withColumn("_seg", seg), [source], _chunk(order), [order], stops)
     parts = counted.select(source, order, "before",
                            F.posexplode(F.split(F.col("_seg"), r"\.", -1)).alias("_pos", "_part"))
     parts = (parts.withColumn("piece_no", (F.col("before") + F.col("_pos") + 1).cast("int"))
-             .withColumn("_chunk", F.floor(F.col(order) / CHUNK_ROWS)))
+             .withColumn("_chunk", _chunk(order)))
     # A piece spanning many lines is joined in chunks of lines first, spread over tasks.
     chunks = (parts.groupBy(source, "piece_no", "_chunk")
               .agg(_ordered_concat(F.struct(F.col(order), F.col("_part").alias("text")))
@@ -175,13 +164,42 @@ def word_table(lines: DataFrame, mode: str = "whitespace", source: str = "source
     """Number every token 1, 2, 3 ... in reading order: source, line, position.
 
     Lines (not tokens) are ordered: each line gets the number of tokens before
-    it from a distributed prefix sum, and its tokens add their position.
+    it in its file, and each file the number in the files before it. Only these
+    counts are summed up across tasks, one row per block of lines and per file.
+    """
+    size = F.size(tokens(F.col(text), mode)).cast("long")
+    files = lines.groupBy(source).agg(F.sum(size).alias("_size"))
+    earlier = Window.orderBy(source).rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select(source, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_files_before"))
+    placed = running_before(lines, [source], _chunk(order), [order], size, out="_before").join(files, source)
+    return (placed.select((F.col("_files_before") + F.col("_before")).alias("_first"),
+                          F.posexplode(tokens(F.col(text), mode)).alias("_pos", "word"))
+            .select((F.col("_first") + F.col("_pos") + 1).cast("long").alias("id"), "word"))
+
+
+def distinctive_words(texts: DataFrame, k: int = 10, source: str = "source", text: str = "text") -> DataFrame:
+    """The ``k`` words that set each file apart: frequent in it, and found in few others.
+
+    A word scores its count in the file times the logarithm of all files over
+    those that have it. Ties go to the word that sorts first.
     """
-    counted = lines.withColumn("_tokens", tokens(F.col(text), mode))
-    offsets = prefix_offsets(counted, [F.col(source), F.col(order)],
-                             weight=F.size("_tokens"), out="_before")
-    return offsets.select(F.col("_before"), F.posexplode("_tokens").alias("_pos", "word")).select(
-        (F.col("_before") + F.col("_pos") + 1).cast("long").alias("id"), "word")
+    counts = (texts.select(source, F.explode(words(F.col(text))).alias("word"))
+              .groupBy(source, "word").agg(F.count("*").alias("count")))
+    spread = counts.groupBy("word").agg(F.count("*").alias("_with_word"))
+    files = texts.agg(F.count_distinct(source).alias("_files"))
+    score = F.round(F.col("count") * F.ln(F.col("_files") / F.col("_with_word")), 6)
+    scored = counts.join(spread, "word").join(F.broadcast(files)).withColumn("score", score)
+    best = Window.partitionBy(source).orderBy(F.col("score").desc(), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(source, "rank", "word", "count", "score"))
+
+
+def phrase_counts(sentences: DataFrame, text: str = "value") -> DataFrame:
+    """How often each pair of words stands side by side in a sentence (one per row)."""
+    split = sentences.select(words(F.col(text)).alias("w")).where(F.size("w") > 1)
+    pairs = F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first_word"),
+                         F.slice("w", F.lit(2), F.size("w") - 1).alias("second_word"))
+    return split.select(F.inline(pairs)).groupBy("first_word", "second_word").agg(F.count("*").alias("count"))
 
 
 def top_ten_report(ranked: DataFrame) -> DataFrame:

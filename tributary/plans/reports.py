@@ -225,3 +225,23 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Records each consumer group still has to read, per topic."""
     return topics.consumer_lag(read_table(spark, folder, "topic_log"),
                                read_table(spark, folder, "group_offsets"))
+
+
+def lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer lag per group and topic at each commit time, to see whether a consumer keeps up."""
+    return topics.lag_history(read_table(spark, folder, "topic_log"), read_table(spark, folder, "offset_commits"))
+
+
+def failure_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """The last SMART values of failed drives beside those of others, to see which announce a failure."""
+    return drives.failure_signals(read_table(spark, folder, "drive_days"))
+
+
+def key_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value each key has held and for how long, to look up the state at any earlier change."""
+    return keyvalue.key_history(read_table(spark, folder, "kv_changes"))
+
+
+def tag_exposure(spark: SparkSession, folder: str, tag: str = "pii") -> DataFrame:
+    """Datasets that draw on data with ``tag`` through any number of hops without carrying it themselves."""
+    return metadata.tag_exposure(read_table(spark, folder, "assets"), tag)

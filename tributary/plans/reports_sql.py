@@ -18,20 +18,6 @@ SELECT model, sum(cnt) AS count, sum(gb * cnt / 1000.0) AS total_capacity_teraby
 FROM ({_DAY_GROUPS}) GROUP BY model
 """
 
-FLEET_LEADERS = f"""
-WITH t AS (SELECT model, sum(cnt) AS count, sum(gb * cnt / 1000.0) AS tb
-           FROM ({_DAY_GROUPS}) WHERE model IS NOT NULL GROUP BY model)
-SELECT 'most_drives' AS measure, model, CAST(count AS DOUBLE) AS value FROM t
-  ORDER BY count DESC, model COLLATE "binary" LIMIT 1
-"""
-
-FLEET_LEADERS_CAPACITY = f"""
-WITH t AS (SELECT model, sum(gb * cnt / 1000.0) AS tb
-           FROM ({_DAY_GROUPS}) WHERE model IS NOT NULL GROUP BY model)
-SELECT 'most_capacity' AS measure, model, tb AS value FROM t WHERE tb IS NOT NULL
-  ORDER BY tb DESC, model LIMIT 1
-"""
-
 EXPERIMENT_ANALYSIS = """
 SELECT r.experiment_id, e.created_date, r.valid, avg(r.value) AS avg_value
 FROM results r JOIN experiments e ON r.experiment_id = e.id GROUP BY ALL
@@ -171,3 +157,34 @@ SELECT experiment_id, valid, count(*) AS results, min(value) AS min_value, max(v
        avg(value) AS avg_value, stddev_samp(value) AS stddev_value
 FROM results WHERE experiment_id IN (SELECT id FROM experiments) GROUP BY ALL
 """
+
+FAILURE_SIGNALS = """
+WITH last AS (SELECT serial_number, coalesce(bool_or(failure = '1'), false) AS failed,
+                     arg_max({'smart_5_raw': smart_5_raw, 'smart_9_raw': smart_9_raw,
+                              'smart_194_raw': smart_194_raw, 'smart_197_raw': smart_197_raw}, date) AS l
+              FROM drive_days GROUP BY serial_number),
+  report AS (SELECT failed, l.* FROM (SELECT failed, unnest(l) FROM last) l),
+  long AS (FROM report UNPIVOT INCLUDE NULLS (raw FOR attribute IN (smart_5_raw, smart_9_raw, smart_194_raw, smart_197_raw))),
+  read AS (SELECT attribute, failed, CASE WHEN regexp_full_match(raw, '-?[0-9]+') THEN TRY_CAST(raw AS BIGINT) END AS value FROM long)
+SELECT attribute, failed, count(value) AS drives, avg(value) AS mean_value,
+       avg(CASE WHEN value > 0 THEN 1.0 WHEN value IS NOT NULL THEN 0.0 END) AS above_zero
+FROM read GROUP BY attribute, failed
+"""
+
+KEY_HISTORY = """
+WITH changes AS (SELECT DISTINCT key, value, seq FROM kv_changes),
+  starts AS (SELECT * FROM (SELECT *, lag(value) OVER w AS held, row_number() OVER w AS n
+                            FROM changes WINDOW w AS (PARTITION BY key ORDER BY seq))
+             WHERE n = 1 OR held IS DISTINCT FROM value)
+SELECT key, value, seq AS from_seq, lead(seq) OVER (PARTITION BY key ORDER BY seq) AS to_seq FROM starts
+"""
+
+TAG_EXPOSURE = f"""
+WITH RECURSIVE edges AS (SELECT DISTINCT dataset, unnest(upstreams) AS upstream FROM {_CURRENT}),
+  tagged AS (SELECT dataset FROM {_CURRENT} WHERE list_contains(tags, 'pii')),
+  reach AS (SELECT dataset, upstream, 1 AS hops FROM edges
+            UNION SELECT r.dataset, e.upstream, r.hops + 1 FROM reach r JOIN edges e ON e.dataset = r.upstream WHERE r.hops < 20),
+  nearest AS (SELECT dataset, upstream, min(hops) AS hops FROM reach WHERE upstream IN (FROM tagged) GROUP BY ALL)
+SELECT dataset, count(*) AS tagged_upstreams, min(hops) AS nearest
+FROM nearest WHERE dataset NOT IN (FROM tagged) GROUP BY dataset
+"""

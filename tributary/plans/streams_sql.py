@@ -14,13 +14,6 @@ SELECT make_timestamp(us - us % 10000000) AS window_start,
 FROM t GROUP BY ALL
 """
 
-SENSOR_STREAM_DECODE = f"""
-WITH r AS ({SENSOR_RECORDS})
-SELECT "partition", "offset", message_key, correlation_id, created_at, NULL AS schema_version,
-       sensor_id, modality, unit, temporal_aspect
-FROM r
-"""
-
 SENSOR_STREAM_ROUTING = f"""
 WITH r AS ({SENSOR_RECORDS})
 SELECT 'SENSOR_ID_' || r.sensor_id AS route, r."partition", r."offset", r.message_key, decode(l.value) AS value

@@ -121,3 +121,19 @@ def sensor_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_unit_report(spark: SparkSession, folder: str) -> DataFrame:
     """Readings per sensor and unit, with means as given and converted to MW."""
     return telemetry.unit_report(decoded_records(spark, folder))
+
+
+def prediction_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each sensor's edge predictions are from the real reading that follows them."""
+    return telemetry.prediction_errors(decoded_records(spark, folder))
+
+
+def clean_sensor_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a clean copy of the sensor topic, with the messages it can't hold beside it, and read it back."""
+    session.prepare(spark)
+    target = session.run_folder(spark, "clean_topic")
+    telemetry.clean_messages(sensor_log(spark, folder)).write.mode("overwrite").partitionBy("kind").parquet(target)
+    topic = spark.read.schema("partition int, offset bigint, key binary, value binary, kind string").parquet(target)
+    return (telemetry.decode_sensor_records(topic.where("kind = 'published'"))
+            .select("partition", "offset", "correlation_id", "created_at", "schema_version",
+                    "sensor_id", "modality", "unit", "temporal_aspect"))

@@ -141,3 +141,44 @@ SELECT topic, "partition", CAST(sum(copies) AS BIGINT) AS records, count(*) AS d
        CAST(sum(copies - 1) AS BIGINT) AS redelivered
 FROM c GROUP BY ALL
 """
+
+LAG_HISTORY = """
+WITH moments AS (SELECT DISTINCT consumer_group, topic, committed_at FROM offset_commits),
+  parts AS (SELECT DISTINCT topic, "partition" FROM topic_log),
+  ends AS (SELECT m.topic, p."partition", m.committed_at, max(l."offset") + 1 AS end_offset
+           FROM (SELECT DISTINCT topic, committed_at FROM moments) m JOIN parts p USING (topic)
+           JOIN topic_log l ON l.topic = m.topic AND l."partition" = p."partition" AND l."timestamp" <= m.committed_at
+           GROUP BY ALL),
+  positions AS (SELECT m.consumer_group, m.topic, m.committed_at, c."partition", arg_max(c.next_offset, c.committed_at) AS position
+                FROM moments m JOIN offset_commits c ON c.consumer_group = m.consumer_group AND c.topic = m.topic
+                  AND c.committed_at <= m.committed_at GROUP BY ALL)
+SELECT m.consumer_group, m.topic, m.committed_at,
+       CAST(coalesce(sum(greatest(coalesce(e.end_offset, 0) - coalesce(s.position, 0), 0)), 0) AS BIGINT) AS lag
+FROM moments m LEFT JOIN ends e USING (topic, committed_at)
+LEFT JOIN positions s ON s.consumer_group = m.consumer_group AND s.topic = m.topic
+  AND s.committed_at = m.committed_at AND s."partition" = e."partition"
+GROUP BY ALL
+"""
+
+PREDICTION_ERRORS = f"""
+WITH r AS (SELECT row_number() OVER () AS n, * FROM ({SENSOR_RECORDS}) WHERE {VALID} AND unit = 'MW' AND created_at IS NOT NULL),
+  matches AS (SELECT p.n, p.sensor_id, any_value(p.modality) AS predicted,
+                     arg_min(a.modality, (a.created_at, a."partition", a."offset")) AS reading
+              FROM (SELECT * FROM r WHERE temporal_aspect = 'edge_prediction') p
+              LEFT JOIN (SELECT * FROM r WHERE temporal_aspect = 'real_time') a
+                ON a.sensor_id = p.sensor_id AND a.created_at >= p.created_at
+              GROUP BY ALL)
+SELECT sensor_id, count(*) AS predictions, count(reading) AS matched,
+       avg(predicted - reading) AS mean_error, avg(abs(predicted - reading)) AS mean_absolute_error
+FROM matches GROUP BY sensor_id
+"""
+
+#: Without the id and time of a published message, which may be new ones.
+CLEAN_SENSOR_TOPIC = f"""
+WITH firsts AS (SELECT "partition", min("offset") AS "offset" FROM topic_log
+                WHERE topic = 'sensor_ingestion' GROUP BY "partition", key, value),
+  r AS (SELECT * REPLACE (CASE unit WHEN 'W' THEN modality / 1e6 WHEN 'kW' THEN modality / 1e3
+                          WHEN 'MW' THEN modality WHEN 'GW' THEN modality * 1e3 END AS modality)
+        FROM ({SENSOR_RECORDS}) JOIN firsts USING ("partition", "offset"))
+SELECT "partition", "offset", 1 AS schema_version, sensor_id, modality, 'MW' AS unit, temporal_aspect FROM r WHERE {VALID}
+"""

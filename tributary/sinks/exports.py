@@ -25,15 +25,15 @@ _CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false",
 
 
 def write_formats(counts: DataFrame, root: str, formats=("json", "csv", "parquet", "avro")) -> None:
-    counts = counts.select("word", "count")
+    """Write the counts in each format; they are computed once, for Parquet, and copied from there."""
+    sinks.write_parquet(counts.select("word", "count"), f"{root}/parquet")
+    counts = counts.sparkSession.read.parquet(f"{root}/parquet")
     for fmt in formats:
         path = f"{root}/{fmt}"
         if fmt == "json":
             sinks.write_json(counts, path)
         elif fmt == "csv":
             counts.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-        elif fmt == "parquet":
-            sinks.write_parquet(counts, path)
         elif fmt == "avro":
             sinks.write_avro(counts, path, COUNT_AVRO_SCHEMA)
 

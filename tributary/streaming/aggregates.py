@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tributary.operators import keyvalue, telemetry
 
+KEYED_SCHEMA = "key string, value string, seq bigint, version bigint, part int, slot int"
+
 
 def windowed_means(decoded: DataFrame, size: str = "10 seconds",
                    watermark: str | None = None) -> DataFrame:
@@ -32,22 +34,39 @@ def running_means(decoded: DataFrame) -> DataFrame:
     return telemetry.sensor_averages(decoded.where(F.col("is_object")))
 
 
-def overwrite_result(root: str):
-    """``foreachBatch`` function storing the whole result table of each batch under its id."""
+def replace_result(root: str):
+    """``foreachBatch`` function storing the whole result table of each batch.
+
+    Batches take turns between two folders, so the last result stays until the
+    next one is complete, and no more than two are kept.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id:012d}")
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/slot={batch_id % 2}")
     return write
 
 
+def latest_result(spark, root: str) -> DataFrame:
+    """The result table written by the newest batch."""
+    rows = spark.read.parquet(root)
+    return rows.where(F.col("batch") == rows.agg(F.max("batch")).first()[0]).drop("batch", "slot")
+
+
 def complete_table(result: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
     """Refresh the whole result table every micro-batch (complete mode)."""
-    return (result.writeStream.outputMode("complete").foreachBatch(overwrite_result(root))
+    return (result.writeStream.outputMode("complete").foreachBatch(replace_result(root))
             .option("checkpointLocation", checkpoint))
 
 
+def store_changes(root: str):
+    """``foreachBatch`` function storing the rows each batch changes under its id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id:012d}")
+    return write
+
+
 def update_table(result: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
     """Store the rows each micro-batch changes (update mode) under the batch id."""
-    return (result.writeStream.outputMode("update").foreachBatch(overwrite_result(root))
+    return (result.writeStream.outputMode("update").foreachBatch(store_changes(root))
             .option("checkpointLocation", checkpoint))
 
 
@@ -59,46 +78,47 @@ def latest_updates(spark, root: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def latest_result(spark, root: str) -> DataFrame:
-    """The result table written by the newest batch."""
-    return spark.read.parquet(f"{root}/batch={_numbers(spark, root, 'batch')[-1]:012d}")
-
-
-def _numbers(spark, root: str, key: str) -> list[int]:
-    """Sorted values of the ``key=<n>`` folders under ``root``; an absent root has none.
-
-    Only the file listing is used: the partition column is the sole column
-    selected, so no file content is read.
-    """
+def _keyed_rows(spark, root: str) -> DataFrame:
+    """All rows of a keyed state table, older ones included; none before its first batch."""
     try:
-        listed = spark.read.format("binaryFile").load(root).select(key).distinct().collect()
+        return spark.read.schema(KEYED_SCHEMA).parquet(root)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return []
-        raise
-    return sorted(int(r[0]) for r in listed)
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], KEYED_SCHEMA)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """For each part of a keyed state table, the slot that was written last."""
+    return rows.groupBy("part").agg(F.max_by("slot", "version").alias("newest"))
 
 
-def upsert_latest(root: str, key: str = "key", value: str = "value", order: str = "seq"):
-    """``foreachBatch`` function keeping a keyed state table of the latest value per key.
+def upsert_latest(root: str, parts: int = 32):
+    """``foreachBatch`` function keeping a table of the latest value per key.
 
-    Batch ``n`` merges its changes into version ``n - 1`` and writes version
-    ``n``; a replayed batch rewrites the same version from the same input.
+    Keys are spread over ``parts`` by hash, and a batch rewrites only the parts
+    it has keys of. Each part has two slots that take turns: its last state
+    stays until the next one is complete, and a replayed batch starts from the
+    state before it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versions = [v for v in _numbers(spark, root, "version") if v < batch_id]
-        merged = batch.select(key, value, order)
-        if versions:
-            merged = merged.unionByName(spark.read.parquet(f"{root}/version={versions[-1]:012d}"))
-        (keyvalue.latest_by_key(merged, key, value, order)
-         .write.mode("overwrite").parquet(f"{root}/version={batch_id:012d}"))
+        part = F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("part")
+        changed = batch.select("key", "value", "seq", part).persist()
+        touched = [row.part for row in changed.select("part").distinct().collect()]
+        held = _keyed_rows(batch.sparkSession, root).where(F.col("part").isin(touched) & (F.col("version") < batch_id))
+        newest = _newest(held)
+        kept = held.join(newest, "part").where("slot = newest").select("key", "value", "seq", "part")
+        merged = keyvalue.latest_by_key(changed.union(kept)).select("key", "value", "seq", F.lit(batch_id).cast("long").alias("version"), part)
+        (merged.join(newest, "part", "left").withColumn("slot", F.coalesce(1 - F.col("newest"), F.lit(0))).drop("newest")
+         .repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "slot").parquet(root))
+        changed.unpersist()
     return write
 
 
 def latest_table(spark, root: str) -> DataFrame:
-    """The newest version of the keyed state table."""
-    return spark.read.parquet(f"{root}/version={_numbers(spark, root, 'version')[-1]:012d}")
+    """The current rows of the keyed state table."""
+    rows = _keyed_rows(spark, root)
+    return rows.join(_newest(rows), "part").where("slot = newest").select("key", "value", "seq")
 
 
 def keyed_state(changes: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
