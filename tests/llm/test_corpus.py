@@ -87,6 +87,15 @@ def test_benchmark_items_copied_or_reworded(spark, docs, none):
     assert decontamination.drop_contaminated(docs, items.where("item_id = 2")).count() == len(ROWS)
 
 
+def test_long_benchmark_items_are_found_whole(spark):
+    # Made-up items of 300 words, copied whole or only in part.
+    items = [(k, " ".join(f"t{(k * 7919 + j * j * 31 + j) % 2003}" for j in range(300))) for k in range(20)]
+    padding = " ".join(f"p{j}" for j in range(205))
+    texts = [(k, f"{padding} {text} {padding}") for k, text in items[:10]] + [(10, " ".join(items[10][1].split()[:100])), (11, padding)]
+    found = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert counted(found.collect()) == Counter((k, k, 1.0, True) for k in range(10))
+
+
 def test_repeated_lines_keep_the_first_occurrence(docs, none):
     kept = lines.remove_repeated_lines(docs)
     assert kept.columns == docs.columns and kept.count() == len(ROWS)

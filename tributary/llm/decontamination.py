@@ -1,10 +1,11 @@
 """Find documents that contain benchmark items, copied or paraphrased.
 
 1. Terms are weighted by how rare they are in the corpus (TF-IDF). A randomised
-   singular value decomposition of the benchmark's passages, computed in
+   singular value decomposition of the benchmark's items, computed in
    partitions, gives each term a place in a latent space.
-2. Every run of words in every document is placed there too. Items whose
-   direction is close are candidates.
+2. Every run of words in every document is placed there too, and so are the
+   items: whole, and those longer than a run also cut into overlapping runs.
+   Items with a direction that is close are candidates.
 3. A candidate counts if its words appear in the document in order: the longest
    common subsequence covers most of the item and the item's end, its answer, is
    there as written, or it covers nearly all of it.
@@ -31,12 +32,17 @@ DIMENSIONS = 96
 _DIRECTIONS = 256
 #: Words in half a passage; passages overlap by one half.
 HALF = 16
-#: Part of an item's weight that a passage must hold. Two halves hold this much of items up to about 80 words.
+#: Words between the starts of an item's passages. A copy's passages start within half of this from one of them.
+STEP = 8
+#: Part of the weight of an item, or of one of its passages, that a document's passage must hold.
 CONTAINED = 0.35
 #: Share of an item's words that counts even without its end.
 NEARLY_ALL = 0.85
-#: Items looked for in one pass over the documents, which bounds what is broadcast.
+#: Items, and bytes of their texts, looked for in one pass over the documents, which bounds what is broadcast.
 ITEMS_AT_ONCE = 4000
+BYTES_AT_ONCE = 4 << 20
+#: Directions compared with a slice's passages at a time, which bounds the table of their products.
+_COMPARED_AT_ONCE = 4096
 _SLICE = 1 << 20
 
 #: Bytes that make up words: letters, digits, and all beyond ASCII; the others separate them.
@@ -78,7 +84,8 @@ def searches(docs: DataFrame, benchmark: DataFrame, text_column: str, item_colum
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
     rarity = term_rarity(docs.select(F.col(text_column).cast("string").alias("text")))
     terms, places = latent_terms(items, rarity)
-    blocks = -(-items.count() // ITEMS_AT_ONCE)
+    size = items.agg(F.count("*").alias("items"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(-(-size.items // ITEMS_AT_ONCE), -(-size.bytes // BYTES_AT_ONCE))
     out = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
@@ -229,17 +236,22 @@ class Finder:
         #: The last row, zero, is for terms that the benchmark doesn't have.
         self.places = np.append(places * rarity[terms][:, None], np.zeros((1, places.shape[1]), np.float32), axis=0)
         words = folded_words(next(slices(pa.array([text for _, text in items], pa.string()), 1 << 40))[1])
-        self.items = []
-        directions, lengths = [], []
-        for k, (name, _) in enumerate(items):
-            own = words.hash[words.text == k]
-            place = self.places[self.row[own >> np.uint64(64 - TERM_BITS)]].sum(axis=0)
-            if len(own) and np.linalg.norm(place) > 0:
-                self.items.append((name, own.tolist(), positions(own.tolist())))
-                lengths.append(np.linalg.norm(place))
-                directions.append(place / lengths[-1])
-        self.directions = np.array(directions, np.float32).reshape(len(directions), self.places.shape[1])
-        self.lengths = np.array(lengths, np.float32)
+        owner, passage, word = item_passages(words)
+        rows = self.row[words.hash >> np.uint64(64 - TERM_BITS)]
+        directions = np.zeros((len(owner), self.places.shape[1]), np.float32)
+        for first in range(0, len(word), 1 << 16):
+            part = slice(first, first + (1 << 16))
+            np.add.at(directions, passage[part], self.places[rows[word[part]]])
+        lengths = np.linalg.norm(directions, axis=1)
+        placed = lengths > 0
+        #: The item that each direction belongs to.
+        self.owner, self.lengths = owner[placed], lengths[placed]
+        self.directions = directions[placed] / self.lengths[:, None]
+        bounds = np.searchsorted(words.text, np.arange(len(items) + 1))
+        own = [words.hash[bounds[k]:bounds[k + 1]].tolist() for k in range(len(items))]
+        self.items = [(name, hashes, positions(hashes)) for (name, _), hashes in zip(items, own)]
+        #: Passages of a text that start within so many words are compared with an item at once.
+        self.reach = np.maximum(np.diff(bounds) // 4 // HALF, 1) * HALF
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, str, float, bool]]:
         """The (text, item, share, has_answer) found in a slice of texts."""
@@ -258,21 +270,58 @@ class Finder:
         joined = np.append(text[:-1] == text[1:], False)
         places = places[:-1] + places[1:] * joined[:, None]
         norms = np.linalg.norm(places, axis=1)
-        along = places @ self.directions.T
-        near = (along > (self.similarity * np.maximum(norms, 1e-9))[:, None]) & (along > CONTAINED * self.lengths)
+        hits = [np.empty((2, 0), np.int64)]
+        for start in range(0, len(self.directions), _COMPARED_AT_ONCE):
+            part = slice(start, start + _COMPARED_AT_ONCE)
+            along = places @ self.directions[part].T
+            near = (along > (self.similarity * np.maximum(norms, 1e-9))[:, None]) & (along > CONTAINED * self.lengths[part])
+            passage, direction = np.nonzero(near)
+            hits.append(np.stack([passage, self.owner[part][direction]]))
+        passage, item = np.concatenate(hits, axis=1)
         best: dict[tuple[int, int], tuple[float, bool]] = {}
-        for passage, item in zip(*np.nonzero(near)):
-            t, (_, own, places_in) = int(text[passage]), self.items[item]
+        for t, item, begin, end in self._regions(text[passage], item, new[passage], first):
+            _, own, places_in = self.items[item]
             if best.get((t, item), (0.0, False))[0] == 1:
                 continue
-            begin = max(first[t], new[passage] - len(own))
-            region = words.hash[begin:min(first[t + 1], new[passage] + 2 * HALF + len(own))].tolist()
+            region = words.hash[max(first[t], begin - len(own)):min(first[t + 1], end + 2 * HALF + len(own))].tolist()
             found = compare(own, places_in, region, min(self.share, NEARLY_ALL))
             best[t, item] = max(found, best.get((t, item), (0.0, False)))
         for (t, item), (covered, answer) in best.items():
             if covered >= self.share and answer or covered >= NEARLY_ALL:
                 yield t, self.items[item][0], covered, answer
 
+    def _regions(self, text: np.ndarray, item: np.ndarray, start: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Close passages of a text that point to the same item, joined: (text, item, first start, last start)."""
+        if not len(text):
+            return
+        near = (start - first[text]) // self.reach[item]
+        order = np.lexsort((start, near, item, text))
+        text, item, start, near = text[order], item[order], start[order], near[order]
+        opens = np.ones(len(order), bool)
+        opens[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(near) != 0)
+        begins = np.flatnonzero(opens)
+        ends = np.append(begins[1:], len(order)) - 1
+        yield from zip(text[begins].tolist(), item[begins].tolist(), start[begins].tolist(), start[ends].tolist())
+
+
+def item_passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each item as a whole, and overlapping passages of those that are longer than one.
+
+    Returns the item of each passage, and for each word of each passage the
+    passage and the word's place in ``words``.
+    """
+    first = np.searchsorted(words.text, np.arange(words.n_texts + 1))
+    size = np.diff(first)
+    spare = np.maximum(size - 2 * HALF, 0)
+    count = np.where(spare > 0, -(-spare // STEP) + 1, 0)
+    cut = np.repeat(np.arange(words.n_texts), count)
+    nth = np.arange(len(cut)) - np.repeat(np.cumsum(count) - count, count)
+    begin = np.append(first[:-1], first[cut] + np.minimum(nth * STEP, spare[cut]))
+    length = np.append(size, np.full(len(cut), 2 * HALF))
+    passage = np.repeat(np.arange(len(begin)), length)
+    word = np.arange(len(passage)) - np.repeat(np.cumsum(length) - length - begin, length)
+    return np.append(np.arange(words.n_texts), cut), passage, word
+
 
 def positions(item: list[int]) -> dict[int, int]:
     """Where each word occurs in an item, as bits."""
