@@ -74,6 +74,16 @@ def test_personal_data(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_identifiers_with_spaces_are_found_whole(spark):
+    # Made-up phone and account numbers.
+    rows = [(k, f"my phone number +49 30 1234 56{k} or since 2019 phone +49 40 1234 56{k}") for k in range(10, 50)]
+    odd = {1: ("the phone number (030) 123 4567 is", "(030) 123 4567"), 2: ("phone number 12-34-56 7890 1235", "12-34-56 7890 1235"),
+           3: ("since 2024 phone 030/1234567", "030/1234567"), 4: ("my phone number a@b.de 77 x", "a@b.de")}
+    rows += [(k, text) for k, (text, _) in odd.items()]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 10").collect()
+    assert {r.doc_id: [odd[r.doc_id][0][s.start:s.end] for s in r.spans] for r in found} == {k: [span] for k, (_, span) in odd.items()}
+
+
 def test_benchmark_items_copied_or_reworded(spark, docs, none):
     item = "the quick brown fox jumps over the lazy dog while seven wizards brew strong coffee at midnight"
     items = spark.createDataFrame([(1, item), (2, None), (3, "entirely different words about steam engines and their boilers")], "item_id long, text string")

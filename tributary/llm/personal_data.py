@@ -1,8 +1,9 @@
 """Find personal data: first by patterns, then by the contexts that those finds share.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. These are
-the seeds. Every other token that could be an identifier is linked to the words
-before it, its context. Scores then pass back and forth between contexts and
+the seeds. Every other token that could be an identifier, or part of one that is
+written with spaces, is joined with its neighbours and linked to the words before
+them, their context. Scores then pass back and forth between contexts and
 tokens: a context is as trustworthy as the tokens seen in it, a token as its
 best context. Tokens in trusted contexts are reported although no pattern fits.
 """
@@ -60,9 +61,10 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def _matches(texts: DataFrame) -> DataFrame:
-    """Matches of all patterns: ``id``, ``text_key``, ``kind``, ``value``, ``context``, ``start``, ``end``.
+    """Matches of all patterns: ``id``, ``text_key``, ``kind``, ``value``, ``context``, ``follows``, ``start``, ``end``.
 
     Splitting a text at its matches gives what lies between them, and so their positions.
+    ``follows`` tells whether only spaces or tabs part a match from the one before.
     """
     pairs = []
     for kind, pattern in PATTERNS.items():
@@ -72,9 +74,14 @@ def _matches(texts: DataFrame) -> DataFrame:
             .select("id", "text_key", "all.kind", F.posexplode("all.found").alias("n", "found")).where("found.value IS NOT NULL")
             .select("id", "text_key", "kind", "n", "found.value", F.col("found.gap.chars").alias("gap"), F.col("found.gap.before").alias("before")))
     once = rows.dropDuplicates(["id", "text_key", "kind", "n"])
-    so_far = Window.partitionBy("id", "text_key", "kind").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    placed = once.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
-    return placed.select("id", "text_key", "kind", "value", _context(F.col("before")).alias("context"),
+    in_order = Window.partitionBy("id", "text_key", "kind").orderBy("n")
+    # Each match is a word at least, so two of them and what lies between always hold the last two words.
+    piece = F.right(F.concat("before", "value"), F.lit(_CONTEXT_CHARS))
+    earlier = F.concat(F.lag(piece, 2, "").over(in_order), F.lag(piece, 1, "").over(in_order), F.col("before"))
+    placed = (once.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("earlier", F.when(F.col("kind") == "token", F.right(earlier, F.lit(_CONTEXT_CHARS)))))
+    follows = (F.col("n") > 0) & (F.col("gap") <= _CONTEXT_CHARS) & F.col("before").rlike(r"^[\x20\x09]+$")
+    return placed.select("id", "text_key", "kind", "value", _context(F.col("earlier")).alias("context"), follows.alias("follows"),
                          (F.col("end") - F.length("value")).alias("start"), "end")
 
 
@@ -99,8 +106,9 @@ def _from_contexts(tokens: DataFrame, base: DataFrame, rounds: int, trust: float
     """Spans of tokens that no pattern finds but that stand in trusted contexts."""
     t, b = tokens.alias("t"), base.alias("b")
     overlap = F.expr("t.id <=> b.id AND t.text_key = b.text_key AND t.start < b.end AND b.start < t.end")
-    known = (t.where("context IS NOT NULL").join(b, overlap, "left").groupBy("t.id", "t.text_key", "t.value", "t.context", "t.start", "t.end")
-             .agg(F.min("b.kind").alias("seed")).checkpoint())
+    seen = (t.join(b, overlap, "left").groupBy("t.id", "t.text_key", "t.value", "t.context", "t.follows", "t.start", "t.end")
+            .agg(F.min(F.when(F.col("b.kind").isNotNull(), F.struct("b.kind", "b.start"))).alias("match")))
+    known = _joined(seen).where("context IS NOT NULL").checkpoint()
     links = known.groupBy("context", "value").agg(F.min("seed").alias("seed")).checkpoint()
     sizes = links.groupBy("context").agg(F.count("*").alias("tokens"))
     seeds = links.where("seed IS NOT NULL").groupBy("value", F.col("seed").alias("kind")).agg(F.lit(1.0).alias("belief"))
@@ -114,6 +122,17 @@ def _from_contexts(tokens: DataFrame, base: DataFrame, rounds: int, trust: float
     return known.where("seed IS NULL").join(best, "context").select("id", "text_key", "kind", "start", "end")
 
 
+def _joined(tokens: DataFrame) -> DataFrame:
+    """Neighbouring tokens as one, with the context of the first, if the same pattern's match or none covers them."""
+    in_order = Window.partitionBy("id", "text_key").orderBy("start")
+    opens = ~(F.col("follows") & F.col("match").eqNullSafe(F.lag("match").over(in_order)))
+    runs = tokens.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(in_order))
+    parts = F.sort_array(F.collect_list(F.struct("start", "value")))
+    return (runs.groupBy("id", "text_key", "run")
+            .agg(F.array_join(F.transform(parts, lambda part: part["value"]), " ").alias("value"), F.min(F.struct("start", "context"))["context"].alias("context"),
+                 F.min("start").alias("start"), F.max("end").alias("end"), F.min("match")["kind"].alias("seed")).drop("run"))
+
+
 def span_digests(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Counts of the patterns' finds per kind, and all spans as text: ``kind:start:end``, joined by commas."""
     listed = lambda column: F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
