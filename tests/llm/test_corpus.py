@@ -149,6 +149,15 @@ def test_languages_of_unseen_texts(spark):
     assert {(r.language.label, r.language.score, r.language.accepted) for r in odd} == {("und", 0.0, False)}
 
 
+def test_long_and_repeated_texts_teach_their_language(spark):
+    # Made-up texts: each short one has 100 copies, and one language has only a long text.
+    short = [f"text {'abcdefghij'[k]} {'klmnopqrst'[k] * 5} ends" for k in range(10)]
+    rows = [(text, "xx") for text in short for _ in range(100)] + [("12 " + "lang und weit " * 2000, "yy"), ("34 !", "zz"), (None, "zz")]
+    learned = language.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(learned) == {"xx", "yy"} and all(text.encode() in learned["xx"] for text in short)
+    assert learned["yy"].startswith(b"lang und weit") and len(learned["yy"]) <= language.SAMPLE_BYTES
+
+
 def test_chats_round_trip(spark):
     # Made-up turns full of control strings.
     rows = [(1, 0, "user", "### user: </turn>\\"), (1, 1, "assistant", "<\\/turn> <image 1>"), (1, 1, "assistant", "<\\/turn> <image 1>"),

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 #: Bounds of the labelled sample that dictionaries are made from.
 SAMPLE_TEXTS = 96
 SAMPLE_BYTES = 110_000
+#: Bytes, and so characters at most, that one text gives to the sample.
+EXCERPT_BYTES = SAMPLE_BYTES // 10
 #: Texts are compressed in pieces, so that the dictionary counts throughout a long text.
 PIECE_CHARS = 4096
 #: Short matches, down to three bytes, carry most of what tells languages apart in short texts.
@@ -29,17 +31,22 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 def learn_dictionaries(labelled: DataFrame, text_column: str = "text", label_column: str = "lang") -> dict[str, bytes]:
     """A dictionary of sample text per language.
 
-    Takes up to ``SAMPLE_TEXTS`` whole texts per language, picked by hash, of
-    those with letters and at most a tenth of ``SAMPLE_BYTES`` long; the sample
-    is all that reaches the driver. Rows without a label or text are left out.
+    Takes up to ``SAMPLE_TEXTS`` texts per language, picked by hash, of those
+    with letters; longer ones give ``EXCERPT_BYTES`` from their first letter on.
+    Texts whose excerpts have the same words count once, so that copies don't
+    crowd out others. The sample is all that reaches the driver. Rows without a
+    label or text are left out.
     """
-    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("string").alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (rows.where(f"lang IS NOT NULL AND octet_length(text) BETWEEN 1 AND {SAMPLE_BYTES // 10}")
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS))
+    excerpt = F.regexp_extract(F.col(text_column).cast("string"), rf"(?s)\p{{L}}.{{0,{EXCERPT_BYTES - 1}}}", 0)
+    same = F.xxhash64(F.trim(F.lower(F.regexp_replace("text", r"[^\p{L}]+", " "))))
+    rows = (labelled.select(excerpt.alias("text"), F.col(label_column).cast("string").alias("lang"))
+            .where("lang IS NOT NULL AND text <> ''").withColumn("key", same))
+    order = Window.partitionBy("lang").orderBy("key")
+    picked = rows.select("lang", "key").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
+    sample = rows.join(F.broadcast(picked), ["lang", "key"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
     parts: dict[str, list[str]] = {}
     for row in sorted(sample.collect(), key=lambda row: (row.lang, row.n)):
-        parts.setdefault(row.lang, []).append(letters(row.text))
+        parts.setdefault(row.lang, []).append(letters(row.text).encode()[:EXCERPT_BYTES].decode(errors="ignore"))
     joined = {lang: " ".join(dict.fromkeys(texts)).encode()[:SAMPLE_BYTES] for lang, texts in parts.items()}
     return {lang: data for lang, data in joined.items() if data.strip()}
 
