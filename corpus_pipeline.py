@@ -15,7 +15,7 @@ from tributary.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose language is clear; those without letters or between two languages go."""
-    identified = language.identify(docs, language.learn_dictionaries(docs), margin=0.002)
+    identified = language.identify(docs, language.learn_dictionaries(docs))
     return identified.where("language.accepted").select(docs.columns)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -10,6 +11,7 @@ import pytest
 import sentencepiece
 import xxhash
 
+import corpus_pipeline
 from tributary.llm import chat, decontamination, fingerprints, language, lines, mixing, near_copies, passages, personal_data, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, fingerprint string"
@@ -149,6 +151,17 @@ def test_languages_of_unseen_texts(spark):
     assert {(r.language.label, r.language.score, r.language.accepted) for r in odd} == {("und", 0.0, False)}
 
 
+def test_texts_in_no_learned_language_leave_the_corpus(spark):
+    # Made-up sentences from common words, and random letters.
+    chance = random.Random(1)
+    common = {"en": "the and of to in that with was for they have this from", "de": "der die und das nicht ist mit ein auf eine sich dem zu"}
+    rows = [(" ".join(chance.choices(common[lang].split(), k=60)), lang) for lang in common for _ in range(60)]
+    rows += [(" ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)), None) for _ in range(60)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "text string, lang string"), "")
+    assert kept.where("lang IS NOT NULL").count() == 120
+    assert kept.where("lang IS NULL").count() < 30, "most random letters go"
+
+
 def test_long_and_repeated_texts_teach_their_language(spark):
     # Made-up texts: each short one has 100 copies, and one language has only a long text.
     short = [f"text {'abcdefghij'[k]} {'klmnopqrst'[k] * 5} ends" for k in range(10)]
