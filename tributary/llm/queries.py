@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import decontamination, language, lines, mixing, near_copies, passages, personal_data, tokens
+from tributary.llm import decontamination, language, lines, mixing, near_copies, negatives, passages, personal_data, pieces, tokens
 from tributary.sources.tables import read_table
 
 
@@ -58,3 +58,19 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of the sources, weighted 5, 2, 1 in turn, takes from each document."""
     return mixing.mix_counts(read_table(spark, root, "documents"), weights=(5, 2, 1), share=1.5, repeats=2)
+
+
+def encoded_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of each document with an end id, and the text that they give back, as digests."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = read_table(spark, root, "documents").select("doc_id", pieces.encode(F.col("text"), model, end=True).alias("ids"))
+    return (encoded.withColumn("decoded", pieces.decode(F.col("ids"), model))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector and its five closest of the same label, the ten closest others that are clearly less close."""
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"), "embedding")
+    return negatives.mine(vectors, F.col("vec_id") % 100 == 0, scale=256, positives=5, k=10, low=(30, 100), high=(90, 100))
