@@ -131,3 +131,63 @@ def test_decoding_takes_only_json_numbers_and_whole_objects(spark):
                       envelope.utc_date(rows.created_at).cast("string").alias("day"), event_time().isNull().alias("no_time")).collect()
     assert got[0].number is None and [r.whole for r in got] == [True, False, True]
     assert [(r.day, r.no_time) for r in got] == [(None, True), (None, True), ("1970-01-02", False)]
+
+
+#: Made-up envelopes that are no strict JSON, or hold other types than text.
+_READING = '{"sensor_id": 1, "modality": 5, "unit": "MW", "temporal_aspect": "real_time"}'
+ODD_ENVELOPES = [
+    "{'payload': {'sensor_id': 1}}", f'{{"payload": {_READING}}}', f'{{"payload": {_READING}}} more', f'{{"payload": {_READING}}}]',
+    f'{{"payload": {_READING}}}, {{}}', '{"payload": "{\'sensor_id\': 1}"}', '{"payload": 7, "correlation_id": 12}',
+    '{"payload": [1], "correlation_id": ["a"], "schema_version": 1.5}', '{"payload": {"sensor_id": "2", "unit": 7, "temporal_aspect": ["x"], "modality": "3"}}',
+    '{"payload": {"sensor_id": true, "unit": ["MW"], "modality": true}, "correlation_id": true, "created_at": true}', "[]", "[{}]", "5", "null", "", " {} ", None,
+    '{"payload": "{}", "payload": "{\\"unit\\": \\"kW\\"}", "created_at": -1e30, "schema_version": 99999999999}']
+
+
+def test_decoding_matches_a_strict_parser(spark):
+    from brute import decode, violations
+    from tributary.operators import telemetry
+    rows = spark.createDataFrame(list(enumerate(ODD_ENVELOPES)), "offset long, value string").selectExpr(
+        "offset", "0 AS partition", "CAST(NULL AS BINARY) AS key", "CAST(value AS BINARY) AS value")
+    checked = telemetry.validate_readings(telemetry.decode_sensor_records(rows))
+    for row in checked.collect():
+        text = ODD_ENVELOPES[row.offset]
+        want = decode(None if text is None else text.encode())
+        for name in ("is_object", "payload_is_object", "correlation_id", "created_at", "sensor_id", "modality", "unit", "temporal_aspect"):
+            assert row[name] == want[name], (text, name)
+        assert row.violations == violations(want), text
+
+
+def test_view_events_need_text_names(spark):
+    from tributary.operators.metadata import view_events
+    rows = spark.createDataFrame([('{"entityUrn": "a", "actorUrn": 5, "timestamp": 7}',), ('{"entityUrn": 12}',), ("{'entityUrn': 'b'}",)], "value string")
+    assert [tuple(r) for r in view_events(rows.selectExpr("value", "'usage_events' AS topic")).collect()] == [(None, "a", None, None, 7)]
+
+
+def test_line_ends_and_odd_tokens_stay_in_their_fields(spark, tmp_path):
+    from tributary.functions.units import capacity_bytes
+    from tributary.sinks.exports import export_and_read_back
+    from tributary.sources.catalog import drive_csv_table
+    rows = spark.createDataFrame([("d", "s", "two\nlines", "5000000000\n")], "date string, serial_number string, model string, capacity_bytes string")
+    rows.write.options(header=True, ignoreTrailingWhiteSpace=False).csv(f"{tmp_path}/daily")
+    table = drive_csv_table(spark, f"{tmp_path}/daily", "line_ends", "daily_" + tmp_path.name.replace("-", "_"))
+    assert table.collect() == rows.collect()
+    assert rows.select(capacity_bytes(rows.capacity_bytes)).first()[0] is None
+    words = ["\0", "", "null", '"', "a\rb", "\\", ","]
+    counts = spark.createDataFrame([(word, 1) for word in words], "word string, count long")
+    back = export_and_read_back(counts, f"{tmp_path}/exports").groupBy("format").agg({"word": "collect_list"}).collect()
+    assert len(back) == 4 and all(sorted(words) == sorted(found) for _, found in back)
+
+
+def test_times_far_off_do_not_stop_a_job(spark, tmp_path):
+    import json
+    from tributary.plans import telemetry
+    payload = json.loads(_READING)
+    made = [(json.dumps({"payload": payload | {"temporal_aspect": aspect}, "created_at": at, "correlation_id": "c"}), n)
+            for n, (at, aspect) in enumerate([(5.0, "edge_prediction"), (9.0, "real_time"), (-1e30, "real_time"), (1e30, "real_time"), (1e300, "edge_prediction")])]
+    (spark.createDataFrame(made, "value string, offset long")
+     .selectExpr("CAST('1' AS BINARY) AS key", "CAST(value AS BINARY) AS value", "'sensor_ingestion' AS topic", "0 AS partition", "offset",
+                 "TIMESTAMP '2024-03-04' AS timestamp").write.parquet(f"{tmp_path}/topic_log.parquet"))
+    assert [tuple(r) for r in telemetry.prediction_errors(spark, str(tmp_path)).collect()] == [("1", 2, 1, 0.0, 0.0)]
+    for job in (telemetry.sensor_averages, telemetry.sensor_daily_means, telemetry.late_record_counts, telemetry.sensor_gap_report,
+                telemetry.clean_sensor_topic, telemetry.validate_readings, telemetry.encode_envelopes):
+        assert job(spark, str(tmp_path)).count() > 0

@@ -10,12 +10,10 @@ nested directly. The payload carries ``sensor_id``, ``modality`` (the reading,
 in MW), ``unit`` and ``temporal_aspect``.
 
 Decoding rules: ``sensor_id`` is read as text, so ``1`` and ``"1"`` both give
-``'1'``; ``modality`` and ``created_at`` are taken only from JSON numbers; a
-wrong type or a missing field gives null. Spark's ``from_json`` does exactly
-this with a declared schema: a string field accepts numbers as their text, a
-double field rejects strings, and a field that fails leaves the other fields
-intact. A nested payload object arrives as its JSON text under a string field,
-so one second ``from_json`` decodes both payload forms.
+``'1'``; ``modality`` and ``created_at`` are taken only from JSON numbers, the
+other text fields only from JSON strings; a wrong type or a missing field gives
+null and leaves the other fields intact. Only strict JSON counts: text with
+single quotes, or with something after the object, is no JSON object.
 """
 
 from __future__ import annotations
@@ -23,10 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ENVELOPE_SCHEMA = "payload string, correlation_id string, created_at double, schema_version int"
-PAYLOAD_SCHEMA = "sensor_id string, modality double, unit string, temporal_aspect string"
-# Text such as "NaN" is no number.
-STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
+# Fields that are text may hold any JSON value; as variants they keep their type.
+ENVELOPE_SCHEMA = "payload variant, correlation_id variant, created_at double, schema_version int"
+PAYLOAD_SCHEMA = "sensor_id variant, modality double, unit variant, temporal_aspect variant"
+# Text such as "NaN" is no number, and single quotes don't make a string.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 SENSOR_TOPIC = "sensor_ingestion"
 
@@ -45,19 +44,56 @@ def is_one_value(text: Column) -> Column:
     return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
+def read_object(text: Column, schema: str) -> Column:
+    """The JSON object in ``text``, read with ``schema``; null unless ``text`` is one strict JSON object.
+
+    The text is parsed once, as the first element of an array with a mark
+    behind it: text after the object moves the mark or breaks the array.
+    """
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), f"array<struct<{schema}, _end: boolean>>", STRICT_JSON)
+    whole = lambda a: F.when((F.size(a) == 2) & F.get(a, F.lit(1))["_end"], F.get(a, F.lit(0)))
+    return F.get(F.transform(F.array(marked), whole), F.lit(0))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one JSON object; false for arrays, scalars, junk, and objects with text after them."""
-    return F.json_object_keys(text).isNotNull() & is_one_value(text)
+    return read_object(text, "_any: boolean").isNotNull()
+
+
+def string_of(value: Column) -> Column:
+    """The text of a variant that is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def name_of(value: Column) -> Column:
+    """The text of a variant that is a JSON string or number, else null."""
+    is_name = F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_name, F.try_variant_get(value, "$", "string"))
+
+
+def envelope_fields(envelope: Column) -> Column:
+    """An envelope read with its schema as plain fields, the payload as JSON text; null without an envelope."""
+    payload = envelope["payload"]
+    nested = F.when(F.schema_of_variant(payload).startswith("OBJECT"), F.to_json(payload))
+    return F.when(envelope.isNotNull(), F.struct(
+        F.coalesce(string_of(payload), nested).alias("payload"), string_of(envelope["correlation_id"]).alias("correlation_id"),
+        envelope["created_at"].alias("created_at"), envelope["schema_version"].alias("schema_version")))
 
 
 def decode_envelope(text: Column) -> Column:
-    """Struct of the envelope fields; all null when ``text`` is not a JSON object."""
-    return F.from_json(text, ENVELOPE_SCHEMA, STRICT_NUMBERS)
+    """Struct of the envelope as read with :data:`ENVELOPE_SCHEMA`; null when ``text`` is not a JSON object."""
+    return read_object(text, ENVELOPE_SCHEMA)
 
 
 def decode_payload(payload_text: Column) -> Column:
-    """Struct of the reading fields from the payload's JSON text."""
-    return F.from_json(payload_text, PAYLOAD_SCHEMA, STRICT_NUMBERS)
+    """Struct of the payload as read with :data:`PAYLOAD_SCHEMA`; null when it is not a JSON object."""
+    return read_object(payload_text, PAYLOAD_SCHEMA)
+
+
+def reading_fields(reading: Column) -> dict[str, Column]:
+    """The plain fields of a payload read with its schema."""
+    return {"sensor_id": name_of(reading["sensor_id"]), "modality": reading["modality"],
+            "unit": string_of(reading["unit"]), "temporal_aspect": string_of(reading["temporal_aspect"])}
 
 
 def is_valid_reading(sensor_id: Column, modality: Column, unit: Column, aspect: Column) -> Column:

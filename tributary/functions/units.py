@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def capacity_bytes(text: Column) -> Column:
     """Bytes as a 64-bit integer when ``text`` is an optional minus sign and digits, else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))
 
 
 def capacity_gigabytes(bytes_: Column) -> Column:

@@ -17,8 +17,6 @@ from tributary.functions import envelope as env
 
 RECORD = "record"
 DEAD_LETTER = "dead_letter"
-_ENVELOPE_STRUCT = ("struct<payload:string,correlation_id:string,created_at:double,"
-                    "schema_version:int>")
 
 
 def archive_lines(log: DataFrame) -> DataFrame:
@@ -31,7 +29,7 @@ def archive_lines(log: DataFrame) -> DataFrame:
                       F.lit(',"value":'), one_line, F.lit("}"))
     dead = F.to_json(F.struct(F.col("offset"), F.col("key").cast("string").alias("message_key"),
                               text.alias("raw_value")))
-    is_record = F.coalesce(env.is_json_object(text), F.lit(False))
+    is_record = env.is_json_object(text)
     return log.select(
         F.when(is_record, F.lit(RECORD)).otherwise(F.lit(DEAD_LETTER)).alias("kind"),
         "partition",
@@ -40,12 +38,12 @@ def archive_lines(log: DataFrame) -> DataFrame:
 
 def read_archive(spark: SparkSession, root: str, value_as_text: bool = False) -> DataFrame:
     """Landed records with a declared schema: envelope struct, or the value as JSON text."""
-    value_type = "string" if value_as_text else _ENVELOPE_STRUCT
+    value_type = "string" if value_as_text else f"struct<{env.ENVELOPE_SCHEMA}>"
     df = (spark.read.schema(f"offset long, message_key string, value {value_type}, kind string, partition int")
-          .json(root)
+          .options(**env.STRICT_JSON).json(root)
           .where(F.col("kind") == RECORD))
-    return df.select("partition", "offset", "message_key",
-                     "value")
+    value = F.col("value") if value_as_text else env.envelope_fields(F.col("value"))
+    return df.select("partition", "offset", "message_key", value.alias("value"))
 
 
 def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.envelope import is_json_object
+from tributary.functions.envelope import read_object, string_of
 from tributary.session import checkpoint_root
 
-VIEW_SCHEMA = "type string, entityUrn string, section string, actorUrn string, timestamp long"
+VIEW_SCHEMA = "type variant, entityUrn variant, section variant, actorUrn variant, timestamp long"
 USAGE_TOPIC = "usage_events"
 
 
@@ -122,9 +122,9 @@ def view_events(log: DataFrame) -> DataFrame:
     The fields leave through ``inline``, so filters on them don't repeat the parse.
     """
     text = F.col("value").cast("string")
-    parsed = (log.where(F.col("topic") == USAGE_TOPIC)
-              .select(F.when(is_json_object(text), F.from_json(text, VIEW_SCHEMA)).alias("e"))
-              .select(F.inline(F.array("e"))))
+    names = (string_of(F.col("e")[name]).alias(name) for name in ("type", "entityUrn", "section", "actorUrn"))
+    parsed = (log.where(F.col("topic") == USAGE_TOPIC).select(read_object(text, VIEW_SCHEMA).alias("e"))
+              .select(F.inline(F.array(F.struct(*names, F.col("e.timestamp").alias("timestamp"))))))
     return parsed.where(F.col("entityUrn").isNotNull())
 
 

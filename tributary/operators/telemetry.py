@@ -31,18 +31,17 @@ def decode_sensor_records(log: DataFrame) -> DataFrame:
     reading fields. Undecodable values keep their row with null fields.
     """
     text = F.col("value").cast("string")
-    checked = log.select("*", F.col("key").cast("string").alias("message_key"),
-                         text.alias("value_text"), env.is_json_object(text).alias("is_object"))
-    decoded = checked.withColumn("_env", F.when(F.col("is_object"),
-                                                env.decode_envelope(F.col("value_text"))))
+    decoded = log.select("*", F.col("key").cast("string").alias("message_key"),
+                         text.alias("value_text"), env.decode_envelope(text).alias("_env"))
+    decoded = decoded.withColumn("_env", env.envelope_fields(F.col("_env")))
     return decode_envelope_fields(decoded, "_env")
 
 
 def decode_envelope_fields(df: DataFrame, envelope: str) -> DataFrame:
     """Expand an envelope struct column and decode the payload text inside it.
 
-    A payload that is not a JSON object decodes to null reading fields; only
-    validation needs to tell it apart (:func:`validate_readings`). Each JSON
+    ``is_object`` tells whether there is an envelope, ``payload_is_object``
+    whether its payload is a JSON object; others give null fields. Each JSON
     parse sits in its own projection, and the decoded fields come out of a
     one-row ``inline`` generator. Filters on decoded fields then stay above
     the generator instead of being pushed below it, where the optimizer would
@@ -51,14 +50,13 @@ def decode_envelope_fields(df: DataFrame, envelope: str) -> DataFrame:
     payload = F.col(f"{envelope}.payload")
     parsed = df.withColumn("_reading", env.decode_payload(payload))
     fields = F.struct(
+        F.col(envelope).isNotNull().alias("is_object"),
+        F.col("_reading").isNotNull().alias("payload_is_object"),
         payload.alias("payload"),
         F.col(f"{envelope}.correlation_id").alias("correlation_id"),
         F.col(f"{envelope}.created_at").alias("created_at"),
         F.col(f"{envelope}.schema_version").alias("schema_version"),
-        F.col("_reading.sensor_id").alias("sensor_id"),
-        F.col("_reading.modality").alias("modality"),
-        F.col("_reading.unit").alias("unit"),
-        F.col("_reading.temporal_aspect").alias("temporal_aspect"),
+        *(field.alias(name) for name, field in env.reading_fields(F.col("_reading")).items()),
     )
     keep = [c for c in df.columns if c != envelope]
     return parsed.select(*keep, F.inline(F.array(fields)))
@@ -94,9 +92,8 @@ def validate_readings(decoded: DataFrame) -> DataFrame:
 
     A record is unparseable when its value or its payload is not a JSON object.
     """
-    payload_is_object = F.coalesce(env.is_json_object(F.col("payload")), F.lit(False))
     violations = env.violation_codes(
-        F.col("is_object") & payload_is_object,
+        F.col("payload_is_object"),
         F.col("sensor_id"), F.col("modality"), F.col("unit"), F.col("temporal_aspect"))
     return decoded.withColumn("violations", violations)
 
@@ -208,7 +205,10 @@ def prediction_errors(decoded: DataFrame) -> DataFrame:
     rows = (valid_readings(decoded).where((F.col("unit") == "MW") & F.col("created_at").isNotNull())
             .select("sensor_id", "created_at", "modality", (~real).alias("predicts"),
                     F.when(real, F.struct("created_at", "partition", "offset", "modality")).alias("reading")).checkpoint())
-    matched = running_before(rows, ["sensor_id"], -F.floor(F.col("created_at") / 60), [F.col("created_at").desc(), "predicts"],
+    # Times far off share the first or last minute.
+    limit = F.lit(env.MAX_SECONDS)
+    minute = -F.floor(F.greatest(-limit, F.least(limit, F.col("created_at"))) / 60)
+    matched = running_before(rows, ["sensor_id"], minute, [F.col("created_at").desc(), "predicts"],
                              F.col("reading"), "min", "next").where("predicts")
     error = F.col("modality") - F.col("next.modality")
     return (matched.groupBy("sensor_id")
@@ -230,15 +230,16 @@ def clean_messages(log: DataFrame) -> DataFrame:
     'quarantine' and keep their key and value.
     """
     text = F.col("value").cast("string")
-    envelope = F.from_json(text, "payload string, correlation_id variant, created_at string", env.STRICT_NUMBERS)
-    rows = (first_deliveries(log).withColumn("_env", F.when(env.is_json_object(text), envelope))
-            .withColumn("_reading", F.when(env.is_json_object(F.col("_env.payload")), env.decode_payload(F.col("_env.payload")))))
+    envelope = env.read_object(text, "payload variant, correlation_id variant, created_at variant, schema_version int")
+    rows = (first_deliveries(log).withColumn("_env", envelope).withColumn("_fields", env.envelope_fields(F.col("_env")))
+            .withColumn("_payload", env.decode_payload(F.col("_fields.payload"))))
+    rows = rows.withColumn("_reading", F.struct(*(field.alias(name) for name, field in env.reading_fields(F.col("_payload")).items())))
     sensor, unit, aspect = (F.col(f"_reading.{name}") for name in ("sensor_id", "unit", "temporal_aspect"))
     reading = env.in_megawatts(F.col("_reading.modality"), unit)
     good = F.coalesce(env.is_valid_reading(sensor, reading, unit, aspect), F.lit(False))
-    given_id = F.when(F.schema_of_variant("_env.correlation_id") == "STRING", F.try_variant_get("_env.correlation_id", "$", "string"))
-    given_time = F.when(F.col("_env.created_at").rlike(_NUMBER), F.col("_env.created_at")).try_cast("double")
-    message = env.encode_envelope(env.encode_payload(sensor, reading, F.lit("MW"), aspect), given_id, given_time)
+    given_time = env.name_of(F.col("_env.created_at"))
+    given_time = F.when(given_time.rlike(_NUMBER), given_time).try_cast("double")
+    message = env.encode_envelope(env.encode_payload(sensor, reading, F.lit("MW"), aspect), F.col("_fields.correlation_id"), given_time)
     return rows.select("partition", "offset", F.when(good, F.lit("published")).otherwise(F.lit("quarantine")).alias("kind"),
                        F.when(good, F.encode(sensor, "UTF-8")).otherwise(F.col("key")).alias("key"),
                        F.when(good, F.encode(message, "UTF-8")).otherwise(F.col("value")).alias("value"))

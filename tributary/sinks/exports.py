@@ -17,11 +17,11 @@ COUNT_AVRO_SCHEMA = ('{"type": "record", "name": "word_count", "fields": ['
                      '{"name": "count", "type": "long"}]}')
 
 # CSV settings that keep every token intact: quoted empty strings read back as
-# empty (nulls are written as NUL, which no token holds), kept edge white
+# empty (nulls are written as a space, which no token holds), kept edge white
 # space, and LF as the only record separator so CR stays inside a field.
 _CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "lineSep": "\n", "escape": '"',
-                "quoteAll": "true", "emptyValue": "", "nullValue": "\u0000"}
+                "quoteAll": "true", "emptyValue": "", "nullValue": " "}
 
 
 def write_formats(counts: DataFrame, root: str, formats=("json", "csv", "parquet", "avro")) -> None:

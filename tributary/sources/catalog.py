@@ -30,10 +30,13 @@ def register_table(spark: SparkSession, database: str, name: str, fmt: str, loca
 
 def drive_csv_table(spark: SparkSession, location: str, database: str = "drive_stats",
                     name: str = "daily") -> DataFrame:
-    """Daily drive CSV files with a header, first four columns bound by position as text."""
+    """Daily drive CSV files with a header, first four columns bound by position as text.
+
+    A quoted field may hold line ends, so each file is read by one task.
+    """
     register_table(spark, database, name, "csv", location,
                    "date STRING, serial_number STRING, model STRING, capacity_bytes STRING",
-                   {"header": "true", "recursiveFileLookup": "true"})
+                   {"header": "true", "recursiveFileLookup": "true", "multiLine": "true"})
     return spark.table(f"{database}.{name}")
 
 
