@@ -7,13 +7,13 @@ import os
 
 import duckdb
 
-from tributary.sources.tables import TABLES
+from tributary.sources.tables import OTHER_TABLES, TABLES
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
+    for t in (*TABLES, *OTHER_TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return con.execute(sql).fetchall()
 

@@ -18,11 +18,12 @@ from tributary.functions import envelope as env
 from tributary.operators import archive, telemetry
 from tributary.operators import text as text_ops
 from tributary.sources.tables import read_table, table_glob
-from tributary.sources.topics import topic_stream
-from tributary.streaming import aggregates
+from tributary.sources.topics import TOPIC_SCHEMA, topic_stream
+from tributary.streaming import aggregates, deliveries, experiments
 from tributary.streaming import telemetry as stream_telemetry
 from tributary.streaming import text as stream_text
-from tributary.streaming.runner import run_available
+from tributary.streaming import texts as stream_texts
+from tributary.streaming.runner import batches_before, run_available
 
 
 def _sensor_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,3 +264,39 @@ def latest_by_key_stream(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.latest_table(spark, f"{run}/table")
 
 
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, files: int | None = None) -> DataFrame:
+    """A table's files as a stream, at most ``files`` of them per batch."""
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    return (reader.option("maxFilesPerTrigger", files) if files else reader).parquet(table_glob(folder, f"{name}.parquet"))
+
+
+def sensor_stream_deduplicated(spark: SparkSession, folder: str, memory_seconds: int = 24 * 3600) -> DataFrame:
+    """Each message of the sensor topic once; deliveries are remembered for a day."""
+    session.prepare(spark)
+    run = session.run_folder(spark, "deliveries")
+    _twice(lambda: deliveries.first_deliveries(_sensor_stream(spark, folder), memory_seconds).writeStream.format("parquet")
+           .option("path", f"{run}/published").option("checkpointLocation", f"{run}/checkpoint"))
+    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/published").select("partition", "offset", "key", "value", "timestamp")
+
+
+def texts_from_stream(spark: SparkSession, folder: str, limit_seconds: int = 6 * 3600, files: int | None = None) -> DataFrame:
+    """Texts rebuilt while their sentences arrive: each once, complete or, after the limit or the end, incomplete."""
+    session.prepare(spark)
+    run = session.run_folder(spark, "texts")
+    with stream_texts.keyed_state_store(spark):
+        _twice(lambda: stream_texts.publish_texts(
+            stream_texts.rebuilt_texts(table_stream(spark, folder, "sentence_messages", files), limit_seconds), f"{run}/texts", f"{run}/checkpoint"))
+    published = batches_before(spark, f"{run}/texts", stream_texts.TEXT_SCHEMA)
+    return published.unionByName(stream_texts.waiting_texts(spark, f"{run}/checkpoint", f"{run}/texts"))
+
+
+def live_experiment_results(spark: SparkSession, folder: str, limit: str = "24 hours", files: int | None = None) -> DataFrame:
+    """Measurements joined with their experiments while both arrive; those without an experiment have no creation time."""
+    session.prepare(spark)
+    run = session.run_folder(spark, "live_results")
+    _twice(lambda: experiments.live_results(table_stream(spark, folder, "measurements", files), table_stream(spark, folder, "experiments", files), limit)
+           .writeStream.format("parquet").option("path", f"{run}/results").option("checkpointLocation", f"{run}/checkpoint"))
+    published = spark.read.schema(experiments.RESULT_SCHEMA).parquet(f"{run}/results")
+    return published.unionByName(experiments.unmatched(read_table(spark, folder, "measurements"), published))

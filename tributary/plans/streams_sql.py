@@ -41,3 +41,25 @@ FROM r
 LATEST_BY_KEY_STREAM = """
 SELECT key, arg_max(value, seq) AS value, max(seq) AS seq FROM kv_changes GROUP BY key
 """
+
+LIVE_EXPERIMENT_RESULTS = """
+SELECT m.id, m.experiment_id, e.created_date, m.measured_at, m.value, m.valid
+FROM measurements m LEFT JOIN experiments e ON e.id = m.experiment_id
+  AND e.created_date BETWEEN m.measured_at - INTERVAL 24 HOURS AND m.measured_at + INTERVAL 24 HOURS
+"""
+
+TEXTS_FROM_STREAM = """
+WITH timed AS (SELECT *, min(received_at) OVER (PARTITION BY text_id, pieces) AS first
+               FROM sentence_messages WHERE piece_no BETWEEN 1 AND pieces),
+  kept AS (SELECT text_id, pieces, piece_no, arg_min(sentence, (received_at, sentence)) AS sentence
+           FROM timed WHERE received_at <= first + INTERVAL 6 HOURS GROUP BY ALL)
+SELECT text_id, pieces, count(*) AS received, count(*) = pieces AS complete,
+  CASE WHEN count(*) = pieces THEN string_agg(sentence, '.' ORDER BY piece_no) END AS text
+FROM kept GROUP BY text_id, pieces
+"""
+
+#: The sensor topic without redeliveries, however late they come.
+FIRST_DELIVERIES = """
+SELECT "partition", "offset", key, value, "timestamp" FROM topic_log WHERE topic = 'sensor_ingestion'
+QUALIFY row_number() OVER (PARTITION BY "partition", key, value ORDER BY "offset") = 1
+"""

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: The tables the jobs read, each stored as ``<root>/<name>.parquet``.
 TABLES = (
-    "drive_days", "topic_log", "group_offsets", "offset_commits", "book_lines", "lexicon", "experiments",
+    "drive_days", "topic_log", "group_offsets", "book_lines", "lexicon", "experiments",
     "results", "kv_changes", "enrolments", "group_forms", "account_files", "assets",
 )
 
+#: Further tables, which the catalog reports leave out.
+OTHER_TABLES = ("offset_commits", "measurements", "sentence_messages", "dataset_schemas")
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
