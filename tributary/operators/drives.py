@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.units import capacity_bytes, capacity_gigabytes
@@ -104,3 +104,19 @@ def daily_failures(drives: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("drives"),
                  F.count_if("failed").alias("failures"))
             .withColumn("failure_rate", F.col("failures") / F.col("drives")))
+
+
+def survival(days: DataFrame) -> DataFrame:
+    """The share of each model's drives expected to survive each day of power-on age.
+
+    At each age, drives seen then are at risk, whatever happened before; so
+    drives that were old when first seen, or left without failing, count rightly.
+    """
+    hours = F.when(F.col("smart_9_raw").rlike(r"\A[0-9]+\z"), F.col("smart_9_raw").try_cast("bigint"))
+    seen = (days.withColumn("_hours", hours).where(F.col("_hours").isNotNull())
+            .select("model", "serial_number", F.expr("_hours div 24").alias("age_days"), (F.col("failure") == "1").alias("failed")))
+    drives = seen.groupBy("model", "age_days", "serial_number").agg(F.coalesce(F.bool_or("failed"), F.lit(False)).alias("failed"))
+    ages = drives.groupBy("model", "age_days").agg(F.count("*").alias("at_risk"), F.count_if("failed").alias("failures"))
+    until = Window.partitionBy("model").orderBy("age_days").rowsBetween(Window.unboundedPreceding, 0)
+    share = 1 - F.col("failures") / F.col("at_risk")
+    return ages.withColumn("survival", F.product(share).over(until))

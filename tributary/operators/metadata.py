@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.envelope import read_object, string_of
@@ -64,40 +64,57 @@ def column_edges(assets: DataFrame) -> DataFrame:
             .distinct())
 
 
-def transitive_upstreams(edges: DataFrame, node: Sequence[str], upstream: Sequence[str],
-                         max_depth: int | None = 10, first: DataFrame | None = None) -> DataFrame:
+def transitive_upstreams(edges: DataFrame, node: Sequence[str], upstream: Sequence[str], max_depth: int | None = 10) -> DataFrame:
     """Every node reachable upstream in 1 to ``max_depth`` hops (None: any number), with the fewest hops.
 
-    ``first`` may hold the edges that the search starts with, instead of all.
-
-    Breadth-first: each round joins the newest frontier with the edges and
-    keeps only pairs not reached before, so a cycle ends the search instead
-    of looping, and a node is never its own upstream. Each round's new pairs
-    are checkpointed once, so every round plans over stored inputs only.
+    Each round doubles the length of the known ways: one of k+1 to 2k hops is a
+    way of exactly k hops and a known one behind it. A chain of 500 nodes thus
+    takes ten rounds. Only pairs not reached before are kept, so a cycle ends
+    the search, and a node is never its own upstream.
     """
     checkpoint_root(edges.sparkSession)
     node, upstream = list(node), list(upstream)
     key = node + upstream
-    first = (edges if first is None else first).select(*key).distinct().where(~_same(node, upstream)).withColumn("depth", F.lit(1))
-    rounds = [first.checkpoint()]
-    renamed = edges.select(*[F.col(n).alias(f"_hop_{i}") for i, n in enumerate(node)],
-                           *[F.col(u).alias(f"_next_{i}") for i, u in enumerate(upstream)]).distinct()
-    renamed = renamed.checkpoint()
-    for depth in count(2) if max_depth is None else range(2, max_depth + 1):
-        frontier = rounds[-1]
-        step = frontier.join(renamed, [frontier[u] == renamed[f"_hop_{i}"]
-                                       for i, u in enumerate(upstream)])
-        step = step.select(*[F.col(n) for n in node],
-                           *[F.col(f"_next_{i}").alias(u) for i, u in enumerate(upstream)])
-        seen = reduce(DataFrame.unionByName, [r.select(*key) for r in rounds])
-        fresh = (step.where(~_same(node, upstream)).distinct()
-                 .join(seen, key, "left_anti").withColumn("depth", F.lit(depth)).checkpoint())
+    rounds = [edges.select(*key).distinct().where(~_same(node, upstream)).withColumn("depth", F.lit(1)).checkpoint()]
+    depth = 1
+    while max_depth is None or depth < max_depth:
+        known = reduce(DataFrame.unionByName, rounds)
+        behind = known.select(*[F.col(name).alias(f"_from_{i}") for i, name in enumerate(node)],
+                              *[F.col(name).alias(f"_to_{i}") for i, name in enumerate(upstream)], F.col("depth").alias("_further"))
+        longest = rounds[-1].where(F.col("depth") == depth)
+        if longest.isEmpty():
+            break
+        ways = (longest.join(behind, [longest[name] == behind[f"_from_{i}"] for i, name in enumerate(upstream)])
+                .select(*node, *[F.col(f"_to_{i}").alias(name) for i, name in enumerate(upstream)],
+                        (F.col("depth") + F.col("_further")).alias("depth")))
+        if max_depth is not None:
+            ways = ways.where(F.col("depth") <= max_depth)
+        fresh = (ways.where(~_same(node, upstream)).groupBy(*key).agg(F.min("depth").alias("depth"))
+                 .join(known.select(*key), key, "left_anti").checkpoint())
         if fresh.isEmpty():
             break
         rounds.append(fresh)
+        depth *= 2
     return reduce(DataFrame.unionByName, rounds)
 
 
+def reachable(edges: DataFrame, node: str, target: str, first: DataFrame) -> DataFrame:
+    """Every pair that starts with the edges ``first`` and goes on along ``edges``, with its fewest hops.
+
+    Goes hop by hop, because few nodes are visited from few starts.
+    """
+    checkpoint_root(edges.sparkSession)
+    rounds = [first.select(node, target).distinct().where(F.col(node) != F.col(target)).withColumn("depth", F.lit(1)).checkpoint()]
+    hops = edges.select(F.col(node).alias("_from"), F.col(target).alias("_to")).distinct().checkpoint()
+    for depth in count(2):
+        seen = reduce(DataFrame.unionByName, rounds).select(node, target)
+        step = rounds[-1].join(hops, F.col(target) == F.col("_from")).select(node, F.col("_to").alias(target)).distinct()
+        fresh = step.where(F.col(node) != F.col(target)).join(seen, [node, target], "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
+        if fresh.isEmpty():
+            return reduce(DataFrame.unionByName, rounds)
+        rounds.append(fresh)
+
+
 def _same(node: Sequence[str], upstream: Sequence[str]) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(n) == F.col(u) for n, u in zip(node, upstream)])
 
@@ -111,7 +128,7 @@ def tag_exposure(assets: DataFrame, tag: str = "pii") -> DataFrame:
     snapshot = current_snapshot(assets)
     tagged = snapshot.where(F.array_contains("tags", tag)).select(F.col("dataset").alias("tagged")).distinct()
     uses = dataset_edges(assets).select(F.col("upstream").alias("tagged"), "dataset")
-    reached = transitive_upstreams(uses, ["tagged"], ["dataset"], None, uses.join(tagged, "tagged", "left_semi"))
+    reached = reachable(uses, "tagged", "dataset", uses.join(tagged, "tagged", "left_semi"))
     return (reached.join(tagged.select(F.col("tagged").alias("dataset")), "dataset", "left_anti")
             .groupBy("dataset").agg(F.count("*").alias("tagged_upstreams"), F.min("depth").alias("nearest")))
 
@@ -154,3 +171,68 @@ def dataset_view_counts(views: DataFrame, assets: DataFrame) -> DataFrame:
                     F.timestamp_millis("_first").alias("first_view"),
                     F.timestamp_millis("_last").alias("last_view"),
                     F.coalesce(F.col("_known"), F.lit(False)).alias("known")))
+
+
+def change_impact(assets: DataFrame, views: DataFrame) -> DataFrame:
+    """Per dataset of the current snapshot: the datasets built on it, and the owners and viewers of all of these and itself."""
+    datasets = current_snapshot(assets).select("dataset", "owners")
+    built = (transitive_upstreams(dataset_edges(assets), ["dataset"], ["upstream"], None)
+             .select(F.col("upstream").alias("changed"), "dataset")
+             .unionAll(datasets.select(F.col("dataset").alias("changed"), "dataset").distinct()).checkpoint())
+    people = (datasets.select("dataset", F.explode("owners").alias("person"), F.lit(True).alias("owns")).where(F.col("person").isNotNull())
+              .unionAll(views.where(F.col("actorUrn").isNotNull()).select("entityUrn", "actorUrn", F.lit(False))).distinct())
+    concerned = built.join(people, "dataset").select("changed", "person", "owns").distinct().groupBy("changed").agg(
+        F.count_if("owns").alias("owners"), F.count_if(~F.col("owns")).alias("viewers"))
+    return (datasets.select(F.col("dataset").alias("changed")).distinct()
+            .join(built.groupBy("changed").agg((F.count("*") - 1).alias("downstream")), "changed")
+            .join(concerned, "changed", "left")
+            .select(F.col("changed").alias("dataset"), "downstream", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("owners", "viewers"))))
+
+
+def _both(rows: DataFrame, key: Sequence[str], value: str | None = None) -> DataFrame:
+    """Rows of each snapshot beside those with the same ``key`` in the snapshot before it, as ``now`` and ``then``.
+
+    They hold ``value``, or true, and null where the key is missing. The first snapshot has nothing before it.
+    """
+    numbers = rows.select("snapshot").distinct()
+    steps = numbers.select("snapshot", F.lead("snapshot").over(Window.orderBy("snapshot")).alias("next"))
+    held = F.lit(True) if value is None else F.col(value)
+    nothing = F.lit(None)
+    now = rows.join(steps.agg(F.min("snapshot").alias("first")), F.col("snapshot") > F.col("first")).select("snapshot", *key, held.alias("now"), nothing.alias("then"))
+    then = rows.join(steps, "snapshot").where(F.col("next").isNotNull()).select(F.col("next").alias("snapshot"), *key, nothing.alias("now"), held.alias("then"))
+    return now.unionByName(then).groupBy("snapshot", *key).agg(F.max("now").alias("now"), F.max("then").alias("then"))
+
+
+def _in_both(rows: DataFrame) -> DataFrame:
+    """(snapshot, dataset) of the datasets that the snapshot before has too."""
+    return _both(rows.select("snapshot", "dataset").distinct(), ["dataset"]).where("now AND then").select("snapshot", "dataset")
+
+
+def catalog_changes(assets: DataFrame) -> DataFrame:
+    """Every label, owner, tag, term or lineage link that a dataset gained or lost since the snapshot before.
+
+    Each field is a set of values. Nulls are no values, and order and repeats don't matter.
+    """
+    blank = lambda part: F.coalesce(part, F.lit(""))
+    links = F.transform("column_lineage", lambda e: F.when(e.isNotNull(), F.concat_ws("\t", blank(e["column"]), blank(e["upstream"]), blank(e["upstream_column"]))))
+    fields = {name: F.array(name) for name in ("platform", "entity_type", "domain")}
+    fields |= {name: F.col(name) for name in ("owners", "tags", "terms", "upstreams")} | {"column_lineage": links}
+    values = (assets.select("snapshot", "dataset", F.explode(F.array(*(F.struct(F.lit(name).alias("field"), value.alias("values")) for name, value in fields.items()))).alias("f"))
+              .select("snapshot", "dataset", "f.field", F.explode("f.values").alias("value")).where(F.col("value").isNotNull()).distinct())
+    changed = _both(values, ["dataset", "field", "value"]).where("now IS NULL OR then IS NULL")
+    return (changed.join(_in_both(assets), ["snapshot", "dataset"], "left_semi")
+            .select("snapshot", "dataset", "field", "value", F.when(F.col("now"), "added").otherwise("removed").alias("change")))
+
+
+def schema_changes(schemas: DataFrame, assets: DataFrame) -> DataFrame:
+    """Columns added, removed or retyped since the snapshot before, with the number of columns that draw on them."""
+    columns = schemas.select("snapshot", "dataset", "column", "type").distinct()
+    differs = _both(columns, ["dataset", "column"], "type").where("NOT now <=> then")
+    links = (assets.select("snapshot", "dataset", F.explode("column_lineage").alias("e"))
+             .select("snapshot", "dataset", "e.column", F.col("snapshot").alias("in"), "e.upstream", "e.upstream_column").na.drop())
+    drawn = (transitive_upstreams(links, ["snapshot", "dataset", "column"], ["in", "upstream", "upstream_column"], None)
+             .groupBy("snapshot", F.col("upstream").alias("dataset"), F.col("upstream_column").alias("column")).agg(F.count("*").alias("affected")))
+    change = F.when(F.col("then").isNull(), "added").when(F.col("now").isNull(), "removed").otherwise("retyped")
+    return (differs.join(_in_both(schemas), ["snapshot", "dataset"], "left_semi").join(drawn, ["snapshot", "dataset", "column"], "left")
+            .select("snapshot", "dataset", "column", change.alias("change"), F.col("then").alias("old_type"), F.col("now").alias("new_type"),
+                    F.coalesce("affected", F.lit(0)).alias("affected")))

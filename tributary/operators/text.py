@@ -21,7 +21,7 @@ CHUNK_ROWS = 4096
 
 
 
-def _chunk(order: str) -> F.Column:
+def line_chunk(order: str) -> F.Column:
     return F.floor(F.col(order) / CHUNK_ROWS)
 
 
@@ -113,7 +113,7 @@ def assemble_files(lines: DataFrame, source: str = "source", order: str = "line_
     spread over many tasks, and only the chunk texts of a file are joined last.
     """
     chunks = (lines
-              .withColumn("_chunk", _chunk(order))
+              .withColumn("_chunk", line_chunk(order))
               .groupBy(source, "_chunk")
               .agg(F.count(F.lit(1)).alias("_lines"),
                    _ordered_concat(F.struct(F.col(order), F.concat(F.col(text), F.lit("\n"))
@@ -134,11 +134,11 @@ def sentence_pieces(lines: DataFrame, source: str = "source", order: str = "line
     """
     seg = F.concat(F.col(text), F.lit("\n"))
     stops = (F.size(F.split(seg, r"\.", -1)) - 1).cast("long")
-    counted = running_before(lines.withColumn("_seg", seg), [source], _chunk(order), [order], stops)
+    counted = running_before(lines.withColumn("_seg", seg), [source], line_chunk(order), [order], stops)
     parts = counted.select(source, order, "before",
                            F.posexplode(F.split(F.col("_seg"), r"\.", -1)).alias("_pos", "_part"))
     parts = (parts.withColumn("piece_no", (F.col("before") + F.col("_pos") + 1).cast("int"))
-             .withColumn("_chunk", _chunk(order)))
+             .withColumn("_chunk", line_chunk(order)))
     # A piece spanning many lines is joined in chunks of lines first, spread over tasks.
     chunks = (parts.groupBy(source, "piece_no", "_chunk")
               .agg(_ordered_concat(F.struct(F.col(order), F.col("_part").alias("text")))
@@ -171,7 +171,7 @@ def word_table(lines: DataFrame, mode: str = "whitespace", source: str = "source
     files = lines.groupBy(source).agg(F.sum(size).alias("_size"))
     earlier = Window.orderBy(source).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select(source, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_files_before"))
-    placed = running_before(lines, [source], _chunk(order), [order], size, out="_before").join(files, source)
+    placed = running_before(lines, [source], line_chunk(order), [order], size, out="_before").join(files, source)
     return (placed.select((F.col("_files_before") + F.col("_before")).alias("_first"),
                           F.posexplode(tokens(F.col(text), mode)).alias("_pos", "word"))
             .select((F.col("_first") + F.col("_pos") + 1).cast("long").alias("id"), "word"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tributary import session
 from tributary.functions.envelope import utc_text
-from tributary.operators import drives, keyvalue, metadata, relational, rosters, topics
+from tributary.operators import drives, keyvalue, metadata, profiles, relational, rosters, topics, wordtrends
 from tributary.sources.jdbc import key_ranges
 from tributary.sources.tables import TABLES, read_table
+from tributary.streaming.text import TEXT_TOPIC, event_rows, unpack_events
 
 DEFAULT_KEYS = ("feature:flags", "session:00000000", "Session:00000005", "missing:key")
 
@@ -245,3 +246,43 @@ def key_history(spark: SparkSession, folder: str) -> DataFrame:
 def tag_exposure(spark: SparkSession, folder: str, tag: str = "pii") -> DataFrame:
     """Datasets that draw on data with ``tag`` through any number of hops without carrying it themselves."""
     return metadata.tag_exposure(read_table(spark, folder, "assets"), tag)
+
+
+def column_profiles(spark: SparkSession, folder: str, tables: Sequence[str] = TABLES) -> DataFrame:
+    """Missing and distinct values and quartiles of every column of ``tables``, from summaries that further loads add to."""
+    root = f"{session.run_folder(spark, 'profiles')}/summaries"
+    register_tables(spark, folder)
+    listed = {table.name for table in spark.catalog.listTables()}
+    profiles.add_loads({name: spark.table(name) for name in tables if name in listed}, root)
+    return profiles.column_profiles(spark.read.schema(profiles.SUMMARY_SCHEMA).parquet(root))
+
+
+def drive_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each model's drives expected to survive each day of power-on age."""
+    return drives.survival(read_table(spark, folder, "drive_days"))
+
+
+def change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Before a dataset is changed: how many datasets are built on it, and how many owners and viewers that concerns."""
+    return metadata.change_impact(read_table(spark, folder, "assets"), metadata.view_events(read_table(spark, folder, "topic_log")))
+
+
+def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every label, owner, tag, term or lineage link that a dataset gained or lost between snapshots."""
+    return metadata.catalog_changes(read_table(spark, folder, "assets"))
+
+
+def schema_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns added, removed or retyped between snapshots, with the number of columns that draw on them."""
+    return metadata.schema_changes(read_table(spark, folder, "dataset_schemas"), read_table(spark, folder, "assets"))
+
+
+def top_words_by_period(spark: SparkSession, folder: str, first: str = "2024-03-05", last: str = "2024-03-07", k: int = 10) -> DataFrame:
+    """The most frequent words in the text events of a period, answered from daily summaries."""
+    session.prepare(spark)
+    root = f"{session.run_folder(spark, 'word_trends')}/days"
+    log = read_table(spark, folder, "topic_log").where(F.col("topic") == TEXT_TOPIC)
+    days = log.select("partition", "offset", F.to_date("timestamp").alias("day"))
+    bodies = event_rows(unpack_events(log)).join(days, ["partition", "offset"]).select("day", F.col("body").alias("text"))
+    wordtrends.daily_words(bodies).write.partitionBy("day").parquet(root)
+    return wordtrends.top_words_of(spark.read.schema("word string, count bigint, day date").parquet(root), first, last, k)

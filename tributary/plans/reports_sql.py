@@ -188,3 +188,66 @@ WITH RECURSIVE edges AS (SELECT DISTINCT dataset, unnest(upstreams) AS upstream
 SELECT dataset, count(*) AS tagged_upstreams, min(hops) AS nearest
 FROM nearest WHERE dataset NOT IN (FROM tagged) GROUP BY dataset
 """
+
+DRIVE_SURVIVAL = """
+WITH seen AS (SELECT model, TRY_CAST(smart_9_raw AS BIGINT) // 24 AS age_days, serial_number, failure = '1' AS failed
+              FROM drive_days WHERE regexp_full_match(smart_9_raw, '[0-9]+') AND TRY_CAST(smart_9_raw AS BIGINT) IS NOT NULL),
+  ages AS (SELECT model, age_days, count(DISTINCT serial_number) AS at_risk,
+             count(DISTINCT serial_number) FILTER (WHERE failed) AS failures FROM seen GROUP BY ALL)
+SELECT *, product(1 - failures / at_risk) OVER (PARTITION BY model ORDER BY age_days) AS survival FROM ages
+"""
+
+_CURRENT = "current AS (SELECT * FROM assets WHERE snapshot = (SELECT max(snapshot) FROM assets))"
+
+CHANGE_IMPACT = f"""
+WITH RECURSIVE {_CURRENT},
+  edges AS (SELECT DISTINCT unnest(upstreams) AS changed, dataset FROM current),
+  reached AS (SELECT changed, dataset FROM edges WHERE changed IS NOT NULL UNION
+              SELECT r.changed, e.dataset FROM reached r JOIN edges e ON e.changed = r.dataset),
+  circle AS (SELECT changed, dataset FROM reached UNION SELECT dataset, dataset FROM current),
+  events AS (SELECT CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v FROM topic_log
+             WHERE topic = 'usage_events' AND value IS NOT NULL),
+  views AS (SELECT v->>'$.entityUrn' AS dataset, v->>'$.actorUrn' AS person FROM events
+            WHERE json_type(v, '$.entityUrn') = 'VARCHAR' AND json_type(v, '$.actorUrn') = 'VARCHAR'),
+  owners AS (SELECT changed, count(DISTINCT person) AS n FROM circle
+             JOIN (SELECT dataset, unnest(owners) AS person FROM current) USING (dataset) GROUP BY 1),
+  viewers AS (SELECT changed, count(DISTINCT person) AS n FROM circle JOIN views USING (dataset) GROUP BY 1)
+SELECT c.changed AS dataset, count(*) - 1 AS downstream, coalesce(any_value(o.n), 0) AS owners, coalesce(any_value(v.n), 0) AS viewers
+FROM circle c LEFT JOIN owners o USING (changed) LEFT JOIN viewers v USING (changed)
+WHERE c.changed IN (SELECT dataset FROM current) GROUP BY 1
+"""
+
+CATALOG_CHANGES = """
+WITH steps AS (SELECT snapshot, lag(snapshot) OVER (ORDER BY snapshot) AS before FROM (SELECT DISTINCT snapshot FROM assets)),
+  compared AS (SELECT DISTINCT a.snapshot, before, a.dataset FROM assets a JOIN steps USING (snapshot)
+               JOIN assets b ON b.snapshot = before AND b.dataset = a.dataset),
+  links AS (SELECT snapshot, dataset, unnest(column_lineage) AS e FROM assets),
+  facts AS (
+    SELECT snapshot, dataset, 'platform' AS field, platform AS value FROM assets UNION
+    SELECT snapshot, dataset, 'entity_type', entity_type FROM assets UNION SELECT snapshot, dataset, 'domain', "domain" FROM assets UNION
+    SELECT snapshot, dataset, 'owners', unnest(owners) FROM assets UNION SELECT snapshot, dataset, 'tags', unnest(tags) FROM assets UNION
+    SELECT snapshot, dataset, 'terms', unnest(terms) FROM assets UNION SELECT snapshot, dataset, 'upstreams', unnest(upstreams) FROM assets UNION
+    SELECT snapshot, dataset, 'column_lineage', coalesce(e."column", '') || chr(9) || coalesce(e.upstream, '') || chr(9) || coalesce(e.upstream_column, '')
+    FROM links WHERE e IS NOT NULL),
+  now AS (SELECT c.snapshot, c.dataset, field, value FROM compared c JOIN facts f ON f.snapshot = c.snapshot AND f.dataset = c.dataset WHERE value IS NOT NULL),
+  past AS (SELECT c.snapshot, c.dataset, field, value FROM compared c JOIN facts f ON f.snapshot = c.before AND f.dataset = c.dataset WHERE value IS NOT NULL)
+SELECT *, 'added' AS change FROM (FROM now EXCEPT FROM past) UNION ALL SELECT *, 'removed' FROM (FROM past EXCEPT FROM now)
+"""
+
+SCHEMA_CHANGES = """
+WITH RECURSIVE steps AS (SELECT snapshot, lag(snapshot) OVER (ORDER BY snapshot) AS before FROM (SELECT DISTINCT snapshot FROM dataset_schemas)),
+  compared AS (SELECT DISTINCT a.snapshot, before, a.dataset FROM dataset_schemas a JOIN steps USING (snapshot)
+               JOIN dataset_schemas b ON b.snapshot = before AND b.dataset = a.dataset),
+  now AS (SELECT DISTINCT c.snapshot, c.dataset, "column", type FROM compared c JOIN dataset_schemas d ON d.snapshot = c.snapshot AND d.dataset = c.dataset),
+  past AS (SELECT DISTINCT c.snapshot, c.dataset, "column", type FROM compared c JOIN dataset_schemas d ON d.snapshot = c.before AND d.dataset = c.dataset),
+  links AS (SELECT snapshot, dataset, unnest(column_lineage) AS e FROM assets),
+  edges AS (SELECT DISTINCT snapshot, e.upstream AS dataset, e.upstream_column AS "column", dataset AS drawer, e."column" AS drawn_as FROM links
+            WHERE e.upstream IS NOT NULL AND e.upstream_column IS NOT NULL AND e."column" IS NOT NULL),
+  reached AS (FROM edges UNION SELECT r.snapshot, r.dataset, r."column", e.drawer, e.drawn_as FROM reached r
+              JOIN edges e ON e.snapshot = r.snapshot AND e.dataset = r.drawer AND e."column" = r.drawn_as),
+  drawn AS (SELECT snapshot, dataset, "column", count(*) AS affected FROM reached WHERE (dataset, "column") <> (drawer, drawn_as) GROUP BY ALL)
+SELECT snapshot, dataset, "column", CASE WHEN p.type IS NULL THEN 'added' WHEN n.type IS NULL THEN 'removed' ELSE 'retyped' END AS change,
+  p.type AS old_type, n.type AS new_type, coalesce(affected, 0) AS affected
+FROM now n FULL JOIN past p USING (snapshot, dataset, "column") LEFT JOIN drawn USING (snapshot, dataset, "column")
+WHERE n.type IS DISTINCT FROM p.type
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary import session
-from tributary.operators import sentiment
+from tributary.operators import phrases, sentiment
 from tributary.operators import text as ops
 from tributary.sinks import files as sinks
 from tributary.sources import files as readers
@@ -139,3 +139,9 @@ def format_footprint(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     counts = ops.word_counts(book_lines(spark, folder), "space")
     return footprint(counts, session.run_folder(spark, "footprint"))
+
+
+def phrase_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment of each text file with the lexicon's phrases, also after 'no' and 'not'."""
+    phrase_list = phrases.with_negations(read_table(spark, folder, "lexicon"))
+    return phrases.phrase_sentiment(read_table(spark, folder, "book_lines"), phrase_list)
