@@ -186,21 +186,11 @@ def test_keyed_state_takes_largest_sequence(spark, work):
                        f"{inbox}/kv-{n}.parquet")
         stream = spark.readStream.schema("key string, value string, seq bigint").parquet(inbox)
         run_available(aggregates.keyed_state(stream, f"{work}/table", f"{work}/ck"))
-    got = sorted(tuple(r) for r in aggregates.latest_table(spark, f"{work}/table").collect())
+        run_available(aggregates.keyed_state(stream, f"{work}/table", f"{work}/ck"))  # A restart finds nothing new.
+    got = sorted(tuple(r) for r in aggregates.current_values(spark, f"{work}/ck").collect())
     assert got == [("A", "other", 1), ("a", "new", 5), ("b", "y", 2)]
-
-
-def test_keyed_state_survives_a_replayed_batch_and_rewrites_only_its_parts(spark, work):
-    write = aggregates.upsert_latest(f"{work}/table", parts=4)
-    rows = lambda *changes: spark.createDataFrame(list(changes), "key string, value string, seq bigint")
-    write(rows(*((f"k{n}", "first", n) for n in range(20))), 0)
-    before = set(spark.read.parquet(f"{work}/table").inputFiles())
-    for batch_id in (1, 1, 2, 3):
-        write(rows(("k3", f"batch {batch_id}", 100 + batch_id)), batch_id)
-    files = set(spark.read.parquet(f"{work}/table").inputFiles())
-    assert len(before & files) == 3 and len(files) == 5
-    got = {r.key: r.value for r in aggregates.latest_table(spark, f"{work}/table").collect()}
-    assert got == {f"k{n}": "first" for n in range(20)} | {"k3": "batch 3"}
+    stored = {(r.batch, r.key) for r in spark.read.parquet(f"{work}/table").collect()}
+    assert stored == {(0, "a"), (0, "b"), (1, "a"), (1, "A"), (1, "b")}
 
 
 def test_watermark_drops_records_later_than_the_delay(spark, work):

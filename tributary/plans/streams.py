@@ -261,7 +261,7 @@ def latest_by_key_stream(spark: SparkSession, folder: str) -> DataFrame:
         stream = spark.readStream.schema(changes.schema).parquet(table_glob(folder, "kv_changes.parquet"))
         return aggregates.keyed_state(stream, f"{run}/table", f"{run}/checkpoint")
     _twice(writer)
-    return aggregates.latest_table(spark, f"{run}/table")
+    return aggregates.current_values(spark, f"{run}/checkpoint")
 
 
 

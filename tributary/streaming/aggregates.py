@@ -8,8 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tributary.operators import keyvalue, telemetry
 
-KEYED_SCHEMA = "key string, value string, seq bigint, version bigint, part int, slot int"
-
 
 def windowed_means(decoded: DataFrame, size: str = "10 seconds",
                    watermark: str | None = None) -> DataFrame:
@@ -78,55 +76,17 @@ def latest_updates(spark, root: str, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def _keyed_rows(spark, root: str) -> DataFrame:
-    """All rows of a keyed state table, older ones included; none before its first batch."""
-    try:
-        return spark.read.schema(KEYED_SCHEMA).parquet(root)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], KEYED_SCHEMA)
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    """For each part of a keyed state table, the slot that was written last."""
-    return rows.groupBy("part").agg(F.max_by("slot", "version").alias("newest"))
-
-
-def upsert_latest(root: str, parts: int = 32):
-    """``foreachBatch`` function keeping a table of the latest value per key.
-
-    Keys are spread over ``parts`` by hash, and a batch rewrites only the parts
-    it has keys of. Each part has two slots that take turns: its last state
-    stays until the next one is complete, and a replayed batch starts from the
-    state before it.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        part = F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("part")
-        changed = batch.select("key", "value", "seq", part).persist()
-        touched = [row.part for row in changed.select("part").distinct().collect()]
-        held = _keyed_rows(batch.sparkSession, root).where(F.col("part").isin(touched) & (F.col("version") < batch_id))
-        newest = _newest(held)
-        kept = held.join(newest, "part").where("slot = newest").select("key", "value", "seq", "part")
-        merged = keyvalue.latest_by_key(changed.union(kept)).select("key", "value", "seq", F.lit(batch_id).cast("long").alias("version"), part)
-        (merged.join(newest, "part", "left").withColumn("slot", F.coalesce(1 - F.col("newest"), F.lit(0))).drop("newest")
-         .repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "slot").parquet(root))
-        changed.unpersist()
-    return write
-
-
-def latest_table(spark, root: str) -> DataFrame:
-    """The current rows of the keyed state table."""
-    rows = _keyed_rows(spark, root)
-    return rows.join(_newest(rows), "part").where("slot = newest").select("key", "value", "seq")
-
-
 def keyed_state(changes: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
     """Latest value per key as changes stream in, in any order of arrival.
 
-    The streaming aggregate keeps one state row per key and emits only keys
-    changed in a batch (update mode); each batch is merged into the table.
+    The streaming aggregate keeps one state row per key. Each batch stores only
+    the keys that it changes; :func:`current_values` reads all of them.
     """
-    updates = keyvalue.latest_by_key(changes)
-    return (updates.writeStream.outputMode("update").foreachBatch(upsert_latest(root))
-            .option("checkpointLocation", checkpoint))
+    return update_table(keyvalue.latest_by_key(changes), root, checkpoint)
+
+
+def current_values(spark, checkpoint: str) -> DataFrame:
+    """The current value of every key, read from the state that the stream keeps in its own checkpoint."""
+    state = spark.read.format("statestore").load(checkpoint)
+    latest = F.col("value")[state.schema["value"].dataType.names[0]]
+    return state.select("key.key", latest["v"].alias("value"), latest["s"].alias("seq"))
