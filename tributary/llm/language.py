@@ -7,11 +7,11 @@ dictionary makes it smallest wins, and narrow wins are rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ EXCERPT_BYTES = SAMPLE_BYTES // 10
 PIECE_CHARS = 4096
 #: Short matches, down to three bytes, carry most of what tells languages apart in short texts.
 MATCHING = dict(min_match=3, strategy=zstandard.STRATEGY_GREEDY, window_log=18, hash_log=17, chain_log=17, search_log=4)
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Marks, such as the vowel signs of many scripts, belong to words too, but make no text without a letter.
+_NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def learn_dictionaries(labelled: DataFrame, text_column: str = "text", label_column: str = "lang") -> dict[str, bytes]:
@@ -53,18 +55,19 @@ def learn_dictionaries(labelled: DataFrame, text_column: str = "text", label_col
 
 def letters(text: str) -> str:
     """The text's words in lower case, without digits and punctuation."""
-    return _NOT_LETTERS.sub(" ", text).strip().lower()
+    return _NOT_LETTERS.sub(" ", text).strip().lower() if _LETTER.search(text) else ""
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], text_column: str = "text", margin: float = 0.01) -> DataFrame:
-    """Add a struct column ``language`` with ``label``, ``score`` and ``accepted``; other columns stay.
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], text_column: str = "text", margin: float = 0.01,
+             result: str = "language") -> DataFrame:
+    """Add a struct column ``result`` with ``label``, ``score`` and ``accepted``; other columns stay.
 
     ``label`` is a learned language, or ``und`` for texts that are null or have
     no letter. ``score`` is between 0 and 1: 0.5 for a tie between the best two
     languages, near 1 for a clear win, 0 for ``und``. ``accepted`` is false for
     ``und`` and where the best language saves less than ``margin`` of the
-    second's size. Ties go to the label that sorts first. A column named
-    ``language`` is replaced.
+    second's size. Ties go to the label that sorts first. A column that is
+    named like the result is replaced.
     """
     names = sorted(dictionaries)
 
@@ -74,7 +77,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text_column: str =
         for texts in batches:
             yield pd.DataFrame([classifier.classify(text, margin) for text in texts], columns=["label", "score", "accepted"])
 
-    return docs.withColumn("language", label(F.col(text_column).cast("string")))
+    return docs.withColumn(result, label(F.col(text_column).cast("string")))
 
 
 class Classifier:
