@@ -28,6 +28,7 @@ PATTERNS = {
 }
 #: Characters before a token that its context is taken from.
 _CONTEXT_CHARS = 80
+_STRETCH = 1024
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -104,8 +105,10 @@ def _valid() -> Column:
 
 def _from_contexts(tokens: DataFrame, base: DataFrame, rounds: int, trust: float) -> DataFrame:
     """Spans of tokens that no pattern finds but that stand in trusted contexts."""
-    t, b = tokens.alias("t"), base.alias("b")
-    overlap = F.expr("t.id <=> b.id AND t.text_key = b.text_key AND t.start < b.end AND b.start < t.end")
+    # Matches are compared within stretches of a text only, so that long lists of them take time in proportion.
+    stretch = F.explode(F.expr(f"sequence(start div {_STRETCH}, (end - 1) div {_STRETCH})"))
+    t, b = tokens.withColumn("stretch", stretch).alias("t"), base.withColumn("stretch", stretch).alias("b")
+    overlap = F.expr("t.id <=> b.id AND t.text_key = b.text_key AND t.stretch = b.stretch AND t.start < b.end AND b.start < t.end")
     seen = (t.join(b, overlap, "left").groupBy("t.id", "t.text_key", "t.value", "t.context", "t.follows", "t.start", "t.end")
             .agg(F.min(F.when(F.col("b.kind").isNotNull(), F.struct("b.kind", "b.start"))).alias("match")))
     known = _joined(seen).where("context IS NOT NULL").checkpoint()
