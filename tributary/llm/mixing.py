@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tributary.session import checkpoint_root
 
 WORD = "[^\\x20\\x09-\\x0D]+"
+#: A word with the white space behind it, and a text's first word also with what is before it.
+_STEP = "(?:\\A[\\x20\\x09-\\x0D]+)?[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*"
 #: Parts that each source is laid out in, so that no window holds a whole source.
 PARTS = 4096
 #: Primes just above 2^32.
@@ -114,42 +116,45 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     """The mixed corpus: the pieces of documents that fill the slots of each shard.
 
     Returns ``shard``, ``position`` (of the slot), ``block``, ``first_word``
-    (orders pieces in a slot), ``source``, ``id_column`` and ``text`` (words
-    joined by one space). Null and empty texts fill no slot. A source's words
-    come within about one block of its target. A source may have up to 2^32
-    blocks; larger ones need a larger ``block_words``.
+    (orders pieces in a slot), ``source``, ``id_column`` and ``text``. The
+    pieces of a document, joined in order, give its text back. Null texts and
+    those without words fill no slot. A source's words come within about one
+    block of its target. A source may have up to 2^32 blocks; larger ones need a
+    larger ``block_words``.
     """
     rows, parts = placed(docs, id_column, text_column, source_column)
-    slots = (drawn_slots(source_targets(parts, weights, share, repeats), block_words, shard_slots, seed)
-             .withColumnRenamed("block", "slot_block"))
-    words = F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    cut = F.transform(words, lambda all_words: F.transform("blocks", lambda block: F.struct(
-        block.alias("block"), F.array_join(F.slice(all_words, _start(block, block_words) + 1, _length(block, block_words)), " ").alias("text"))))
+    slots = drawn_slots(source_targets(parts, weights, share, repeats), block_words, shard_slots, seed)
+    return _pieces(rows, slots, block_words).select(
+        "shard", "position", F.col("slot_block").alias("block"), F.greatest("first", F.col("slot_block") * block_words).alias("first_word"),
+        _name(F.col("source")).alias("source"), F.col("id").alias(id_column), "piece.text")
+
+
+def _pieces(rows: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
+    """The pieces of placed documents that fill the slots, once per slot, with the documents' keys."""
+    steps = F.array(F.regexp_extract_all("text", F.lit(_STEP), F.lit(0)))
+    cut = F.transform(steps, lambda all_steps: F.transform("blocks", lambda block: F.struct(
+        block.alias("block"), F.array_join(F.slice(all_steps, _start(block, block_words) + 1, _length(block, block_words)), "").alias("text"))))
     pieces = (rows.where("size > 0").withColumn("blocks", _blocks(block_words))
-              .select("source", "id", "first", F.explode(cut[0]).alias("piece")))
-    return (pieces.withColumn("slot_block", F.col("piece.block")).join(slots.hint("merge"), ["source", "slot_block"])
-            .select("shard", "position", F.col("slot_block").alias("block"), F.greatest("first", F.col("slot_block") * block_words).alias("first_word"),
-                    _name(F.col("source")).alias("source"), F.col("id").alias(id_column), "piece.text"))
+              .select("source", "part", "ordinal", "id", "first", F.explode(cut[0]).alias("piece")))
+    return pieces.withColumn("slot_block", F.col("piece.block")).join(slots.withColumnRenamed("block", "slot_block").hint("merge"), ["source", "slot_block"])
 
 
 def mix_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
                weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, repeats: float = 2,
                block_words: int = 128, shard_slots: int = 8192, seed: int = 0) -> DataFrame:
-    """What ``mix`` takes from each document, one row per input row, without making the texts.
+    """The words of each document in the corpus that ``mix`` makes, one row per input row.
 
     Returns ``id_column``, ``size`` (words), ``source_size``, ``target`` (of
     its source) and ``taken`` (words, repeats counted).
     """
     rows, parts = placed(docs, id_column, text_column, source_column)
     targets = source_targets(parts, weights, share, repeats).checkpoint()
-    times = drawn_slots(targets, block_words, shard_slots, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
-    pieces = (rows.withColumn("block", F.explode(F.when(F.col("size") > 0, _blocks(block_words)).otherwise(F.array(F.lit(-1).cast("long")))))
-              .withColumn("words", F.when(F.col("size") > 0, _length(F.col("block"), block_words)).otherwise(0)))
-    drawn = pieces.join(times.hint("merge"), ["source", "block"], "left")
-    taken = (drawn.groupBy("source", "part", "ordinal", "id", "size")
-             .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).cast("long").alias("taken")))
-    return (taken.join(targets, "source", "left")
-            .select(F.col("id").alias(id_column), "size", F.coalesce("source_size", F.lit(0)).alias("source_size"), "target", "taken"))
+    made = _pieces(rows, drawn_slots(targets, block_words, shard_slots, seed), block_words)
+    key = ["source", "part", "ordinal"]
+    taken = made.groupBy(*key).agg(F.sum(F.regexp_count("piece.text", F.lit(WORD))).alias("taken"))
+    return (rows.select(*key, "id", "size").join(taken, key, "left").join(targets, "source", "left")
+            .select(F.col("id").alias(id_column), "size", F.coalesce("source_size", F.lit(0)).alias("source_size"), "target",
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
 def _blocks(block_words: int) -> Column:
