@@ -147,7 +147,7 @@ def test_languages_of_unseen_texts(spark):
     learned = language.learn_dictionaries(docs.where("doc_id < 40"))
     tested = language.identify(docs.where("doc_id >= 40"), learned).where("language.label = lang").count()
     assert tested >= 38
-    odd = language.identify(spark.createDataFrame([(None,), ("",), ("12 !",)], "text string"), learned).collect()
+    odd = language.identify(spark.createDataFrame([(None,), ("",), ("12 !",), ("½ ² ①",), ("\u093f",)], "text string"), learned).collect()
     assert {(r.language.label, r.language.score, r.language.accepted) for r in odd} == {("und", 0.0, False)}
 
 
@@ -211,3 +211,33 @@ def test_mix_meets_its_targets(docs, none):
     taken = sum(len(r.text.split()) for r in mixing.mix(docs, block_words=8).collect())
     assert taken == sum(r.taken for r in got)
     assert mixing.mix_counts(none).count() == 0
+
+
+def test_pieces_of_the_mix_give_the_texts_back(spark):
+    texts = ["  one\n\n  two\tthree \n", "a", " \n", None, "".join(f"w{n}" + " \n\t"[n % 3] * (n % 4 + 1) for n in range(100))]
+    docs = spark.createDataFrame([(n, text, "s") for n, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = {}
+    for row in mixing.mix(docs, block_words=8).collect():
+        found.setdefault(row.doc_id, {})[row.first_word] = row.text
+    assert {n: "".join(text for _, text in sorted(pieces.items())) for n, pieces in found.items()} == {n: texts[n] for n in (0, 1, 4)}
+
+
+def test_marks_stay_in_words_and_columns_in_documents(spark):
+    import corpus_pipeline
+    assert language.letters("हिन्दी ½") == "हिन्दी"
+    rows = [(n, f"{words} {n}", lang, "mine") for n in range(20) for lang, words in (("en", "the old house and the river"), ("de", "das alte Haus und der Fluss"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, language string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.language for r in kept.collect()} == {"mine"}
+
+
+def test_long_lists_of_addresses_take_time_in_proportion(spark):
+    from time import monotonic
+    took = []
+    for n in (4_000, 4_000, 40_000):  # The first run also warms up.
+        # Made-up addresses.
+        docs = spark.createDataFrame([(1, " ".join(f"a{k}@example.com" for k in range(n)))], "doc_id long, text string")
+        start = monotonic()
+        assert personal_data.find_personal_data(docs).selectExpr("size(base) AS n").first().n == n
+        took.append(monotonic() - start)
+    assert took[2] < 12 * took[1], took

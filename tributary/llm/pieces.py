@@ -8,8 +8,9 @@ longest piece that fits its left neighbour, and steps back where none does.
 There is one such sequence for any start of a text, so a position from which no
 piece fits is noted and never tried again.
 
-Texts are cut where no piece can reach across: before the spaces that lead words,
-and around control characters. Each distinct word is encoded once per task.
+Texts are cut where no piece can reach across: before spaces, mostly before
+punctuation, and around control characters. Each distinct part is encoded once
+per task.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import ahocorasick
 import numpy as np
@@ -29,7 +31,7 @@ from tributary.llm.words import slices
 
 _SPACE = "▁"
 #: Words, and pairs of neighbours, that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 _NEVER = float("-inf")
 
 
@@ -77,13 +79,25 @@ class Encoder:
         for piece in self.ids:
             self.finder.add_word(piece, len(piece))
         self.finder.make_automaton()
-        lone = re.escape("".join(chr(c) for c in range(32) if not any(chr(c) in piece for piece in self.ids)))
-        #: Words are encoded one by one only if no piece has a space after another character.
-        can_cut = not any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids)
-        self.words = re.compile(f"{_SPACE}*[^{_SPACE}{lone}]+|{_SPACE}+|[{lone}]" if can_cut and lone else r"(?s).+").findall
+        self.words = self._cutter().findall
         self.known: dict[str, bytes] = {}
         self.fitting: dict[tuple[str, str], bool] = {}
 
+    def _cutter(self) -> re.Pattern:
+        """A pattern for the parts of a text that no piece reaches across.
+
+        They are control characters that are in no piece, and runs of spaces, punctuation and other characters, in
+        this order. A character that some piece has before punctuation holds what follows it, up to the next space.
+        """
+        pairs = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
+        lone = re.escape("".join(chr(c) for c in range(32) if not any(chr(c) in piece for piece in self.ids)))
+        if not lone or any(right == _SPACE != left for left, right in pairs):
+            return re.compile(r"(?s).+")
+        marks = re.escape(punctuation)
+        holds = re.escape("".join({left for left, right in pairs if right in punctuation and left not in punctuation + _SPACE}))
+        held = f"(?:[{holds}][^{_SPACE}{lone}]*)?" if holds else ""
+        return re.compile(f"[{lone}]|(?=(?s:.)){_SPACE}*[{marks}]*[^{_SPACE}{lone}{marks}{holds}]*{held}")
+
     def encode_all(self, texts: list[str], last: list[int]) -> pa.ListArray:
         """The ids of each text, followed by ``last``."""
         runs, ends, last = [], [0], array("i", last).tobytes()
