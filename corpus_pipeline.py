@@ -7,6 +7,7 @@ but the last return documents with the columns they came with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.llm import decontamination, language, lines, mixing, near_copies
 from tributary.session import run_folder
@@ -15,8 +16,9 @@ from tributary.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose language is clear; those without letters or between two languages go."""
-    identified = language.identify(docs, language.learn_dictionaries(docs))
-    return identified.where("language.accepted").select(docs.columns)
+    result = "_" * max(map(len, docs.columns)) + "language"  # Longer than any column that it could replace.
+    identified = language.identify(docs, language.learn_dictionaries(docs), result=result)
+    return identified.where(F.col(result)["accepted"]).select(docs.columns)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
