@@ -12,6 +12,7 @@ import sentencepiece
 import xxhash
 
 import corpus_pipeline
+from conftest import table_rows
 from tributary.llm import chat, decontamination, fingerprints, language, lines, mixing, near_copies, passages, personal_data, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, fingerprint string"
@@ -108,6 +109,21 @@ def test_long_benchmark_items_are_found_whole(spark):
     assert counted(found.collect()) == Counter((k, k, 1.0, True) for k in range(10))
 
 
+def test_reworded_benchmark_items_are_found(spark, folder):
+    # Each item is put into a document of its own with a fifth of its words, answers included, replaced by others.
+    rng = random.Random(5)
+    items = [(row["item_id"], row["text"]) for row in table_rows(folder, "benchmark") if row["item_id"] is not None and len(words(row["text"])) > 15]
+    others = [word for row in table_rows(folder, "documents")[:200] for word in words(row["text"])]
+    hosts = [" ".join(rng.choices(others, k=150)) for _ in items]
+    texts = [(k, f"{hosts[k]} {' '.join(rng.choice(others) if rng.random() < 0.2 else word for word in words(text))} {hosts[k - 1]}")
+             for k, (_, text) in enumerate(items)] + [(-1 - k, host) for k, host in enumerate(hosts)]
+    found = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(row.doc_id, row.item_id) for row in found.collect()}
+    same = {(k, other) for k, (_, text) in enumerate(items) for other, copy in items if copy == text}
+    assert pairs <= same
+    assert len({k for k, _ in pairs}) >= 0.9 * len(items)
+
+
 def test_repeated_lines_keep_the_first_occurrence(docs, none):
     kept = lines.remove_repeated_lines(docs)
     assert kept.columns == docs.columns and kept.count() == len(ROWS)

@@ -7,8 +7,9 @@
    items: whole, and those longer than a run also cut into overlapping runs.
    Items with a direction that is close are candidates.
 3. A candidate counts if its words appear in the document in order: the longest
-   common subsequence covers most of the item and the item's end, its answer, is
-   there as written, or it covers nearly all of it.
+   common subsequence covers half of the item and of its rarer words, and also
+   half of the item's end, its answer, or else nearly the whole item. An item
+   thus counts with many of its words replaced, its answer's too.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ STEP = 8
 #: Part of the weight of an item, or of one of its passages, that a document's passage must hold.
 CONTAINED = 0.35
 #: Share of an item's words that counts even without its end.
-NEARLY_ALL = 0.85
+NEARLY_ALL = 0.8
+#: Share of the words at an item's end that has to be there, in order, for its answer to count as given.
+ANSWERED = 0.5
 #: Items, and bytes of their texts, looked for in one pass over the documents, which bounds what is broadcast.
 ITEMS_AT_ONCE = 4000
 BYTES_AT_ONCE = 4 << 20
@@ -50,7 +53,7 @@ LETTERS = np.array([b if chr(b).isalnum() or b >= 128 else 32 for b in range(256
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 item_column: str = "item_id", similarity: float = 0.7, share: float = 0.6) -> DataFrame:
+                 item_column: str = "item_id", similarity: float = 0.5, share: float = 0.5) -> DataFrame:
     """Benchmark items found in documents, one row for each document and item.
 
     Returns ``id_column``, ``item_column``, ``share`` (of the item's words found
@@ -71,7 +74,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
-                      similarity: float = 0.7, share: float = 0.6) -> DataFrame:
+                      similarity: float = 0.5, share: float = 0.5) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns."""
     for search in searches(docs, benchmark, text_column, item_column, similarity, share):
         docs = docs.where(F.size(search(F.col(text_column).cast("string"))) == 0)
@@ -249,7 +252,8 @@ class Finder:
         self.directions = directions[placed] / self.lengths[:, None]
         bounds = np.searchsorted(words.text, np.arange(len(items) + 1))
         own = [words.hash[bounds[k]:bounds[k + 1]].tolist() for k in range(len(items))]
-        self.items = [(name, hashes, positions(hashes)) for (name, _), hashes in zip(items, own)]
+        weights = rarity[words.hash >> np.uint64(64 - TERM_BITS)]
+        self.items = [(name, Item(hashes, weights[bounds[k]:bounds[k + 1]])) for k, ((name, _), hashes) in enumerate(zip(items, own))]
         #: Passages of a text that start within so many words are compared with an item at once.
         self.reach = np.maximum(np.diff(bounds) // 4 // HALF, 1) * HALF
 
@@ -280,11 +284,11 @@ class Finder:
         passage, item = np.concatenate(hits, axis=1)
         best: dict[tuple[int, int], tuple[float, bool]] = {}
         for t, item, begin, end in self._regions(text[passage], item, new[passage], first):
-            _, own, places_in = self.items[item]
+            own = self.items[item][1]
             if best.get((t, item), (0.0, False))[0] == 1:
                 continue
-            region = words.hash[max(first[t], begin - len(own)):min(first[t + 1], end + 2 * HALF + len(own))].tolist()
-            found = compare(own, places_in, region, min(self.share, NEARLY_ALL))
+            region = words.hash[max(first[t], begin - own.whole.size):min(first[t + 1], end + 2 * HALF + own.whole.size)].tolist()
+            found = own.compare(region, min(self.share, NEARLY_ALL))
             best[t, item] = max(found, best.get((t, item), (0.0, False)))
         for (t, item), (covered, answer) in best.items():
             if covered >= self.share and answer or covered >= NEARLY_ALL:
@@ -323,28 +327,45 @@ def item_passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(np.arange(words.n_texts), cut), passage, word
 
 
-def positions(item: list[int]) -> dict[int, int]:
-    """Where each word occurs in an item, as bits."""
-    places: dict[int, int] = {}
-    for k, word in enumerate(item):
-        places[word] = places.get(word, 0) | 1 << k
-    return places
-
-
-def compare(item: list[int], places: dict[int, int], words: list[int], least: float = 0.0) -> tuple[float, bool]:
-    """The share of an item's words that ``words`` has in the same order, and whether its end is there as written.
-
-    Shares below ``least`` may be given as 0.
-    """
-    shared = places.keys() & words
-    if sum(places[word].bit_count() for word in shared) < least * len(item):
-        return 0.0, False
-    full = (1 << len(item)) - 1
-    open_places = full
-    for word in words:
-        if word in shared:
-            matched = open_places & places[word]
-            open_places = (open_places + matched | open_places & ~matched) & full
-    answer = item[-max(3, len(item) // 5):]
-    ends = any(words[k:k + len(answer)] == answer for k, word in enumerate(words) if word == answer[0])
-    return (len(item) - open_places.bit_count()) / len(item), ends
+class Sequence:
+    """Words whose longest common subsequence with others is asked for."""
+
+    def __init__(self, words: list[int]):
+        self.size = len(words)
+        #: Where each word occurs, as bits.
+        self.places: dict[int, int] = {}
+        for k, word in enumerate(words):
+            self.places[word] = self.places.get(word, 0) | 1 << k
+
+    def share_in(self, words: list[int], least: float = 0.0) -> float:
+        """The share of these words that ``words`` has in the same order. Shares below ``least`` may be given as 0."""
+        shared = self.places.keys() & words
+        if sum(self.places[word].bit_count() for word in shared) < least * self.size:
+            return 0.0
+        full = (1 << self.size) - 1
+        open_places = full
+        for word in words:
+            if word in shared:
+                matched = open_places & self.places[word]
+                open_places = (open_places + matched | open_places & ~matched) & full
+        return (self.size - open_places.bit_count()) / self.size
+
+
+class Item:
+    """A benchmark item: all its words, the rarer half of them, and its end, which holds the answer."""
+
+    def __init__(self, words: list[int], rarity: np.ndarray):
+        self.whole = Sequence(words)
+        usual = np.median(rarity) if len(words) else 0
+        self.rare = Sequence([word for word, weight in zip(words, rarity) if weight >= usual])
+        self.answer = Sequence(words[-max(3, len(words) // 5):])
+
+    def compare(self, words: list[int], least: float = 0.0) -> tuple[float, bool]:
+        """The share of the item's words that ``words`` has in order, and whether its answer is there.
+
+        An item of which less than ``least`` is there, or less of its rarer words, may be given as 0.
+        """
+        share = self.whole.share_in(words, least)
+        if share < least or self.rare.share_in(words, least) < least:
+            return 0.0, False
+        return share, self.answer.share_in(words) >= ANSWERED
