@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -116,3 +117,19 @@ def test_key_ranges_cover_every_key_once(spark):
         F.min("k").alias("lo"), F.max("k").alias("hi"), F.count(F.lit(1)).alias("n")).orderBy("p").collect()
     assert sum(r.n for r in parts) == 1000
     assert all(a.hi < b.lo for a, b in zip(parts, parts[1:]))
+
+
+def test_key_ranges_are_even_when_keys_are_bunched(spark):
+    from tributary.sources.jdbc import even_bounds, key_ranges, range_conditions
+    # Nearly all keys lie at one end; a few have none, and three come far from the others.
+    keys = [*range(2000), -10 ** 12, 10 ** 15, 10 ** 15 + 1, None, None]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    every = Counter(keys)
+    for splits in (1, 4, 7):
+        parts = [[row.k for row in df.where(condition).collect()] for condition in range_conditions("k", even_bounds(df, "k", splits))]
+        assert len(parts) == splits
+        assert sum((Counter(part) for part in parts), Counter()) == every
+        assert max(len(part) for part in parts) <= 2 * len(keys) / splits
+        assert Counter(row.k for row in key_ranges(df, "k", splits).collect()) == every
+    assert key_ranges(df.where("k IS NULL"), "k", 4).count() == 2
+    assert key_ranges(df.where("k = 0"), "k", 4).count() == 1

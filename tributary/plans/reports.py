@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tributary import session
 from tributary.functions.envelope import utc_text
-from tributary.operators import drives, keyvalue, metadata, profiles, relational, rosters, topics, wordtrends
+from tributary.operators import drives, keyvalue, metadata, profiles, relational, rosters, snapshots, topics, wordtrends
 from tributary.sources.jdbc import key_ranges
 from tributary.sources.tables import TABLES, read_table
 from tributary.streaming.text import TEXT_TOPIC, event_rows, unpack_events
@@ -184,6 +184,23 @@ def diff_with_state(snapshot: DataFrame, state: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def snapshot_row_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets whose catalog entry was added, removed or changed in any way since the snapshot before.
+
+    Each ingestion run keeps digests of its entries, and is compared with the digests that the run before it kept.
+    """
+    root = session.run_folder(spark, "snapshot_digests")
+    assets = read_table(spark, folder, "assets").where("snapshot IS NOT NULL")
+    # One number per ingestion run, however many datasets there are.
+    sizes = {row.snapshot: row["count"] for row in assets.groupBy("snapshot").count().orderBy("snapshot").collect()}
+    levels = snapshots.levels_for(max(sizes.values(), default=0))
+    for n in sizes:
+        snapshots.store_digests(assets.where(F.col("snapshot") == n).drop("snapshot"), ["dataset"], f"{root}/{n}", levels)
+    changes = [snapshots.row_changes(spark, f"{root}/{before}", f"{root}/{n}", "dataset string", levels)
+               .select(F.lit(n).cast("long").alias("snapshot"), "dataset", "change") for before, n in zip(sizes, list(sizes)[1:])]
+    return reduce(DataFrame.union, changes) if changes else spark.createDataFrame([], "snapshot bigint, dataset string, change string")
+
+
 def lineage_upstreams(spark: SparkSession, folder: str, max_depth: int = 10) -> DataFrame:
     """Every upstream dataset of each dataset, through any number of hops, with distance."""
     session.checkpoint_root(spark)

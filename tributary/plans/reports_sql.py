@@ -251,3 +251,15 @@ SELECT snapshot, dataset, "column", CASE WHEN p.type IS NULL THEN 'added' WHEN n
 FROM now n FULL JOIN past p USING (snapshot, dataset, "column") LEFT JOIN drawn USING (snapshot, dataset, "column")
 WHERE n.type IS DISTINCT FROM p.type
 """
+
+SNAPSHOT_ROW_CHANGES = """
+WITH numbers AS (SELECT DISTINCT snapshot FROM assets WHERE snapshot IS NOT NULL),
+steps AS (SELECT snapshot, LEAD(snapshot) OVER (ORDER BY snapshot) AS next FROM numbers),
+entries AS (SELECT snapshot, dataset, LIST_SORT(LIST(CAST(ROW(platform, entity_type, domain, owners, tags, terms, upstreams, column_lineage) AS VARCHAR))) AS content
+            FROM assets GROUP BY snapshot, dataset),
+sides AS (SELECT snapshot, dataset, content AS now, NULL AS before FROM entries WHERE snapshot > (SELECT MIN(snapshot) FROM numbers)
+          UNION ALL SELECT next, dataset, NULL, content FROM entries JOIN steps USING (snapshot) WHERE next IS NOT NULL),
+pairs AS (SELECT snapshot, dataset, MAX(now) AS now, MAX(before) AS before FROM sides GROUP BY snapshot, dataset)
+SELECT snapshot, dataset, CASE WHEN before IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM pairs WHERE now IS DISTINCT FROM before
+"""
