@@ -17,6 +17,7 @@ from tributary import session
 from tributary.functions import envelope as env
 from tributary.operators import archive, telemetry
 from tributary.operators import text as text_ops
+from tributary.sinks.lake import Lake
 from tributary.sources.tables import read_table, table_glob
 from tributary.sources.topics import TOPIC_SCHEMA, topic_stream
 from tributary.streaming import aggregates, deliveries, experiments
@@ -86,6 +87,19 @@ def sensor_lake_averages(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.sensor_averages(_lake_readings(stream_telemetry.read_lake(spark, lake)))
 
 
+def lake_compaction(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
+    """Records and files of each lake folder after the small files of several landing runs are merged."""
+    session.prepare(spark)
+    session.checkpoint_root(spark)
+    placed = stream_telemetry.lake_rows(telemetry.sensor_records(read_table(spark, folder, "topic_log"))).where("kind = 'reading'").drop("kind", "value")
+    keys = stream_telemetry.LAKE_KEYS
+    lake = Lake(spark, session.run_folder(spark, "merged_lake"), stream_telemetry.READING_SCHEMA, keys)
+    for run in range(runs):
+        lake.add(placed.where(F.pmod(F.floor(F.col("offset") / 1000), F.lit(runs)) == run))
+    lake.merge_small_files()
+    return lake.folders().groupBy(*keys).agg(F.sum("records").alias("records"), F.sum("files").alias("files"))
+
+
 def _lake_readings(rows: DataFrame) -> DataFrame:
     """Lake rows with their payload decoded; the folder key stays the sensor id."""
     envelope = F.struct("payload", "correlation_id", "created_at", "schema_version").alias("_env")

@@ -15,6 +15,8 @@ LAKE_KEYS = ["sensor_id", "temporal_aspect", "year", "month", "day"]
 LAKE_SCHEMA = ("partition int, offset bigint, payload string, correlation_id string, created_at double, "
                "schema_version int, sensor string, aspect string, message_key string, value string, kind string, "
                "sensor_id string, temporal_aspect string, year string, month string, day string")
+#: The lake's columns without those that only the quarantine needs.
+READING_SCHEMA = LAKE_SCHEMA.replace("value string, kind string, ", "")
 DOCUMENT_SCHEMA = ("_id string, offset bigint, payload string, correlation_id string, created_at double, "
                    "schema_version int, partition int")
 
