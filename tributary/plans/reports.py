@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary import session
 from tributary.functions.envelope import utc_text
-from tributary.operators import drives, keyvalue, metadata, profiles, relational, rosters, snapshots, topics, wordtrends
+from tributary.operators import drive_risk, drives, keyvalue, metadata, profiles, relational, rosters, snapshots, topics, wordtrends
 from tributary.sources.jdbc import key_ranges
 from tributary.sources.tables import TABLES, read_table
 from tributary.streaming.text import TEXT_TOPIC, event_rows, unpack_events
@@ -279,6 +280,20 @@ def drive_survival(spark: SparkSession, folder: str) -> DataFrame:
     return drives.survival(read_table(spark, folder, "drive_days"))
 
 
+def drive_failure_risk(spark: SparkSession, folder: str, as_of: str = "2023-05-31") -> DataFrame:
+    """The drives in use on a day with their risk of failing in the next 30 days, by a model kept for later days."""
+    days = read_table(spark, folder, "drive_days")
+    kept = f"{session.run_folder(spark, 'drive_risk')}/model"
+    drive_risk.train(days, as_of).write().save(kept)
+    return drive_risk.score(PipelineModel.load(kept), days, as_of)
+
+
+def drive_risk_quality(spark: SparkSession, folder: str, as_of: str = "2023-05-31") -> DataFrame:
+    """How well failure risks foretell the 30 days after the last day that the model was trained on."""
+    days = read_table(spark, folder, "drive_days")
+    return drive_risk.quality(drive_risk.train(days, as_of), days, as_of)
+
+
 def change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Before a dataset is changed: how many datasets are built on it, and how many owners and viewers that concerns."""
     return metadata.change_impact(read_table(spark, folder, "assets"), metadata.view_events(read_table(spark, folder, "topic_log")))
