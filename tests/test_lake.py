@@ -52,6 +52,13 @@ def test_a_stop_before_publishing_changes_nothing(lake, monkeypatch):
     assert lake.merge_small_files() and held(lake) == before
 
 
+def test_a_stop_while_publishing_changes_nothing(lake, tmp_path):
+    before = held(lake)
+    (tmp_path / "lake/published/version=3/_temporary/0").mkdir(parents=True)
+    assert held(lake) == before
+    assert lake.merge_small_files() and held(lake) == before
+
+
 def test_large_folders_get_several_files(spark, lake, monkeypatch):
     size = max(row.bytes for row in lake.folders().groupBy("place").agg({"bytes": "sum"}).withColumnRenamed("sum(bytes)", "bytes").collect())
     monkeypatch.setattr(lakes, "TARGET", size // 3)

@@ -96,7 +96,8 @@ class Lake:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
             version = 0
-        folders.coalesce(1).write.parquet(f"{self.root}/published/version={version}")
+        # The folder may be there without a list, from a run that stopped while it published.
+        folders.coalesce(1).write.mode("append").parquet(f"{self.root}/published/version={version}")
 
     @staticmethod
     def _version(lists: DataFrame) -> int:
