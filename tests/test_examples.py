@@ -97,6 +97,14 @@ def test_tags_spread_along_lineage_and_cycles(spark):
     assert {tuple(r) for r in metadata.tag_exposure(assets).collect()} == {("b", 1, 1), ("c", 1, 2), ("e", 2, 1)}
 
 
+def test_long_lineage_stays_few_tables(spark, capsys):
+    uses = spark.createDataFrame([(i, i + 1) for i in range(24)], "a long, b long")
+    found = metadata.reachable(uses, "a", "b", uses.where("a = 0"))
+    assert {tuple(r) for r in found.collect()} == {(0, i, i) for i in range(1, 25)}
+    found.explain()
+    assert capsys.readouterr().out.count("ExistingRDD") < 12
+
+
 def test_clean_messages_fill_in_and_set_aside(spark):
     def message(created=5, cid="c", modality=5000, unit="kW", sensor="1", nested=False, tail=""):
         payload = {"sensor_id": sensor, "modality": modality, "unit": unit, "temporal_aspect": "real_time"}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -101,18 +101,35 @@ def transitive_upstreams(edges: DataFrame, node: Sequence[str], upstream: Sequen
 def reachable(edges: DataFrame, node: str, target: str, first: DataFrame) -> DataFrame:
     """Every pair that starts with the edges ``first`` and goes on along ``edges``, with its fewest hops.
 
-    Goes hop by hop, because few nodes are visited from few starts.
+    Goes hop by hop, because few nodes are visited from few starts. Pairs and
+    edges are joined by sorting, as they can be too many for a broadcast.
     """
     checkpoint_root(edges.sparkSession)
-    rounds = [first.select(node, target).distinct().where(F.col(node) != F.col(target)).withColumn("depth", F.lit(1)).checkpoint()]
+    latest = first.select(node, target).distinct().where(F.col(node) != F.col(target)).withColumn("depth", F.lit(1)).checkpoint()
     hops = edges.select(F.col(node).alias("_from"), F.col(target).alias("_to")).distinct().checkpoint()
+    levels = [[latest]]
     for depth in count(2):
-        seen = reduce(DataFrame.unionByName, rounds).select(node, target)
-        step = rounds[-1].join(hops, F.col(target) == F.col("_from")).select(node, F.col("_to").alias(target)).distinct()
-        fresh = step.where(F.col(node) != F.col(target)).join(seen, [node, target], "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
-        if fresh.isEmpty():
-            return reduce(DataFrame.unionByName, rounds)
-        rounds.append(fresh)
+        seen = reduce(DataFrame.unionByName, chain.from_iterable(levels))
+        step = latest.join(hops.hint("merge"), F.col(target) == F.col("_from")).select(node, F.col("_to").alias(target)).distinct()
+        latest = (step.where(F.col(node) != F.col(target)).join(seen.select(node, target).hint("merge"), [node, target], "left_anti")
+                  .withColumn("depth", F.lit(depth)).checkpoint())
+        if latest.isEmpty():
+            return seen
+        _keep(levels, latest)
+
+
+def _keep(levels: list[list[DataFrame]], rows: DataFrame, most: int = 16) -> None:
+    """Add a table to the first level; ``most`` tables of a level become one of the next.
+
+    However many rounds a search takes, its results thus stay few tables, and a row is seldom written again.
+    """
+    for level in levels:
+        level.append(rows)
+        if len(level) < most:
+            return
+        rows = reduce(DataFrame.unionByName, level).hint("rebalance").checkpoint()
+        level.clear()
+    levels.append([rows])
 
 
 def _same(node: Sequence[str], upstream: Sequence[str]) -> F.Column:
@@ -128,9 +145,11 @@ def tag_exposure(assets: DataFrame, tag: str = "pii") -> DataFrame:
     snapshot = current_snapshot(assets)
     tagged = snapshot.where(F.array_contains("tags", tag)).select(F.col("dataset").alias("tagged")).distinct()
     uses = dataset_edges(assets).select(F.col("upstream").alias("tagged"), "dataset")
-    reached = reachable(uses, "tagged", "dataset", uses.join(tagged, "tagged", "left_semi"))
-    return (reached.join(tagged.select(F.col("tagged").alias("dataset")), "dataset", "left_anti")
-            .groupBy("dataset").agg(F.count("*").alias("tagged_upstreams"), F.min("depth").alias("nearest")))
+    reached = reachable(uses, "tagged", "dataset", uses.join(tagged.hint("merge"), "tagged", "left_semi"))
+    carries = tagged.select(F.col("tagged").alias("dataset"), F.lit(True).alias("_carries")).hint("merge")
+    # An anti join would be pushed down to each table of pairs, with a sort for each.
+    return (reached.groupBy("dataset").agg(F.count("*").alias("tagged_upstreams"), F.min("depth").alias("nearest"))
+            .join(carries, "dataset", "left").where(F.col("_carries").isNull()).drop("_carries"))
 
 
 def view_events(log: DataFrame) -> DataFrame:
