@@ -235,3 +235,26 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, work):
             topic_stream(spark, work, topic="sensor_ingestion"))), out, ck))
     got = {r.sensor_id: r.avg_modality for r in aggregates.latest_result(spark, out).collect()}
     assert got == {"1": 300.0, "6": -600.0, "5": 7.0}
+
+
+@pytest.fixture()
+def small_tasks(spark):
+    """Tasks that read a few kilobytes each, so that small input stands for a large topic."""
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(name, "16k")
+    yield
+    spark.conf.unset(name)
+
+
+def long_run(work):
+    """One run of offsets of one sensor, in four files."""
+    for n in range(4):
+        write_batch(work, n, [(0, o, "1", envelope(1, o, o, f"id-{o * 7919 % 10007}")) for o in range(n * 1000, n * 1000 + 1000)])
+
+
+def test_documents_of_a_long_run_are_written_by_several_tasks(spark, work, small_tasks):
+    long_run(work)
+    run_available(stream_telemetry.documents_sink(topic_stream(spark, work, "topic_log-*.parquet"), f"{work}/docs", f"{work}/dead", f"{work}/cp"))
+    docs = spark.read.parquet(f"{work}/docs")
+    assert docs.count() == docs.select("_id").distinct().count() == 4000
+    assert len(docs.inputFiles()) > 1

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tributary.functions import envelope as env
 from tributary.operators import archive, telemetry
 from tributary.sources.formats import avro_format
-from tributary.sources.topics import offset_block
+from tributary.sources.topics import grouped_for_files
 
 LAKE_KEYS = ["sensor_id", "temporal_aspect", "year", "month", "day"]
 LAKE_SCHEMA = ("partition int, offset bigint, payload string, correlation_id string, created_at double, "
@@ -24,7 +24,7 @@ DOCUMENT_SCHEMA = ("_id string, offset bigint, payload string, correlation_id st
 def topic_archive(stream: DataFrame, root: str, checkpoint: str,
                   max_records_per_file: int | None = None) -> DataStreamWriter:
     """Land every message as a JSON line per topic partition, dead letters beside them."""
-    grouped = stream.repartition("partition", offset_block())
+    grouped = grouped_for_files(stream, "partition")
     writer = (archive.archive_lines(grouped).writeStream.format("text")
               .partitionBy("kind", "partition").option("lineSep", "\n")
               .option("path", root).option("checkpointLocation", checkpoint))
@@ -58,7 +58,7 @@ def lake_archive(stream: DataFrame, lake: str, checkpoint: str) -> DataStreamWri
 
     Both come from one pass over the topic and share one commit log.
     """
-    rows = lake_rows(telemetry.decode_sensor_records(stream)).repartition("kind", *LAKE_KEYS, offset_block())
+    rows = grouped_for_files(lake_rows(telemetry.decode_sensor_records(stream)), "kind", *LAKE_KEYS)
     return (rows.writeStream.format(avro_format(stream.sparkSession)).partitionBy("kind", *LAKE_KEYS)
             .option("path", lake).option("checkpointLocation", checkpoint))
 
@@ -127,7 +127,7 @@ def upsert_documents(collection: str, dead_letters: str):
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err):
                     raise
-        docs.repartition("partition", offset_block()).write.mode("append").partitionBy("partition").parquet(collection)
+        grouped_for_files(docs, "partition").write.mode("append").partitionBy("partition").parquet(collection)
         (decoded.where(~F.col("is_object"))
          .select("partition", "offset", "message_key", F.col("value_text").alias("value"))
          .write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}"))
@@ -151,7 +151,7 @@ def route_rows(decoded: DataFrame) -> DataFrame:
 def route_stream(stream: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
     """One pass over the input; each route is its own folder (or topic, for a Kafka sink)."""
     rows = route_rows(telemetry.decode_sensor_records(stream))
-    return (rows.repartition("route", offset_block()).writeStream.format("json").partitionBy("route")
+    return (grouped_for_files(rows, "route").writeStream.format("json").partitionBy("route")
             .option("path", root).option("checkpointLocation", checkpoint))
 
 
