@@ -258,3 +258,11 @@ def test_documents_of_a_long_run_are_written_by_several_tasks(spark, work, small
     docs = spark.read.parquet(f"{work}/docs")
     assert docs.count() == docs.select("_id").distinct().count() == 4000
     assert len(docs.inputFiles()) > 1
+
+
+def test_a_busy_route_is_written_by_several_tasks(spark, work, small_tasks):
+    long_run(work)
+    run_available(stream_telemetry.route_stream(topic_stream(spark, work, "topic_log-*.parquet"), f"{work}/routes", f"{work}/cp"))
+    routed = spark.read.json(f"{work}/routes")
+    assert routed.count() == routed.select("offset").distinct().count() == 4000
+    assert len(routed.inputFiles()) > 1
