@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tributary.operators import archive, telemetry
+from tributary.plans import streams
 from tributary.sources.topics import topic_stream
 from tributary.streaming import aggregates
 from tributary.streaming import telemetry as stream_telemetry
@@ -266,3 +267,11 @@ def test_a_busy_route_is_written_by_several_tasks(spark, work, small_tasks):
     routed = spark.read.json(f"{work}/routes")
     assert routed.count() == routed.select("offset").distinct().count() == 4000
     assert len(routed.inputFiles()) > 1
+
+
+def test_counts_match_when_several_tasks_write_the_documents(spark, work, small_tasks, monkeypatch):
+    os.mkdir(f"{work}/topic_log.parquet")
+    long_run(f"{work}/topic_log.parquet")
+    monkeypatch.setattr(streams.session, "run_folder", lambda *_: f"{work}/run")
+    assert [tuple(r) for r in streams.sink_count_reconciliation(spark, work).collect()] == [(4000, 4000, True)]
+    assert len(spark.read.parquet(f"{work}/run/collection").inputFiles()) > 1
