@@ -177,6 +177,19 @@ def test_document_sink_rerun_adds_nothing(spark, work):
     assert len(docs) == 5 and len({d._id for d in docs}) == 5
 
 
+def test_document_sink_keeps_less_of_a_batch_than_its_messages(spark, work, monkeypatch):
+    kept, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self) or persist(self, *level))
+    write_batch(work, 1, FIRST)
+    stream_telemetry.upsert_documents(f"{work}/docs", f"{work}/dead")(spark.read.parquet(f"{work}/topic_log-1.parquet"), 0)
+    texts = [name for name, kind in kept[0].dtypes if kind in ("string", "binary")]
+    size = sum(len(r[name] or "") for r in kept[0].collect() for name in texts)
+    assert len(kept) == 1 and 0 < size < sum(len(value or "") for _, _, _, value in FIRST)
+    dead = spark.read.parquet(f"{work}/dead/batch=0").select("partition", "offset", "message_key", "value")
+    assert sorted(tuple(r) for r in dead.collect()) == [m for m in FIRST if m[:2] in ((1, 1), (1, 2))]
+
+
 def test_keyed_state_takes_largest_sequence(spark, work):
     inbox = f"{work}/in"
     os.makedirs(inbox)

@@ -100,6 +100,13 @@ def document_rows(decoded: DataFrame) -> DataFrame:
         "schema_version")
 
 
+def document_columns(decoded: DataFrame) -> DataFrame:
+    """What documents and dead letters need of decoded records: raw texts only where there is no document."""
+    dead = ~F.col("is_object")
+    return decoded.select("is_object", "topic", "partition", "offset", "payload", "correlation_id", "created_at", "schema_version",
+                          F.when(dead, F.col("message_key")).alias("message_key"), F.when(dead, F.col("value_text")).alias("value"))
+
+
 def upsert_documents(collection: str, dead_letters: str):
     """``foreachBatch`` function: add documents whose ``_id`` the collection lacks yet.
 
@@ -110,7 +117,8 @@ def upsert_documents(collection: str, dead_letters: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = telemetry.decode_sensor_records(batch).persist()
+        # Kept for three passes, each of which reads a task's share of the batch whole.
+        decoded = document_columns(telemetry.decode_sensor_records(batch)).persist()
         docs = document_rows(decoded)
         # One row per topic partition in the batch: bounded by the topic's partition count.
         ranges = (decoded.groupBy("partition")
@@ -129,7 +137,7 @@ def upsert_documents(collection: str, dead_letters: str):
                     raise
         grouped_for_files(docs, "partition").write.mode("append").partitionBy("partition").parquet(collection)
         (decoded.where(~F.col("is_object"))
-         .select("partition", "offset", "message_key", F.col("value_text").alias("value"))
+         .select("partition", "offset", "message_key", "value")
          .write.mode("overwrite").parquet(f"{dead_letters}/batch={batch_id}"))
         decoded.unpersist()
     return write
