@@ -50,3 +50,19 @@ def test_overlapping_phrases_over_line_ends(spark):
         lexicon = spark.createDataFrame(chosen, "word string, polarity int")
         got = {r.source: (r.positive, r.negative, r.sentiment) for r in phrases.phrase_sentiment(rows, lexicon).collect()}
         assert got == brute(lines, chosen)
+
+
+def test_rows_without_text_or_file_and_repeated_lines(spark):
+    lines = [("a", 1, "no good"), ("a", 2, None), ("a", 2, None), ("a", 3, "good good"), ("a", 3, "good good"), ("b", 1, None), ("c", 1, " "), (None, 1, "good")]
+    rows = spark.createDataFrame(lines, "source string, line_no long, line string")
+    lexicon = spark.createDataFrame([("good", 1), ("good", 1), ("no good", -1), (None, 1), ("bad", None)], "word string, polarity int")
+    got = sorted(map(tuple, phrases.phrase_sentiment(rows, lexicon).collect()), key=str)
+    assert got == [("a", 4, 1, 3), ("b", 0, 0, 0), ("c", 0, 0, 0), (None, 0, 0, 0)]
+
+
+def test_texts_are_cut_into_words_once_for_all_sizes(spark, capsys):
+    lines = spark.createDataFrame([("a", 1, "not so very good at all, so good")], "source string, line_no long, line string")
+    found = phrases.phrase_sentiment(lines, spark.createDataFrame([("good", 1), ("so very", 1), ("not so very good", -1)], "word string, polarity int"))
+    assert found.collect() == [("a", 1, 1, 0)]
+    found.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("posexplode") == 1

phrase_sentiment: distribute only the words that phrases have, and only once

Symptom: looking for phrases shuffled every word of the texts again for each phrase length.
Evidence: with 500,000 lines, 20 MB of input led to 360 MB of shuffle written and 520 MB read; two stages wrote 102 MB each, all 6.4 million words.
Fix: words that no phrase has are left out first, the others are distributed by their place once, and all rounds of the search read that one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 580 s, shuffle 3.79 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 605 -> 439 MB; at 6 GB of input CPU 4230 -> 2015 s, shuffle 22.39 -> 4.11 GB, spill 3.87 -> 1.97 GB, read 1.98 -> 1.98 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 839 -> 973 MB; with hot keys, at 1 GB of input CPU 962 -> 589 s, shuffle 3.79 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 605 -> 439 MB.

@@ -45,18 +45,23 @@ def numbered_words(lines: DataFrame, source: str = "source", order: str = "line_
 
 
 def phrase_matches(tokens: DataFrame, tree: DataFrame, source: str = "source") -> DataFrame:
-    """The longest phrase at each place where one starts: ``source``, ``place``, ``size`` and ``polarity``."""
+    """The longest phrase at each place where one starts: ``source``, ``place``, ``size`` and ``polarity``.
+
+    Words that no phrase has are left out first. The others are distributed by
+    their place once, and every round reads them from there.
+    """
     longest = tree.agg(F.max("size")).first()[0] or 0
     step = lambda n: tree.where(F.col("size") == n).select("path", F.element_at("path", -1).alias("word"), "polarity",
                                                            F.slice("path", 1, n - 1).alias("begun") if n > 1 else F.lit(None).alias("begun"))
+    known = tokens.join(tree.select(F.element_at("path", -1).alias("word")).distinct(), "word", "left_semi").repartition(source, "place")
     found, open_ways = [], None
     for size in range(1, longest + 1):
         if size == 1:
-            ways = tokens.join(step(1).drop("begun"), "word").select(source, "place", "path", "polarity")
+            ways = known.join(step(1).drop("begun"), "word").select(source, "place", "path", "polarity")
         else:
-            following = tokens.select(source, (F.col("place") - (size - 1)).alias("place"), "word")
+            following = known.select(source, F.col("place").alias("next"), "word")
             goes_on = open_ways.join(step(size).select(F.col("begun").alias("path")).distinct(), "path", "left_semi")
-            ways = (goes_on.select(source, "place", F.col("path").alias("begun")).join(following, [source, "place"])
+            ways = (goes_on.select(source, "place", (F.col("place") + (size - 1)).alias("next"), F.col("path").alias("begun")).join(following, [source, "next"])
                     .join(step(size), ["begun", "word"]).select(source, "place", "path", "polarity"))
         open_ways = ways
         found.append(ways.where(F.col("polarity").isNotNull()).select(source, "place", F.lit(size).alias("size"), "polarity"))
