@@ -66,3 +66,13 @@ def test_texts_are_cut_into_words_once_for_all_sizes(spark, capsys):
     assert found.collect() == [("a", 1, 1, 0)]
     found.explain()
     assert capsys.readouterr().out.split("Initial Plan")[0].count("posexplode") == 1
+
+
+def test_only_overlapping_matches_are_read_in_order(spark, monkeypatch):
+    lines = spark.createDataFrame([("a", 1, "good good so good"), ("a", 2, "no good bad"), ("a", 3, "no good at all good")], "source string, line_no long, line string")
+    lexicon = spark.createDataFrame([("good", 1), ("bad", -1), ("no good", -1), ("good at all", 1)], "word string, polarity int")
+    matches = phrases.phrase_matches(phrases.numbered_words(lines), phrases.phrase_tree(lexicon))
+    given, running_before = [], phrases.running_before
+    monkeypatch.setattr(phrases, "running_before", lambda rows, *args: given.append(rows.count()) or running_before(rows, *args))
+    counted = phrases.read_in_order(matches).groupBy("source").sum("positive", "negative").collect()
+    assert [tuple(row) for row in counted] == [("a", 4, 3)] and given == [4, 4]

phrase_sentiment: read only overlapping matches in order

Symptom: every match was sorted and shuffled several times to find out which ones overlap, although most are single words on their own.
Evidence: with 500,000 lines, 111 of the 172 MB of shuffle written came from reading 1.4 million matches in order; 21,000 of them overlap.
Fix: the search marks matches that overlap, and only these are read in order; the others count as they are. The table of phrases is kept between rounds, which shortens the plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 580 s, shuffle 3.79 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 605 -> 439 MB; at 6 GB of input CPU 4230 -> 2015 s, shuffle 22.39 -> 4.11 GB, spill 3.87 -> 1.97 GB, read 1.98 -> 1.98 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 839 -> 973 MB; with hot keys, at 1 GB of input CPU 962 -> 589 s, shuffle 3.79 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 605 -> 439 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tributary.functions.text import words
 from tributary.operators.ordering import running_before
 from tributary.operators.text import line_chunk
+from tributary.session import checkpoint_root
 
 #: Words before a phrase that turn its polarity round.
 NEGATIONS = ("no", "not")
@@ -45,11 +46,14 @@ def numbered_words(lines: DataFrame, source: str = "source", order: str = "line_
 
 
 def phrase_matches(tokens: DataFrame, tree: DataFrame, source: str = "source") -> DataFrame:
-    """The longest phrase at each place where one starts: ``source``, ``place``, ``size`` and ``polarity``.
+    """The longest phrase at each place where one starts: ``source``, ``place``, ``size``, ``polarity`` and ``overlaps``.
 
+    ``overlaps`` is false for a single word that no longer match covers.
     Words that no phrase has are left out first. The others are distributed by
     their place once, and every round reads them from there.
     """
+    checkpoint_root(tokens.sparkSession)
+    tree = tree.checkpoint()
     longest = tree.agg(F.max("size")).first()[0] or 0
     step = lambda n: tree.where(F.col("size") == n).select("path", F.element_at("path", -1).alias("word"), "polarity",
                                                            F.slice("path", 1, n - 1).alias("begun") if n > 1 else F.lit(None).alias("begun"))
@@ -64,24 +68,29 @@ def phrase_matches(tokens: DataFrame, tree: DataFrame, source: str = "source") -
             ways = (goes_on.select(source, "place", (F.col("place") + (size - 1)).alias("next"), F.col("path").alias("begun")).join(following, [source, "next"])
                     .join(step(size), ["begun", "word"]).select(source, "place", "path", "polarity"))
         open_ways = ways
-        found.append(ways.where(F.col("polarity").isNotNull()).select(source, "place", F.lit(size).alias("size"), "polarity"))
+        # One row for each word of a match; the first one has the match.
+        covered = ways.where(F.col("polarity").isNotNull()).select(source, "place", "polarity", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_at"))
+        match = F.when(F.col("_at") == 0, F.struct(F.lit(size).alias("size"), "polarity"))
+        found.append(covered.select(source, (F.col("place") + F.col("_at")).alias("place"), match.alias("m"), F.lit(size > 1).alias("overlaps")))
     if not found:
-        return tokens.select(source, "place", F.lit(0).alias("size"), F.lit(0).alias("polarity")).limit(0)
+        return tokens.select(source, "place", F.lit(0).alias("size"), F.lit(0).alias("polarity"), F.lit(False).alias("overlaps")).limit(0)
     every = found[0]
     for matches in found[1:]:
         every = every.unionAll(matches)
-    return (every.groupBy(source, "place").agg(F.max(F.struct("size", "polarity")).alias("m"))
-            .select(source, "place", "m.size", "m.polarity"))
+    return (every.groupBy(source, "place").agg(F.max("m").alias("m"), F.max("overlaps").alias("overlaps"))
+            .where(F.col("m").isNotNull()).select(source, "place", "m.size", "m.polarity", "overlaps"))
 
 
 def read_in_order(matches: DataFrame, source: str = "source", block: int = 1 << 16) -> DataFrame:
     """The matches that count when a text is read on after each: those that no counted match before them covers.
 
-    Only matches that overlap need reading in order. They form short chains,
-    each decided on its own, so the parts of a long file are read side by side.
+    Single words that no longer match covers count as they are. Only matches
+    that overlap need reading in order. They form short chains, each decided on
+    its own, so the parts of a long file are read side by side.
     """
+    alone = matches.where("NOT overlaps").select(source, (F.col("polarity") > 0).cast("long"), (F.col("polarity") < 0).cast("long"))
     end = F.col("place") + F.col("size")
-    reached = running_before(matches, [source], F.expr(f"place div {block}"), ["place"], end, "max", "reached")
+    reached = running_before(matches.where("overlaps"), [source], F.expr(f"place div {block}"), ["place"], end, "max", "reached")
     opens = F.when(F.col("reached").isNull() | (F.col("reached") <= F.col("place")), F.col("place"))
     chains = running_before(reached, [source], F.expr(f"place div {block}"), ["place"], opens, "max", "earlier")
     chains = chains.withColumn("chain", F.coalesce(opens, "earlier"))
@@ -90,7 +99,7 @@ def read_in_order(matches: DataFrame, source: str = "source", block: int = 1 <<
         (kept["negative"] + (m["polarity"] < 0).cast("long")).alias("negative"))).otherwise(kept)
     nothing = F.struct(F.lit(0).cast("long").alias("until"), F.lit(0).cast("long").alias("positive"), F.lit(0).cast("long").alias("negative"))
     lists = chains.groupBy(source, "chain").agg(F.sort_array(F.collect_list(F.struct("place", "size", "polarity"))).alias("all"))
-    return lists.select(source, F.aggregate("all", nothing, read).alias("read")).select(source, "read.positive", "read.negative")
+    return lists.select(source, F.aggregate("all", nothing, read).alias("read")).select(source, "read.positive", "read.negative").unionAll(alone)
 
 
 def phrase_sentiment(lines: DataFrame, phrases: DataFrame, source: str = "source") -> DataFrame:
