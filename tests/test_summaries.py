@@ -93,3 +93,15 @@ def test_long_chains_and_cycles_take_few_rounds(spark, monkeypatch):
     for limit in (None, 3, 5):
         found = {(r.node, r.up): r.depth for r in metadata.transitive_upstreams(ring, ["node"], ["up"], limit).collect()}
         assert found == {(a, (a + d) % 7): d for a in range(7) for d in range(1, (limit or 6) + 1)}
+
+
+def test_impact_of_changes_with_cycles_gaps_and_repeats(spark, monkeypatch):
+    rows = [(1, "old", ["x"], None), (2, "a", ["x", None, "x"], ["c", "c", None]), (2, "b", None, ["a", "gone", "b"]), (2, "c", ["y"], ["b"]),
+            (2, "d", ["x"], ["a"]), (2, "d", ["x"], ["a"]), (2, "e", [], []), (2, None, ["z"], ["a"])]
+    assets = spark.createDataFrame(rows, "snapshot bigint, dataset string, owners array<string>, upstreams array<string>")
+    views = spark.createDataFrame([("d", "v"), ("d", "v"), ("a", "v"), ("a", "x"), ("gone", "w"), ("e", None), (None, "w")], "entityUrn string, actorUrn string")
+    linked, search = [], metadata.transitive_upstreams
+    monkeypatch.setattr(metadata, "transitive_upstreams", lambda edges, *args: linked.extend(edges.dtypes) or search(edges, *args))
+    assert sorted(map(tuple, metadata.change_impact(assets, views).collect())) == [("a", 3, 2, 2), ("b", 3, 2, 2), ("c", 3, 2, 2), ("d", 0, 1, 1), ("e", 0, 0, 0)]
+    # Names in the many pairs of datasets would make up most of what is shuffled.
+    assert {kind for _, kind in linked} == {"bigint"}

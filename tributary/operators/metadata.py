change_impact: follow lineage by number instead of by name

Symptom: finding what is built on each dataset shuffled more data than the job reads.
Evidence: 2,357 datasets have over 400,000 pairs that depend on each other; each pair carried two long names through every round of the search and through the count of owners and viewers.
Fix: datasets get a number for the run, pairs hold numbers, and names return at the end. Upstreams and views of datasets outside the snapshot are left out earlier.
Effect: at 1 GB of input CPU 541 -> 399 s, shuffle 1.21 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.41 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 647 -> 455 MB; at 6 GB of input CPU 2344 -> 1726 s, shuffle 7.10 -> 4.19 GB, spill 2.47 -> 1.94 GB, read 2.49 -> 2.48 GB, longest task 92 -> 88 s, peak JVM execution memory of a task 2319 -> 1279 MB; with hot keys, at 1 GB of input CPU 514 -> 420 s, shuffle 1.21 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.41 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 647 -> 420 MB.

@@ -193,19 +193,26 @@ def dataset_view_counts(views: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def change_impact(assets: DataFrame, views: DataFrame) -> DataFrame:
-    """Per dataset of the current snapshot: the datasets built on it, and the owners and viewers of all of these and itself."""
+    """Per dataset of the current snapshot: the datasets built on it, and the owners and viewers of all of these and itself.
+
+    There are far more pairs of datasets than datasets, so pairs hold short
+    numbers instead of names. The checkpoint keeps the numbers as they are.
+    """
+    checkpoint_root(assets.sparkSession)
     datasets = current_snapshot(assets).select("dataset", "owners")
-    built = (transitive_upstreams(dataset_edges(assets), ["dataset"], ["upstream"], None)
-             .select(F.col("upstream").alias("changed"), "dataset")
-             .unionAll(datasets.select(F.col("dataset").alias("changed"), "dataset").distinct()).checkpoint())
+    names = datasets.select("dataset").where(F.col("dataset").isNotNull()).distinct().withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    edges = (dataset_edges(assets).join(names, "dataset").select(F.col("id").alias("user"), F.col("upstream").alias("dataset"))
+             .join(names, "dataset").select("user", F.col("id").alias("used")))
+    built = (transitive_upstreams(edges, ["user"], ["used"], None).select(F.col("used").alias("changed"), F.col("user").alias("id"))
+             .unionAll(names.select(F.col("id").alias("changed"), "id")).checkpoint())
     people = (datasets.select("dataset", F.explode("owners").alias("person"), F.lit(True).alias("owns")).where(F.col("person").isNotNull())
               .unionAll(views.where(F.col("actorUrn").isNotNull()).select("entityUrn", "actorUrn", F.lit(False))).distinct())
-    concerned = built.join(people, "dataset").select("changed", "person", "owns").distinct().groupBy("changed").agg(
+    concerned = built.join(people.join(names, "dataset"), "id").select("changed", "person", "owns").distinct().groupBy("changed").agg(
         F.count_if("owns").alias("owners"), F.count_if(~F.col("owns")).alias("viewers"))
-    return (datasets.select(F.col("dataset").alias("changed")).distinct()
+    return (names.withColumnRenamed("id", "changed")
             .join(built.groupBy("changed").agg((F.count("*") - 1).alias("downstream")), "changed")
             .join(concerned, "changed", "left")
-            .select(F.col("changed").alias("dataset"), "downstream", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("owners", "viewers"))))
+            .select("dataset", "downstream", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("owners", "viewers"))))
 
 
 def _both(rows: DataFrame, key: Sequence[str], value: str | None = None) -> DataFrame:
